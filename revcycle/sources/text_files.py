@@ -2,7 +2,8 @@
 
 Written fields holding commas, quotes or line breaks are quoted with inner quotes
 doubled; nulls are empty fields and empty text is a quoted empty field (``""``),
-so reading back with the declared schema tells the two apart. Dates are
+so reading back with the declared schema tells the two apart. Leading and
+trailing spaces are kept on both sides. Dates are
 yyyy-MM-dd and booleans true/false. Each export goes to a new version folder, so
 earlier output stays readable until the new one has committed.
 """
@@ -27,6 +28,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .mode("errorifexists")
         .csv(path)
     )
@@ -42,6 +45,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("multiLine", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("emptyValue", _EMPTY_MARK)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -68,24 +68,36 @@ def load_table_replace(
     fmt: str = "parquet",
     schema: T.StructType | None = None,
     database: str | None = None,
+    catalog_root: str | None = None,
 ) -> int:
     """Replace a catalog table's contents with the data at ``path``; return its rows.
 
-    The new contents are written as a new managed table version by Spark's own
-    overwrite, which readers see only once the job has committed.
+    The data is copied into a new version folder under ``catalog_root`` (by
+    default the ``catalog`` folder of the storage root) and the table is then
+    pointed at that folder. Until the switch, readers keep seeing the old
+    contents; nothing is deleted. The row count is observed during the copy.
     """
-    reader = spark.read.format(fmt)
+    from ..session import work_path
+    from .text_files import read_csv
+
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
-        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    elif schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(path)
-    full = f"{_quote(database)}.{_quote(table_name)}" if database else _quote(table_name)
+        if schema is None:
+            raise ValueError("reading text needs the table's declared schema")
+        df = read_csv(spark, path, schema)
+    else:
+        reader = spark.read.format(fmt)
+        df = (reader.schema(schema) if schema is not None else reader).load(path)
+    root = catalog_root or work_path(spark, "catalog", database or "default", table_name)
+    store = versioned.table(spark, root)
     obs = Observation(f"load_{table_name}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(
-        "parquet"
-    ).saveAsTable(full)
+    n = store.write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+    location = store.version_path(n).replace("'", "\\'")
+    full = f"{_quote(database)}.{_quote(table_name)}" if database else _quote(table_name)
+    if spark.catalog.tableExists(full):
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {full}")
+    else:
+        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
     return int(obs.get["rows"])
 
 
@@ -107,6 +119,13 @@ def load_manifest(
     return spark.createDataFrame(rows, LOAD_STATUS)
 
 
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The newest committed version of a versioned folder, else the folder itself."""
+    t = versioned.table(spark, path)
+    n = t.current_version()
+    return path if n is None else t.version_path(n)
+
+
 def load_directory(
     spark: SparkSession,
     folders: list[str],
@@ -122,7 +141,7 @@ def load_directory(
     for folder in folders:
         for name in versioned.list_dirs(spark, folder):
             if not name.startswith(("_", ".")):
-                entries.append((name, f"{folder.rstrip('/')}/{name}"))
+                entries.append((name, current_folder(spark, f"{folder.rstrip('/')}/{name}")))
     loaded = []
     for name, path in sorted(entries):
         try:
