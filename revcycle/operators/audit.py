@@ -4,8 +4,9 @@ repeated primary keys and declared column rules.
 Each audit returns the offending rows (an empty result means clean data) with a
 constant ``issue`` label first. Orphan checks are anti-joins against the distinct
 natural keys a dimension would hold, so they need no surrogate keys and never
-multiply rows; the dimension key sets that stay small are broadcast after a size
-check, the patient set is joined by shuffle.
+multiply rows. Each key set is broadcast only when the planner's size estimate
+is small; a larger one (the patient set grows with the data) is joined by
+shuffle, where adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ class KeySets:
     """Natural keys each dimension resolves."""
 
     def __init__(self, patients: DataFrame, providers: DataFrame, procedures: DataFrame):
-        self.patients = patients
+        self.patients = broadcast_if_small(patients)
         self.providers = broadcast_if_small(providers)
         self.procedures = broadcast_if_small(procedures)
 

@@ -10,7 +10,8 @@ partitions are recomputed. Per-partition counts (one row per partition, a bounde
 table) give each partition's offset, which is broadcast back.
 
 The keys depend only on the order, not on how the input is split: the k-th row
-in the total order gets key ``start + k - 1`` under any partitioning.
+in the total order gets key ``start + k - 1`` under any partitioning. Inputs with
+a small, planner-estimated size bound are numbered in a single task instead.
 """
 
 from __future__ import annotations
@@ -21,9 +22,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import storage_root
+from .joins import estimated_size_bytes
 
 _POSITION_BITS = 33
 
+# Inputs the planner estimates at or below this size are numbered in one task
+# with a plain row_number window: no checkpoint, one job. Anything larger, or of
+# unknown size, takes the distributed path.
+SINGLE_TASK_LIMIT_BYTES = 16 * 1024 * 1024
+
 
 def _order_col(c: Column | str) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
@@ -43,8 +50,13 @@ def assign_keys(
     nulls first unless the given columns say otherwise.
     """
     spark = df.sparkSession
-    storage_root(spark)  # ensures a checkpoint folder is registered
     sort_cols = [_order_col(c) for c in order]
+    base = start if isinstance(start, Column) else F.lit(start)
+    size = estimated_size_bytes(df)
+    if size is not None and size <= SINGLE_TASK_LIMIT_BYTES:
+        position = F.row_number().over(Window.orderBy(*sort_cols))
+        return df.select((base + position - 1).cast("bigint").alias(key), *df.columns)
+    storage_root(spark)  # ensures a checkpoint folder is registered
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = (
         df.repartitionByRange(n, *sort_cols)
@@ -58,7 +70,6 @@ def assign_keys(
     # One row per partition: a bounded table, safe to window in one task and broadcast.
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    base = start if isinstance(start, Column) else F.lit(start)
     keyed = numbered.withColumn("__part", part).join(F.broadcast(offsets), "__part")
     keyed = keyed.withColumn(key, (base + F.col("__off") + pos).cast("bigint"))
     return keyed.select(key, *df.columns)
