@@ -65,3 +65,56 @@ def export_csv_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     path = store.version_path((nums[-1] + 1) if nums else 1)
     write_csv(df, path)
     return path
+
+
+# Text tokens read as missing values, as spreadsheet-style exports write them.
+NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+
+
+def file_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The normalized (trimmed, lower-cased) header of one text file."""
+    cols = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+    return tuple(c.strip().lower() for c in cols)
+
+
+def scan_csv(
+    spark: SparkSession,
+    paths: list[str],
+    columns=None,
+    infer_types: bool = False,
+    null_tokens: tuple[str, ...] = NULL_TOKENS,
+) -> DataFrame:
+    """Read headed text files whose headers may differ in order or case.
+
+    Files are grouped by their normalized header and each group is read in one
+    scan, so a file with reordered columns never has its values read into the
+    wrong columns. With ``columns`` (name, type) pairs every group is conformed to
+    that layout; otherwise types are inferred when ``infer_types`` is set. Tokens
+    in ``null_tokens`` become null. ``source_file`` names each row's file.
+    """
+    from ..operators import conform as cf
+
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for p in paths:
+        groups.setdefault(file_header(spark, p), []).append(p)
+    frames = []
+    for _, members in sorted(groups.items()):
+        df = (
+            spark.read.option("header", True)
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("inferSchema", infer_types)
+            .csv(members)
+        )
+        df = cf.normalize_headers(df)
+        df = df.withColumns(
+            {
+                f.name: F.when(F.col(f.name).isin(*null_tokens), F.lit(None)).otherwise(F.col(f.name))
+                for f in df.schema.fields
+                if isinstance(f.dataType, T.StringType)
+            }
+        )
+        if columns is not None:
+            df = cf.conform(df, columns)
+        frames.append(df.withColumn("source_file", F.input_file_name()))
+    return cf.union_sources(frames)
