@@ -222,3 +222,23 @@ def patient_balances(latest: DataFrame) -> DataFrame:
         fm.sum_money(paid).alias("paid"),
         F.coalesce(fm.sum_money(owed), F.lit(0).cast("decimal(38,2)")).alias("balance"),
     )
+
+
+def late_lines_by_service_month(transactions: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Service lines recorded long after service, per hospital and service month.
+
+    A line is late when its insert date is more than ``late_after_days`` after
+    its service date; such lines are what a stream with that lateness bound
+    would drop. Reports every line, the late ones, their billed cents and the
+    longest recording lag.
+    """
+    lag_days = F.datediff(F.col("insertdate"), F.col("servicedate"))
+    late = lag_days > late_after_days
+    return transactions.groupBy(
+        "source_hospital", fd.month_label(F.col("servicedate")).alias("service_month")
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(late).alias("late_lines"),
+        fm.sum_money(F.when(late, fm.cents("amount"))).alias("late_billed"),
+        F.max(lag_days).alias("max_lag_days"),
+    )

@@ -58,8 +58,13 @@ def history_from_snapshots(
     key: str = "patientid",
     tracked: Sequence[str] = schemas.TRACKED_COLUMNS,
     key_start: int = 1,
+    with_keys: bool = True,
 ) -> DataFrame:
-    """Every version of every patient after applying all loads oldest first."""
+    """Every version of every patient after applying all loads oldest first.
+
+    Without ``with_keys`` the surrogate key is left out, which spares the key
+    assignment when only versions and validity ranges are needed.
+    """
     loads = dedupe_loads(snapshots, key, tracked)
     by_load = Window.partitionBy(key).orderBy("load_date")
     prev = F.lag(F.struct(*[F.col(c) for c in tracked])).over(by_load)
@@ -76,6 +81,8 @@ def history_from_snapshots(
         F.col("load_date").alias("effective_date"),
         F.lead("load_date").over(by_version).alias("expiry_date"),
     ).withColumn("is_current", F.col("expiry_date").isNull())
+    if not with_keys:
+        return versions.select(key, "version", *tracked, "effective_date", "expiry_date", "is_current")
     keyed = assign_keys(versions, ["effective_date", key], "patient_key", start=key_start)
     return keyed.select("patient_key", key, "version", *tracked, "effective_date", "expiry_date", "is_current")
 
@@ -194,3 +201,38 @@ def attach_version(
         & (h["expiry_date"].isNull() | (d < h["expiry_date"]))
     )
     return facts.join(h, cond, "left").drop("__hk", "effective_date", "expiry_date")
+
+
+def changes_by_load(
+    snapshots: DataFrame, key: str = "patientid", tracked: Sequence[str] = schemas.TRACKED_COLUMNS
+) -> DataFrame:
+    """Per load: patients in it, and how many are new, changed, unchanged or absent.
+
+    One pass: each (load, patient) row is compared with the same patient's row in
+    its previous load (its current version then), inside one window per patient.
+    Absent patients are those seen in an earlier load but not in this one; the
+    running count of patients seen runs over the per-load table, one row per load.
+    """
+    loads = dedupe_loads(snapshots, key, tracked)
+    prev = F.lag(F.struct(*[F.col(c) for c in tracked])).over(
+        Window.partitionBy(key).orderBy("load_date")
+    )
+    same = F.lit(True)
+    for c in tracked:
+        same = same & F.col(f"__prev.{c}").eqNullSafe(F.col(c))
+    kinds = loads.withColumn("__prev", prev).select(
+        "load_date",
+        F.when(F.col("__prev").isNull(), "new").when(same, "unchanged").otherwise("changed").alias("kind"),
+    )
+    per_load = kinds.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.count_if(F.col("kind") == "new").alias("new_patients"),
+        F.count_if(F.col("kind") == "changed").alias("changed_patients"),
+        F.count_if(F.col("kind") == "unchanged").alias("unchanged_patients"),
+    )
+    # One row per load: a bounded table, safe to window in one task.
+    earlier = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.coalesce(F.sum("new_patients").over(earlier), F.lit(0))
+    return per_load.withColumn(
+        "absent_patients", (known - F.col("changed_patients") - F.col("unchanged_patients")).cast("bigint")
+    ).orderBy("load_date")

@@ -89,6 +89,11 @@ def patient_balance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.patient_balances(latest_claims(tables.hospital_claims(spark, base_dir)))
 
 
+def late_lines_by_service_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Service lines recorded more than 30 days after service, per hospital and month."""
+    return reports.late_lines_by_service_month(tables.hospital_transactions(spark, base_dir))
+
+
 def merge_latest_claims(spark: SparkSession, target_root: str, incoming_raw: DataFrame) -> DataFrame:
     """Upsert landed claim rows into the stored latest-record table at ``target_root``.
 
@@ -256,3 +261,11 @@ SELECT k.source_hospital, k.claimid, CAST(coalesce(c.claim_rows, 0) AS BIGINT) A
 FROM k LEFT JOIN c ON k.source_hospital = c.source_hospital AND k.claimid IS NOT DISTINCT FROM c.claimid
 LEFT JOIN t ON k.source_hospital = t.source_hospital AND k.claimid IS NOT DISTINCT FROM t.claimid
 LEFT JOIN l ON k.source_hospital = l.source_hospital AND k.claimid IS NOT DISTINCT FROM l.claimid"""
+
+LATE_LINES_BY_SERVICE_MONTH_SQL = f"""WITH {TRANSACTIONS_CTE}
+SELECT source_hospital, strftime(servicedate, '%Y-%m') AS service_month, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count_if(date_diff('day', servicedate, insertdate) > 30) AS BIGINT) AS late_lines,
+       CAST(sum(CASE WHEN date_diff('day', servicedate, insertdate) > 30
+                     THEN CAST(amount AS DECIMAL(18,2)) END) AS DECIMAL(38,2)) AS late_billed,
+       CAST(max(date_diff('day', servicedate, insertdate)) AS INTEGER) AS max_lag_days
+FROM transactions GROUP BY 1, 2"""

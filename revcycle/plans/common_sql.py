@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL that states what several jobs return.
+"""Shared pieces of the DuckDB SQL that states what several jobs return.
 
-The reference SQL runs on DuckDB over the raw tables, registered as views under
+The SQL runs on DuckDB over the raw tables, registered as views under
 their table names. It is a second, independent statement of each job's result,
 used by the tests; the jobs themselves never run it.
 """

@@ -44,18 +44,18 @@ def _default_load(snapshots: DataFrame, load_date: dt.date | None) -> dt.date:
     return snapshot_loads(snapshots)[-1]
 
 
-def _history_before(spark, snapshots: DataFrame, load_date: dt.date) -> DataFrame:
+def _history_before(spark, snapshots: DataFrame, load_date: dt.date, with_keys: bool = True) -> DataFrame:
     earlier = snapshots.where(F.col("load_date") < F.lit(load_date))
     if earlier.isEmpty():
         return spark.createDataFrame([], schemas.PATIENT_HISTORY)
-    return scd2.history_from_snapshots(earlier)
+    return scd2.history_from_snapshots(earlier, with_keys=with_keys)
 
 
 def classify_changes(spark: SparkSession, base_dir: str, load_date: dt.date | None = None) -> DataFrame:
     """Each patient of load L as new, changed or unchanged against the history before L."""
     snaps = tables.patient_snapshots(spark, base_dir)
     day = _default_load(snaps, load_date)
-    current = scd2.current_rows(_history_before(spark, snaps, day))
+    current = scd2.current_rows(_history_before(spark, snaps, day, with_keys=False))
     rows = scd2.dedupe_loads(snaps.where(F.col("load_date") == F.lit(day)))
     return scd2.classify_load(current, rows)
 
@@ -155,7 +155,7 @@ def export_patient_history_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def patient_version_as_of(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2024, 6, 15)) -> DataFrame:
     """Each patient's version and details in effect on ``day``."""
-    history = scd2.history_from_snapshots(tables.patient_snapshots(spark, base_dir))
+    history = scd2.history_from_snapshots(tables.patient_snapshots(spark, base_dir), with_keys=False)
     return scd2.version_as_of(history, day).select(
         "patientid", "version", *schemas.TRACKED_COLUMNS
     )
@@ -163,7 +163,7 @@ def patient_version_as_of(spark: SparkSession, base_dir: str, day: dt.date = dt.
 
 def claims_with_patient_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each dated claim row with the patient's version and insurer on the claim date."""
-    history = scd2.history_from_snapshots(tables.patient_snapshots(spark, base_dir))
+    history = scd2.history_from_snapshots(tables.patient_snapshots(spark, base_dir), with_keys=False)
     claims = clean_claims(tables.hospital_claims(spark, base_dir)).where(
         F.col("claim_date").isNotNull()
     )
@@ -171,6 +171,11 @@ def claims_with_patient_version(spark: SparkSession, base_dir: str) -> DataFrame
     return joined.select("claimid", "source_hospital", "patientid", "claim_date", "version", "insurance")
 
 
+def history_changes_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per snapshot load: patients in it, new, changed, unchanged, and absent ones."""
+    return scd2.changes_by_load(tables.patient_snapshots(spark, base_dir))
+
+
 def kpi_gender_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current patients per gender."""
     return gender_mix(scd2.latest_snapshot_rows(tables.patient_snapshots(spark, base_dir)))
@@ -250,3 +255,22 @@ KPI_INSURANCE_MIX_SQL = f"""{_CURRENT}
 SELECT v.insurance AS insurance, CAST(count(*) AS BIGINT) AS patient_count,
        CAST(round(CAST(count(*) AS DECIMAL(38,0)) * 100 / sum(count(*)) OVER (), 2) AS DOUBLE) AS percentage
 FROM cur GROUP BY 1"""
+
+HISTORY_CHANGES_BY_LOAD_SQL = f"""WITH {_DEDUPED_LOADS},
+k AS (
+  SELECT load_date,
+         CASE WHEN prev IS NULL THEN 'new'
+              WHEN prev IS NOT DISTINCT FROM struct_pack(firstname, lastname, gender, dateofbirth, insurance)
+              THEN 'unchanged' ELSE 'changed' END AS kind
+  FROM (SELECT *, lag(struct_pack(firstname, lastname, gender, dateofbirth, insurance))
+                    OVER (PARTITION BY patientid ORDER BY load_date) AS prev FROM loads)),
+c AS (
+  SELECT load_date, count(*) AS patients, count_if(kind = 'new') AS new_patients,
+         count_if(kind = 'changed') AS changed_patients, count_if(kind = 'unchanged') AS unchanged_patients
+  FROM k GROUP BY 1)
+SELECT load_date, CAST(patients AS BIGINT) AS patients, CAST(new_patients AS BIGINT) AS new_patients,
+       CAST(changed_patients AS BIGINT) AS changed_patients,
+       CAST(unchanged_patients AS BIGINT) AS unchanged_patients,
+       CAST(coalesce(sum(new_patients) OVER (ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+            - changed_patients - unchanged_patients AS BIGINT) AS absent_patients
+FROM c"""

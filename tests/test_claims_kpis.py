@@ -1,4 +1,4 @@
-"""Claim KPIs against their reference SQL, on the small and the odd tables."""
+"""Claim KPIs against the DuckDB SQL that states their result, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, job, sql, ordered):
+def test_matches_sql_statement(spark, tables_dir, job, sql, ordered):
     df = job(spark, tables_dir)
     assert_same_rows(df, duck_for(tables_dir).execute(sql).fetchall(), ordered=ordered)
 

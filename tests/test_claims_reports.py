@@ -1,4 +1,4 @@
-"""Claim and service-line reports against their reference SQL."""
+"""Claim and service-line reports against the DuckDB SQL that states their result."""
 
 from __future__ import annotations
 
@@ -22,11 +22,12 @@ CASES = [
     (q.ar_aging, q.AR_AGING_SQL, False),
     (q.patient_balance_summary, q.PATIENT_BALANCE_SUMMARY_SQL, False),
     (q.upsert_latest_claims, q.UPSERT_LATEST_CLAIMS_SQL, False),
+    (q.late_lines_by_service_month, q.LATE_LINES_BY_SERVICE_MONTH_SQL, False),
 ]
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, job, sql, ordered):
+def test_matches_sql_statement(spark, tables_dir, job, sql, ordered):
     df = job(spark, tables_dir)
     assert_same_rows(df, duck_for(tables_dir).execute(sql).fetchall(), ordered=ordered)
 

@@ -20,6 +20,7 @@ CASES = [
     (q.classify_changes, q.CLASSIFY_CHANGES_SQL),
     (q.claims_with_patient_version, q.CLAIMS_WITH_PATIENT_VERSION_SQL),
     (q.kpi_gender_mix, q.KPI_GENDER_MIX_SQL),
+    (q.history_changes_by_load, q.HISTORY_CHANGES_BY_LOAD_SQL),
     (q.kpi_insurance_mix, q.KPI_INSURANCE_MIX_SQL),
     (q.scd2_merge, q.SCD2_HISTORY_SQL),
     (q.scd2_restart_replay, q.SCD2_HISTORY_SQL),
@@ -28,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, job, sql):
+def test_matches_sql_statement(spark, tables_dir, job, sql):
     assert_same_rows(job(spark, tables_dir), duck_for(tables_dir).execute(sql).fetchall())
 
 
