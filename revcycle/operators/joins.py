@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts, dimension key lookups, anti-joins."""
+"""Join helpers: size-checked broadcasts and dimension key lookups."""
 
 from __future__ import annotations
 
@@ -55,15 +55,3 @@ def lookup_key(
         cond = c if cond is None else cond & c
     joined = fact.join(right, cond, "left")
     return joined.drop(*[f"__d{i}" for i in range(len(on))])
-
-
-def unmatched(fact: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], broadcast: bool = False) -> DataFrame:
-    """Fact rows whose ``on`` values match no dimension row; a null never matches."""
-    right = dim.select(*[F.col(d).alias(f"__d{i}") for i, (_, d) in enumerate(on)]).distinct()
-    if broadcast:
-        right = broadcast_if_small(right)
-    cond = None
-    for i, (f, _) in enumerate(on):
-        c = fact[f] == right[f"__d{i}"]
-        cond = c if cond is None else cond & c
-    return fact.join(right, cond, "left_anti")

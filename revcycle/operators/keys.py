@@ -29,7 +29,7 @@ _POSITION_BITS = 33
 # Inputs the planner estimates at or below this size are numbered in one task
 # with a plain row_number window: no checkpoint, one job. Anything larger, or of
 # unknown size, takes the distributed path.
-SINGLE_TASK_LIMIT_BYTES = 16 * 1024 * 1024
+SINGLE_TASK_LIMIT_BYTES = 4 * 1024 * 1024
 
 
 def _order_col(c: Column | str) -> Column:

@@ -4,9 +4,9 @@ Dimension keys are gapless (see :mod:`keys`). Facts resolve each dimension key
 with a left join, so unmatched rows stay with a null key and the fact keeps its
 input's row count. The provider and procedure lookups are first reduced to one
 row per natural key (the lowest key), so a repeated natural key can never
-multiply fact rows; small lookups are broadcast after a size check, and the
-patient lookup, which grows with the data, is left to a shuffle join that
-adaptive execution can split when a patient is skewed.
+multiply fact rows. Each lookup is broadcast only when its estimated size is
+small; the patient lookup, which grows with the data, then falls back to a
+shuffle join that adaptive execution can split when a patient is skewed.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from ..functions import dates as fd
 from ..functions import money as fm
 from ..functions.text import full_name, unified_patient_id
 from .conform import fill_defaults
-from .joins import broadcast_if_small
+from .joins import lookup_key
 from .keys import assign_keys
 
 PATIENT_DEFAULTS = {"firstname": "Unknown", "lastname": "Unknown", "gender": "Other"}
@@ -105,21 +105,19 @@ def _lowest_key(dim: DataFrame, natural: str, key: str, as_name: str) -> DataFra
 
 
 def _resolve(fact: DataFrame, dims: "StarDims") -> DataFrame:
-    """Attach patient, provider and procedure keys to fact rows."""
-    patients = dims.patients.select(
-        F.col("unified_patient_id").alias("__upid"), "patient_key"
+    """Attach patient, provider and procedure keys to fact rows (left joins)."""
+    providers = _lowest_key(dims.providers, "providerid", "provider_key", "providerid")
+    procedures = _lowest_key(dims.procedures, "procedurecode", "procedure_key", "procedurecode")
+    out = fact.withColumns(
+        {
+            "__upid": unified_patient_id("source_hospital", "patientid"),
+            "__proc": F.col("procedurecode").cast("string"),
+        }
     )
-    providers = broadcast_if_small(_lowest_key(dims.providers, "providerid", "provider_key", "__prov"))
-    procedures = broadcast_if_small(
-        _lowest_key(dims.procedures, "procedurecode", "procedure_key", "__proc")
-    )
-    out = fact.withColumn("__upid", unified_patient_id("source_hospital", "patientid"))
-    out = out.join(broadcast_if_small(patients), "__upid", "left")
-    out = out.join(providers, out["providerid"] == providers["__prov"], "left")
-    out = out.join(
-        procedures, out["procedurecode"].cast("string") == procedures["__proc"], "left"
-    )
-    return out
+    out = lookup_key(out, dims.patients, [("__upid", "unified_patient_id")], "patient_key", broadcast=True)
+    out = lookup_key(out, providers, [("providerid", "providerid")], "provider_key", broadcast=True)
+    out = lookup_key(out, procedures, [("__proc", "procedurecode")], "procedure_key", broadcast=True)
+    return out.drop("__upid", "__proc")
 
 
 class StarDims:

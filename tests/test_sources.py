@@ -46,3 +46,40 @@ def test_conform_helpers(spark):
     dated = spark.createDataFrame([(dt.date(2024, 1, d),) for d in (1, 5, 9)], "d date")
     assert cf.filter_date_range(dated, "d", "2024-01-02", "2024-01-09").count() == 2
     assert cf.filter_date_range(dated, "d", None, "2024-01-09").count() == 3
+
+
+def test_extract_skips_a_failing_source_unless_strict(spark, sf_small):
+    import pytest
+
+    from revcycle.sources import extract, tables
+
+    def broken():
+        raise FileNotFoundError("made-up missing source")
+
+    readers = {
+        "hospital_a": lambda: tables.read_table(spark, sf_small, "hospital_a_providers"),
+        "hospital_z": broken,
+    }
+    ex = extract.extract_providers(readers)
+    assert ex.frame.count() == tables.read_table(spark, sf_small, "hospital_a_providers").count()
+    assert ex.counts() == {"hospital_a": ex.frame.count()}
+    assert list(ex.failed) == ["hospital_z"]
+    with pytest.raises(FileNotFoundError):
+        extract.extract_providers(readers, strict=True)
+
+
+def test_claim_file_without_required_columns_is_rejected(spark, sf_small):
+    from revcycle.sources import tables
+    from revcycle.sources.claim_files import ingest_claim_files
+
+    def good():
+        return tables.read_table(spark, sf_small, "hospital_b_claims")
+
+    def bad():
+        return tables.read_table(spark, sf_small, "hospital_b_claims").drop("paidamount")
+
+    ingest = ingest_claim_files({"good_claims": good, "bad_claims": bad})
+    assert list(ingest.accepted) == ["good_claims"]
+    assert ingest.rejected == {"bad_claims": ["paidamount"]}
+    status = {r.source_file: r for r in ingest.status(spark, {"good_claims": 5}).collect()}
+    assert status["bad_claims"].accepted is False and status["bad_claims"].missing_columns == "paidamount"
