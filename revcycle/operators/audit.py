@@ -255,3 +255,122 @@ def column_rule_counts(
     return wide.select(stacked).select(
         F.lit(table_name).alias("table_name"), "__s.column_name", "__s.rule", "__s.violations"
     )
+
+
+def transaction_issues(transactions: DataFrame, sets: KeySets) -> DataFrame:
+    """One pass over the service lines: every line with any audit finding.
+
+    Carries the four missing-key flags and the invalid-amount flag with the
+    columns the individual audits report, so those audits can be read off this
+    (small) table instead of each scanning the facts again.
+    """
+    flagged = _flag(transactions, _probe(PATIENT_KEY, False), sets.patients, "missing_patient_key")
+    flagged = _flag(flagged, _probe(PROVIDER_KEY, False), sets.providers, "missing_provider_key")
+    flagged = _flag(flagged, _probe(PROCEDURE_KEY, False), sets.procedures, "missing_procedure_key")
+    amount = fm.cents("paidamount")
+    flagged = flagged.withColumns(
+        {
+            "missing_date_key": F.col("paiddate").isNull(),
+            "amount": amount,
+            "bad_amount": F.coalesce(amount <= 0, F.lit(False)),
+        }
+    )
+    return flagged.where(
+        F.col("missing_patient_key")
+        | F.col("missing_provider_key")
+        | F.col("missing_procedure_key")
+        | F.col("missing_date_key")
+        | F.col("bad_amount")
+    ).select(
+        "source_hospital", "transactionid", "patientid", "providerid", "procedurecode", "paiddate",
+        "amount", *_FLAGS, "bad_amount",
+    )
+
+
+def claim_issues(raw_claims: DataFrame, sets: KeySets) -> DataFrame:
+    """One pass over the claim rows: every row with any audit finding, with flags."""
+    flagged = _flag(raw_claims, _probe(PATIENT_KEY, True), sets.patients, "missing_patient_key")
+    flagged = _flag(flagged, _probe(PROVIDER_KEY, True), sets.providers, "missing_provider_key")
+    flagged = _flag(flagged, _probe(PROCEDURE_KEY, True), sets.procedures, "missing_procedure_key")
+    billed, paid = fm.cents("claimamount"), fm.cents("paidamount")
+    flagged = flagged.withColumns(
+        {
+            "missing_date_key": fd.parse_date_text("claimdate").isNull(),
+            "claim_amount": billed,
+            "paid_amount": paid,
+            "bad_amount": F.coalesce((billed <= 0) | (paid < 0), F.lit(False)),
+        }
+    )
+    return flagged.where(
+        F.col("missing_patient_key")
+        | F.col("missing_provider_key")
+        | F.col("missing_procedure_key")
+        | F.col("missing_date_key")
+        | F.col("bad_amount")
+    ).select(
+        "source_hospital", "claimid", "patientid", "providerid", "procedurecode", "claimdate",
+        "claim_amount", "paid_amount", *_FLAGS, "bad_amount",
+    )
+
+
+_FLAG_OF = {
+    PATIENT_KEY: "missing_patient_key",
+    PROVIDER_KEY: "missing_provider_key",
+    PROCEDURE_KEY: "missing_procedure_key",
+    DATE_KEY: "missing_date_key",
+}
+_SHOWN_TXN = {**_SHOWN, DATE_KEY: "paiddate"}
+_SHOWN_CLAIM = {**_SHOWN, DATE_KEY: "claimdate"}
+
+
+def audits_from_transaction_issues(issues: DataFrame) -> dict[str, DataFrame]:
+    """The six service-line audits, read off :func:`transaction_issues`."""
+    out = {}
+    for kind, flag in _FLAG_OF.items():
+        out[f"audit_txn_orphan_{kind}"] = issues.where(F.col(flag)).select(
+            F.lit(f"Orphaned {kind}_key in fact_transactions").alias("issue"),
+            "source_hospital",
+            "transactionid",
+            _SHOWN_TXN[kind],
+        )
+    any_key = F.col(_FLAGS[0]) | F.col(_FLAGS[1]) | F.col(_FLAGS[2]) | F.col(_FLAGS[3])
+    out["audit_txn_null_keys"] = issues.where(any_key).select(
+        F.lit("NULL foreign keys in fact_transactions").alias("issue"),
+        "source_hospital",
+        "transactionid",
+        *_FLAGS,
+    )
+    out["audit_txn_amount"] = issues.where(F.col("bad_amount")).select(
+        F.lit("Invalid transaction amount <= 0").alias("issue"),
+        "source_hospital",
+        "transactionid",
+        "amount",
+    )
+    return out
+
+
+def audits_from_claim_issues(issues: DataFrame) -> dict[str, DataFrame]:
+    """The six claim audits, read off :func:`claim_issues`."""
+    out = {}
+    for kind, flag in _FLAG_OF.items():
+        out[f"audit_claim_orphan_{kind}"] = issues.where(F.col(flag)).select(
+            F.lit(f"Orphaned {kind}_key in fact_claims").alias("issue"),
+            "source_hospital",
+            "claimid",
+            _SHOWN_CLAIM[kind],
+        )
+    any_key = F.col(_FLAGS[0]) | F.col(_FLAGS[1]) | F.col(_FLAGS[2]) | F.col(_FLAGS[3])
+    out["audit_claim_null_keys"] = issues.where(any_key).select(
+        F.lit("NULL foreign keys in fact_claims").alias("issue"),
+        "source_hospital",
+        "claimid",
+        *_FLAGS,
+    )
+    out["audit_claim_amount"] = issues.where(F.col("bad_amount")).select(
+        F.lit("Invalid claim_amount or paid_amount in claims").alias("issue"),
+        "source_hospital",
+        "claimid",
+        "claim_amount",
+        "paid_amount",
+    )
+    return out

@@ -197,20 +197,32 @@ AUDITS = {
 def write_audits(spark: SparkSession, base_dir: str) -> dict[str, int]:
     """Write every audit's offending rows as its own table; return the counts.
 
-    Counts are observed during each write. For the column rules the count is the
+    Each fact is scanned once: the rows with any finding are written as an
+    issues table, and the twelve key and amount audits are read off it. Counts
+    are observed during each write; for the column rules the count is the
     number of (column, rule) rows with violations.
     """
     wh = warehouse_for(spark, base_dir)
+    sets = key_sets(spark, base_dir)
+    wh.write("audit_txn_issues", audit.transaction_issues(tables.hospital_transactions(spark, base_dir), sets))
+    wh.write("audit_claim_issues", audit.claim_issues(tables.hospital_claims(spark, base_dir), sets))
+    frames = {
+        **audit.audits_from_transaction_issues(wh.read("audit_txn_issues")),
+        **audit.audits_from_claim_issues(wh.read("audit_claim_issues")),
+        "audit_dates": audit_dates(spark, base_dir),
+        "audit_required_fields": required_field_offenders(spark, base_dir),
+        "audit_primary_keys": audit_primary_keys(spark, base_dir),
+        "audit_column_constraints": audit_column_constraints(spark, base_dir),
+    }
     counts = {}
-    for name, job in AUDITS.items():
-        df = job(spark, base_dir)
+    for name in AUDITS:
         obs = Observation(f"audit_{name}")
         offending = (
             F.count_if(F.col("violations") > 0)
             if name == "audit_column_constraints"
             else F.count(F.lit(1))
         )
-        wh.write(name, df.observe(obs, offending.alias("n")))
+        wh.write(name, frames[name].observe(obs, offending.alias("n")))
         counts[name] = int(obs.get["n"])
     return counts
 

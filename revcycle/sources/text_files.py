@@ -60,9 +60,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def export_csv_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version folder under ``root``; return its path."""
-    store = versioned.table(spark, root)
-    nums = store._numbers()
-    path = store.version_path((nums[-1] + 1) if nums else 1)
+    _, path = versioned.table(spark, root).new_version_path()
     write_csv(df, path)
     return path
 

@@ -1,11 +1,12 @@
 """Versioned Parquet tables: every replace writes a new folder, then switches.
 
-A table is a root folder holding ``v=<n>`` subfolders. A write goes to the next
-unused number; Spark's committer writes ``_SUCCESS`` only when the job has
-committed, and readers use the newest version that has it. So a reader never
+A table is a root folder holding ``v=<n>-<suffix>`` subfolders. A write goes to
+the next unused number, in a folder of its own; Spark's committer writes
+``_SUCCESS`` only when the job has committed, and readers use the newest
+version that has it. So a reader never
 sees a half-written table, a failed or stopped write leaves the previous version
-readable, and stored versions are never dropped. One writer per table is
-assumed.
+readable, and stored versions are never dropped. Two writers racing for one
+number never share a folder; readers then take one of the two.
 
 Folders are listed through the Hadoop file system of the session, so the same
 code works on local disk, HDFS or an object store.
@@ -13,12 +14,15 @@ code works on local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _PREFIX = "v="
+_VERSION = re.compile(r"^v=(\d+)(?:-[0-9a-f]+)?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,24 +71,43 @@ class VersionedTable:
     spark: SparkSession
     root: str
 
-    def _numbers(self) -> list[int]:
-        nums = []
+    def _folders(self) -> list[tuple[int, str]]:
+        """(number, folder name) of every version folder, committed or not."""
+        out = []
         for name in list_dirs(self.spark, self.root):
-            if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-                nums.append(int(name[len(_PREFIX):]))
-        return sorted(nums)
+            m = _VERSION.match(name)
+            if m:
+                out.append((int(m.group(1)), name))
+        return sorted(out)
 
-    def version_path(self, n: int) -> str:
-        return f"{self.root}/{_PREFIX}{n:08d}"
+    def _committed(self) -> list[tuple[int, str]]:
+        return [(n, name) for n, name in self._folders() if is_committed(self.spark, f"{self.root}/{name}")]
 
     def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
-        return [n for n in self._numbers() if is_committed(self.spark, self.version_path(n))]
+        """Committed version numbers, oldest first."""
+        return sorted({n for n, _ in self._committed()})
 
     def current_version(self) -> int | None:
         committed = self.versions()
         return committed[-1] if committed else None
 
+    def version_path(self, n: int) -> str:
+        """Folder of committed version ``n`` (the last committed one if two writers raced)."""
+        names = [name for m, name in self._committed() if m == n]
+        if not names:
+            raise FileNotFoundError(f"no committed version {n} under {self.root}")
+        return f"{self.root}/{names[-1]}"
+
+    def new_version_path(self) -> tuple[int, str]:
+        """Number and fresh folder for the next version.
+
+        The folder name carries a random suffix, so two writers that pick the
+        same number still write to different folders and never mix their files.
+        """
+        folders = self._folders()
+        n = (folders[-1][0] + 1) if folders else 1
+        return n, f"{self.root}/{_PREFIX}{n:08d}-{uuid.uuid4().hex[:12]}"
+
     def exists(self) -> bool:
         return self.current_version() is not None
 
@@ -102,12 +125,11 @@ class VersionedTable:
 
     def write(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         """Write ``df`` as the next version; it becomes current once committed."""
-        nums = self._numbers()
-        n = (nums[-1] + 1) if nums else 1
+        n, path = self.new_version_path()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(n))
+        writer.parquet(path)
         return n
 
 

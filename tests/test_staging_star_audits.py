@@ -43,3 +43,27 @@ CASES = [
 def test_matches_sql_statement(spark, tables_dir, job, sql, ordered):
     df = job(spark, tables_dir)
     assert_same_rows(df, duck_for(tables_dir).execute(sql).fetchall(), ordered=ordered)
+
+
+def test_single_pass_audits_equal_direct_audits(spark, tables_dir):
+    from revcycle.operators import audit as ops
+    from revcycle.sources import tables
+
+    sets = audits.key_sets(spark, tables_dir)
+    derived = {
+        **ops.audits_from_transaction_issues(ops.transaction_issues(tables.hospital_transactions(spark, tables_dir), sets)),
+        **ops.audits_from_claim_issues(ops.claim_issues(tables.hospital_claims(spark, tables_dir), sets)),
+    }
+    assert len(derived) == 12
+    for name, df in derived.items():
+        direct = audits.AUDITS[name](spark, tables_dir)
+        assert df.columns == direct.columns, name
+        assert sorted(map(tuple, df.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str), name
+
+
+def test_audit_summary_counts(spark, sf_small):
+    got = dict(audits.audit_summary(spark, sf_small).collect())
+    assert set(got) == set(audits.AUDITS)
+    assert got["audit_txn_orphan_date"] == audits.audit_txn_orphan_date(spark, sf_small).count()
+    cc = audits.audit_column_constraints(spark, sf_small)
+    assert got["audit_column_constraints"] == cc.where("violations > 0").count()
