@@ -84,6 +84,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([storage_root(spark), *parts])
 
 
+# Version of the stored layout (table folders, changelogs, stream checkpoints).
+# A change that older stored state cannot be read with gets a new number, and
+# with it a fresh warehouse next to the old one.
+WAREHOUSE_LAYOUT = 3
+
+
 def warehouse_root(spark: SparkSession, base_dir: str) -> str:
     """Default warehouse folder for tables derived from the raw tables at ``base_dir``.
 
@@ -95,4 +101,4 @@ def warehouse_root(spark: SparkSession, base_dir: str) -> str:
     clean = base_dir.rstrip("/")
     tag = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
     name = clean.rsplit("/", 1)[-1] or "root"
-    return work_path(spark, "warehouse", f"{name}-{tag}")
+    return work_path(spark, "warehouse", f"layout-{WAREHOUSE_LAYOUT}", f"{name}-{tag}")

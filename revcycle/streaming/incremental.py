@@ -3,8 +3,8 @@
 Run i takes the rows with modification date in (c(i-1), c(i)] (the filter is
 pushed into the scan) and appends them to a changelog; the table is the latest
 row per (source_hospital, transactionid) over every committed run, by
-modification date and then the other columns. A completed cut-off is recorded
-after its rows commit; reruns skip recorded cut-offs, and a run repeated after
+modification date and then the other columns. A cut-off counts as completed
+once its rows commit; reruns skip completed cut-offs, and a run repeated after
 a stop only adds identical rows, which the merge absorbs. So repeated or resumed
 runs give the same table as one full load.
 """
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators.dedupe import greatest_per_key
-from ..sources import versioned
 from .sinks import Changelog
 
 TRANSACTIONS = schemas.struct_of(schemas.TRANSACTION_COLUMNS).add("source_hospital", "string")
@@ -36,20 +35,26 @@ def monthly_cutoffs(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 class IncrementalTable:
+    """A table loaded run by run; each run's folder name records its cut-off.
+
+    The cut-off is part of the run's folder name, so a run counts as completed
+    exactly when its rows have committed: there is no separate progress record
+    that could fall out of step with the data.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.changes = Changelog(spark, f"{self.root}/changes")
-        self.cutoffs = versioned.table(spark, f"{self.root}/cutoffs")
 
     def completed(self) -> list[dt.date]:
-        if not self.cutoffs.exists():
-            return []
-        return sorted(r[0] for r in self.cutoffs.read().collect())
-
-    def _record(self, cutoff: dt.date) -> None:
-        done = sorted(set(self.completed()) | {cutoff})
-        self.cutoffs.write(self.spark.createDataFrame([(d,) for d in done], "cutoff date"))
+        done = []
+        for label in self.changes.committed_labels():
+            try:
+                done.append(dt.date.fromisoformat(label))
+            except ValueError:
+                continue  # not a cut-off run
+        return sorted(done)
 
     def run(self, read_rows: Callable[[], DataFrame], cutoffs: Sequence[dt.date]) -> list[dt.date]:
         """Apply every cut-off not yet completed, in order; return the ones applied."""
@@ -60,9 +65,7 @@ class IncrementalTable:
             if c not in done:
                 m = F.col("modifieddate")
                 window = (m <= F.lit(c)) if previous is None else (m > F.lit(previous)) & (m <= F.lit(c))
-                self.changes.append(read_rows().where(window), len(applied) + len(done))
-                self._record(c)
-                done.add(c)
+                self.changes.append(read_rows().where(window), c.isoformat())
                 applied.append(c)
             previous = c
         return applied

@@ -24,18 +24,24 @@ class Changelog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(
-            f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        )
+    def append(self, batch: DataFrame, batch_id: int | str) -> None:
+        """Write one batch; ``batch_id`` (a number or a label) names its folder."""
+        label = f"{batch_id:012d}" if isinstance(batch_id, int) else str(batch_id)
+        batch.write.mode("errorifexists").parquet(f"{self.root}/batch={label}-{uuid.uuid4().hex[:12]}")
+
+    def _committed_names(self) -> list[str]:
+        return [
+            name
+            for name in versioned.list_dirs(self.spark, self.root)
+            if name.startswith("batch=") and versioned.is_committed(self.spark, f"{self.root}/{name}")
+        ]
 
     def committed(self) -> list[str]:
-        out = []
-        for name in versioned.list_dirs(self.spark, self.root):
-            path = f"{self.root}/{name}"
-            if name.startswith("batch=") and versioned.is_committed(self.spark, path):
-                out.append(path)
-        return out
+        return [f"{self.root}/{name}" for name in self._committed_names()]
+
+    def committed_labels(self) -> set[str]:
+        """Labels of the batches whose rows have committed."""
+        return {name[len("batch="):].rsplit("-", 1)[0] for name in self._committed_names()}
 
     def read(self, schema: T.StructType) -> DataFrame:
         paths = self.committed()
