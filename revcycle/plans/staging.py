@@ -31,30 +31,37 @@ def extracted_patients(spark: SparkSession, base_dir: str) -> extract.Extract:
     return extract.extract_patients(extract.parquet_readers(spark, base_dir, "patients"))
 
 
+EXTRACT_STATUS = "source string, accepted boolean, rows bigint, error string"
+
+
+def write_extract(spark: SparkSession, wh: Warehouse, name: str, ex: extract.Extract) -> DataFrame:
+    """Write an extracted table, then its per-source status; return the table.
+
+    Row counts are the metrics observed while the table was written.
+    """
+    wh.write(name, ex.frame)
+    wh.write(f"{name}_status", spark.createDataFrame(ex.status_rows(), EXTRACT_STATUS))
+    return wh.read(name)
+
+
 def extract_patients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both hospitals' patients on one layout, tagged, with the cross-hospital ID."""
     wh = warehouse_for(spark, base_dir)
-    ex = extracted_patients(spark, base_dir)
-    wh.write("extracted_patients", ex.frame)
-    return wh.read("extracted_patients")
+    return write_extract(spark, wh, "extracted_patients", extracted_patients(spark, base_dir))
 
 
 def extract_transactions(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Both hospitals' transactions, optionally within a paid-date range."""
-    wh = warehouse_for(spark, base_dir)
     ex = extract.extract_transactions(
         extract.parquet_readers(spark, base_dir, "transactions"), start=start, end=end
     )
-    wh.write("extracted_transactions", ex.frame)
-    return wh.read("extracted_transactions")
+    return write_extract(spark, warehouse_for(spark, base_dir), "extracted_transactions", ex)
 
 
 def extract_providers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both hospitals' providers with a source tag."""
-    wh = warehouse_for(spark, base_dir)
     ex = extract.extract_providers(extract.parquet_readers(spark, base_dir, "providers"))
-    wh.write("extracted_providers", ex.frame)
-    return wh.read("extracted_providers")
+    return write_extract(spark, warehouse_for(spark, base_dir), "extracted_providers", ex)
 
 
 def claim_file_readers(spark: SparkSession, folder: str) -> dict:

@@ -67,3 +67,14 @@ def test_audit_summary_counts(spark, sf_small):
     assert got["audit_txn_orphan_date"] == audits.audit_txn_orphan_date(spark, sf_small).count()
     cc = audits.audit_column_constraints(spark, sf_small)
     assert got["audit_column_constraints"] == cc.where("violations > 0").count()
+
+
+def test_extract_status_counts_observed_on_write(spark, sf_small):
+    from revcycle.plans.staging import warehouse_for
+
+    staging.extract_transactions(spark, sf_small)
+    status = {r.source: r for r in warehouse_for(spark, sf_small).read("extracted_transactions_status").collect()}
+    con = duck_for(sf_small)
+    for h in ("hospital_a", "hospital_b"):
+        n = con.execute(f"SELECT count(*) FROM {h}_transactions").fetchone()[0]
+        assert status[h].accepted and status[h].rows == n and status[h].error is None
