@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from .. import schemas
 from ..operators import audit
 from ..operators.cleaning import clean_patients
 from ..operators.star import dim_date_rows
