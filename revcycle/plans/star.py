@@ -3,7 +3,8 @@
 Keys are deterministic functions of the input (gapless in a fixed order), so a
 fact built on its own carries the same keys as the dimensions built beside it.
 ``build_star_schema`` writes all six tables and then a set record naming the six
-versions; readers of the set see the previous set until the new record exists.
+version folders; readers of the set see the previous set until the new record
+exists.
 """
 
 from __future__ import annotations
@@ -101,32 +102,33 @@ def write_star_schema(spark: SparkSession, base_dir: str, wh: Warehouse, as_of:
     record (table → version) is written last and is the switch to the new set.
     """
     counts: dict[str, int] = {}
-    for name, df in _dims(spark, base_dir, as_of).items():
+    paths: dict[str, str] = {}
+
+    def put(name: str, df: DataFrame) -> None:
         counts[name] = wh.write_counted(name, df)
-    counts["dim_date"] = wh.write_counted(
+        paths[name] = wh.path(name)
+
+    for name, df in _dims(spark, base_dir, as_of).items():
+        put(name, df)
+    put(
         "dim_date",
         star_ops.dim_date_rows(
             tables.hospital_transactions(spark, base_dir), tables.hospital_claims(spark, base_dir)
         ),
     )
-    written = _lookup({n: wh.read(n) for n in ("dim_patients", "dim_providers", "dim_procedures")})
-    counts["fact_transactions"] = wh.write_counted(
-        "fact_transactions",
-        star_ops.fact_transactions_rows(tables.hospital_transactions(spark, base_dir), written),
-    )
-    counts["fact_claims"] = wh.write_counted(
-        "fact_claims",
-        star_ops.fact_claims_rows(clean_claims(tables.hospital_claims(spark, base_dir)), written),
+    written = _lookup(
+        {n: spark.read.parquet(paths[n]) for n in ("dim_patients", "dim_providers", "dim_procedures")}
     )
-    versions = [(n, wh.table(n).current_version(), counts[n]) for n in schemas.STAR_TABLES]
-    wh.write(STAR_SET, spark.createDataFrame(versions, "table_name string, version int, row_count bigint"))
+    put("fact_transactions", star_ops.fact_transactions_rows(tables.hospital_transactions(spark, base_dir), written))
+    put("fact_claims", star_ops.fact_claims_rows(clean_claims(tables.hospital_claims(spark, base_dir)), written))
+    record = [(n, paths[n], counts[n]) for n in schemas.STAR_TABLES]
+    wh.write(STAR_SET, spark.createDataFrame(record, "table_name string, path string, row_count bigint"))
     return counts
 
 
 def star_set(wh: Warehouse) -> dict[str, str]:
-    """Paths of the six tables of the newest complete star set."""
-    rows = wh.read(STAR_SET).collect()
-    return {r.table_name: wh.table(r.table_name).version_path(r.version) for r in rows}
+    """Folders of the six tables of the newest complete star set."""
+    return {r.table_name: r.path for r in wh.read(STAR_SET).collect()}
 
 
 def build_star_schema(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
