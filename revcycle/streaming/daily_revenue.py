@@ -73,16 +73,13 @@ def finalized_totals(lines: DataFrame, lateness: str = "30 days") -> DataFrame:
     stamped = lines.where(F.col("paiddate").isNotNull()).withColumn(
         "event_time", F.col("paiddate").cast("timestamp")
     )
+    # Grouping on the watermarked day itself (not a time window) keeps each group
+    # on its calendar date whatever the session time zone.
     return (
         stamped.withWatermark("event_time", lateness)
-        .groupBy("source_hospital", F.window("event_time", "1 day"))
+        .groupBy("source_hospital", "event_time", F.col("paiddate").alias("paid_date"))
         .agg(F.count(F.lit(1)).alias("lines"), fm.sum_money(fm.cents("paidamount")).alias("paid_revenue"))
-        .select(
-            "source_hospital",
-            F.to_date(F.col("window.start")).alias("paid_date"),
-            "lines",
-            "paid_revenue",
-        )
+        .select("source_hospital", "paid_date", "lines", "paid_revenue")
     )
 
 

@@ -1,7 +1,7 @@
 """Incremental transaction loads by modification date, upserted by key.
 
-Run i takes the rows with modification date in (c(i-1), c(i)] (the filter is
-pushed into the scan) and appends them to a changelog; the table is the latest
+Run i takes the rows with modification date in (c(i-1), c(i)] (the bounds are
+pushed into the scan) and appends them under its cut-off; the table is the latest
 row per (source_hospital, transactionid) over every committed run, by
 modification date and then the other columns. A cut-off counts as completed
 once its rows commit; reruns skip completed cut-offs, and a run repeated after
@@ -12,6 +12,7 @@ runs give the same table as one full load.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators.dedupe import greatest_per_key
-from .sinks import Changelog
+from ..sources import versioned
 
 TRANSACTIONS = schemas.struct_of(schemas.TRANSACTION_COLUMNS).add("source_hospital", "string")
 KEY = ("source_hospital", "transactionid")
@@ -35,41 +36,62 @@ def monthly_cutoffs(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 class IncrementalTable:
-    """A table loaded run by run; each run's folder name records its cut-off.
+    """A table loaded run by run on modification-date cut-offs.
 
-    The cut-off is part of the run's folder name, so a run counts as completed
-    exactly when its rows have committed: there is no separate progress record
-    that could fall out of step with the data.
+    Each run's rows sit under a folder labelled with its cut-off, so a run counts
+    as completed exactly when its rows have committed: there is no separate
+    progress record that could fall out of step with the data. When several
+    cut-offs are pending they are applied together in one scan: every row is
+    labelled with the earliest pending cut-off at or after its modification date
+    and the rows are written partitioned by that label in one job.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.changes = Changelog(spark, f"{self.root}/changes")
+
+    def _runs(self) -> list[tuple[dt.date, str]]:
+        """(cut-off, folder) of every committed run."""
+        out = []
+        for batch in versioned.list_dirs(self.spark, self.root):
+            path = f"{self.root}/{batch}"
+            if not (batch.startswith("batch=") and versioned.is_committed(self.spark, path)):
+                continue
+            for part in versioned.list_dirs(self.spark, path):
+                if part.startswith("cutoff="):
+                    try:
+                        out.append((dt.date.fromisoformat(part[len("cutoff="):]), f"{path}/{part}"))
+                    except ValueError:
+                        continue  # not a cut-off folder
+        return sorted(out)
 
     def completed(self) -> list[dt.date]:
-        done = []
-        for label in self.changes.committed_labels():
-            try:
-                done.append(dt.date.fromisoformat(label))
-            except ValueError:
-                continue  # not a cut-off run
-        return sorted(done)
+        return sorted({c for c, _ in self._runs()})
 
     def run(self, read_rows: Callable[[], DataFrame], cutoffs: Sequence[dt.date]) -> list[dt.date]:
         """Apply every cut-off not yet completed, in order; return the ones applied."""
-        applied = []
+        cuts = sorted(set(cutoffs))
         done = set(self.completed())
-        previous = None
-        for c in sorted(cutoffs):
-            if c not in done:
-                m = F.col("modifieddate")
-                window = (m <= F.lit(c)) if previous is None else (m > F.lit(previous)) & (m <= F.lit(c))
-                self.changes.append(read_rows().where(window), c.isoformat())
-                applied.append(c)
-            previous = c
-        return applied
+        pending = [c for c in cuts if c not in done]
+        if not pending:
+            return []
+        m = F.col("modifieddate")
+        label = None
+        for i, c in enumerate(cuts):
+            if c in done:
+                continue
+            lower = cuts[i - 1] if i else None
+            cond = (m <= F.lit(c)) if lower is None else (m > F.lit(lower)) & (m <= F.lit(c))
+            label = F.when(cond, F.lit(c.isoformat())) if label is None else label.when(cond, F.lit(c.isoformat()))
+        rows = read_rows().withColumn("cutoff", label).where(F.col("cutoff").isNotNull())
+        rows.write.mode("errorifexists").partitionBy("cutoff").parquet(
+            f"{self.root}/batch={pending[-1].isoformat()}-{uuid.uuid4().hex[:12]}"
+        )
+        return pending
 
     def read(self) -> DataFrame:
-        rows = self.changes.read(TRANSACTIONS)
+        paths = [p for _, p in self._runs()]
+        if not paths:
+            return self.spark.createDataFrame([], TRANSACTIONS)
+        rows = self.spark.read.schema(TRANSACTIONS).parquet(*paths)
         return greatest_per_key(rows, list(KEY), [F.col("modifieddate")])
