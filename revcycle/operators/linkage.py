@@ -7,9 +7,12 @@ record is joined to the identifier nodes it carries, and connected components of
 that record-identifier graph are found by iterative minimum-label propagation:
 each identifier takes the smallest label of its records, each record the
 smallest label of its identifiers. The minimum is a partial aggregate, so an
-identifier shared by a huge number of records is reduced map-side. Labels are
-checkpointed each round to cut the lineage; rounds grow with the component
-diameter, not the data size.
+identifier shared by a huge number of records is reduced map-side. After each
+propagation step every record also takes its label's own label (pointer
+jumping), so a long chain of links collapses in a number of rounds that grows
+with the logarithm of its length rather than with the length. Labels only ever
+decrease to record IDs of the same component, so the loop ends without a round
+limit. Labels are checkpointed each round to cut the lineage.
 """
 
 from __future__ import annotations
@@ -40,29 +43,43 @@ def identifier_edges(patients: DataFrame, record: str = "unified_patient_id") ->
     )
 
 
-def connected_groups(records: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_groups(records: DataFrame, edges: DataFrame) -> DataFrame:
     """Group of each record: the smallest record ID of its connected component."""
     labels = (
         edges.select("record").distinct().withColumn("label", F.col("record")).checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
+    while True:
         ident_label = (
             edges.join(labels, "record").groupBy("ident").agg(F.min("label").alias("label"))
         )
         record_label = (
             edges.join(ident_label, "ident").groupBy("record").agg(F.min("label").alias("best"))
         )
-        updated = labels.join(record_label, "record", "left").select(
-            "record",
-            F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
-            (F.col("best") < F.col("label")).alias("moved"),
+        stepped = (
+            labels.join(record_label, "record", "left")
+            .select(
+                "record",
+                F.col("label").alias("old"),
+                F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
+            )
+            .checkpoint(eager=True)
+        )
+        # Pointer jumping: a record's label is itself a record of the same
+        # component, whose label may already be smaller.
+        hop = stepped.select(F.col("record").alias("via"), F.col("label").alias("hop"))
+        updated = (
+            stepped.join(hop, stepped["label"] == hop["via"], "left")
+            .select(
+                "record",
+                F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
+                "old",
+            )
+            .withColumn("moved", F.col("label") < F.col("old"))
+            .checkpoint(eager=True)
         )
-        updated = updated.checkpoint(eager=True)
         labels = updated.select("record", "label")
         if updated.where(F.col("moved")).isEmpty():
             break
-    else:
-        raise RuntimeError(f"labels still moving after {max_rounds} rounds")
     all_records = records.select(F.col("unified_patient_id").alias("record")).distinct()
     grouped = all_records.join(labels, "record", "left").select(
         F.col("record").alias("unified_patient_id"),

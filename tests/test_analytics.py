@@ -113,6 +113,20 @@ def test_matching_chains_links(spark):
     assert got == {"A-1": ("A-1", 3), "B-1": ("A-1", 3), "B-2": ("A-1", 3), "B-3": ("B-3", 1)}
 
 
+def test_matching_collapses_a_long_chain(spark):
+    # Made-up records forming one path of 240 links: neighbours alternately share
+    # a phone and last name, or an SSN and birth date.
+    n = 241
+    rows = [
+        (f"R{i:04d}", f"{(i + 1) // 2:09d}", f"{5550000000 + i // 2}", "Chain", "1970-05-05")
+        for i in range(n)
+    ]
+    df = spark.createDataFrame(rows, "unified_patient_id string, ssn string, phonenumber string, lastname string, dob string")
+    df = df.withColumn("dateofbirth", F.to_date("dob"))
+    got = {r[0]: (r[1], r[2]) for r in linkage.connected_groups(df, linkage.identifier_edges(df)).collect()}
+    assert got == {f"R{i:04d}": ("R0000", n) for i in range(n)}
+
+
 def test_denial_model_learns_a_planted_signal(spark):
     # Made-up claims: denials follow the payer type, so a held-out split must be well ranked.
     rnd = random.Random(3)
