@@ -242,3 +242,38 @@ def late_lines_by_service_month(transactions: DataFrame, late_after_days: int =
         fm.sum_money(F.when(late, fm.cents("amount"))).alias("late_billed"),
         F.max(lag_days).alias("max_lag_days"),
     )
+
+
+def submission_lag_by_service_month(latest_raw: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Days from service to claim per hospital and service month (charge lag).
+
+    Runs over one landed row per claim (its latest record), so a claim landed
+    several times counts once. Claims whose service or claim date does not parse
+    are left out. Reports the claims, their mean lag (half-up, 2 places), those
+    filed more than ``late_after_days`` after service, those dated before their
+    service, and the longest lag.
+    """
+    service = fd.parse_date_text("servicedate")
+    claimed = fd.parse_date_text("claimdate")
+    dated = latest_raw.select(
+        "source_hospital", service.alias("service_date"), claimed.alias("claim_date")
+    ).where(F.col("service_date").isNotNull() & F.col("claim_date").isNotNull())
+    lag = F.datediff(F.col("claim_date"), F.col("service_date"))
+    per_month = dated.groupBy(
+        "source_hospital", fd.month_label(F.col("service_date")).alias("service_month")
+    ).agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.sum(lag.cast("bigint")).alias("__lag_total"),
+        F.count_if(lag > late_after_days).alias("late_claims"),
+        F.count_if(lag < 0).alias("claims_before_service"),
+        F.max(lag).alias("max_lag_days"),
+    )
+    return per_month.select(
+        "source_hospital",
+        "service_month",
+        "claims",
+        fm.mean_half_up(F.col("__lag_total"), F.col("claims")).alias("avg_lag_days"),
+        "late_claims",
+        "claims_before_service",
+        "max_lag_days",
+    )

@@ -94,6 +94,11 @@ def late_lines_by_service_month(spark: SparkSession, base_dir: str) -> DataFrame
     return reports.late_lines_by_service_month(tables.hospital_transactions(spark, base_dir))
 
 
+def claim_submission_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from service to claim over each claim's latest record, per hospital and service month."""
+    return reports.submission_lag_by_service_month(latest_raw_claims(tables.hospital_claims(spark, base_dir)))
+
+
 def merge_latest_claims(spark: SparkSession, target_root: str, incoming_raw: DataFrame) -> DataFrame:
     """Upsert landed claim rows into the stored latest-record table at ``target_root``.
 
@@ -269,3 +274,19 @@ SELECT source_hospital, strftime(servicedate, '%Y-%m') AS service_month, CAST(co
                      THEN CAST(amount AS DECIMAL(18,2)) END) AS DECIMAL(38,2)) AS late_billed,
        CAST(max(date_diff('day', servicedate, insertdate)) AS INTEGER) AS max_lag_days
 FROM transactions GROUP BY 1, 2"""
+
+CLAIM_SUBMISSION_LAG_SQL = f"""WITH {LATEST_RAW_CTE},
+dated AS (
+  SELECT source_hospital, {date_text('servicedate')} AS service_date,
+         {date_text('claimdate')} AS claim_date
+  FROM ranked_claims WHERE rn = 1),
+lags AS (
+  SELECT source_hospital, strftime(service_date, '%Y-%m') AS service_month,
+         date_diff('day', service_date, claim_date) AS lag
+  FROM dated WHERE service_date IS NOT NULL AND claim_date IS NOT NULL)
+SELECT source_hospital, service_month, CAST(count(*) AS BIGINT) AS claims,
+       CAST(round(avg(CAST(lag AS DECIMAL(38,0))), 2) AS DOUBLE) AS avg_lag_days,
+       CAST(count_if(lag > 30) AS BIGINT) AS late_claims,
+       CAST(count_if(lag < 0) AS BIGINT) AS claims_before_service,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM lags GROUP BY 1, 2"""

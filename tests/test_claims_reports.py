@@ -23,6 +23,7 @@ CASES = [
     (q.patient_balance_summary, q.PATIENT_BALANCE_SUMMARY_SQL, False),
     (q.upsert_latest_claims, q.UPSERT_LATEST_CLAIMS_SQL, False),
     (q.late_lines_by_service_month, q.LATE_LINES_BY_SERVICE_MONTH_SQL, False),
+    (q.claim_submission_lag, q.CLAIM_SUBMISSION_LAG_SQL, False),
 ]
 
 
@@ -51,3 +52,31 @@ def test_specialty_lines_sum_to_transactions(spark, sf_small):
 
     total = hospital_transactions(spark, sf_small).count()
     assert sum(r["lines"] for r in q.specialty_revenue(spark, sf_small).collect()) == total
+
+
+def test_submission_lag_counts_each_claim_once(spark):
+    from pyspark.sql import functions as F
+
+    from revcycle.operators.reports import submission_lag_by_service_month
+
+    # Made-up claim rows: C1 landed twice (the later record is filed 40 days
+    # after service), C2 is dated before its service, C3 has an unreadable date.
+    rows = [
+        ("hospital_a", "C1", "2024-03-01", "2024-03-05", "2024-03-06"),
+        ("hospital_a", "C1", "2024-03-01", "04/10/2024", "2024-04-11"),
+        ("hospital_a", "C2", "2024-03-20", "2024-03-18", "2024-03-21"),
+        ("hospital_a", "C3", "2024-03-02", "not a date", "2024-03-03"),
+        ("hospital_b", "C1", "02/29/2024", "2024-02-29", None),
+    ]
+    raw = spark.createDataFrame(
+        rows, "source_hospital string, claimid string, servicedate string, claimdate string, modifieddate string"
+    )
+    # The latest record per claim here is simply the one modified last.
+    latest = raw.groupBy("source_hospital", "claimid").agg(
+        F.max(F.struct(F.to_date(F.col("modifieddate")).alias("m"), "servicedate", "claimdate")).alias("w")
+    ).select("source_hospital", "claimid", "w.servicedate", "w.claimdate")
+    got = {(r.source_hospital, r.service_month): tuple(r)[2:] for r in submission_lag_by_service_month(latest).collect()}
+    assert got == {
+        ("hospital_a", "2024-03"): (2, 19.0, 1, 1, 40),
+        ("hospital_b", "2024-02"): (1, 0.0, 0, 0, 0),
+    }

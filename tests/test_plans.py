@@ -22,6 +22,7 @@ READ_ONLY_JOBS = [
     claims_reports.duplicate_claim_rows,
     claims_reports.cross_hospital_id_collisions,
     claims_reports.late_lines_by_service_month,
+    claims_reports.claim_submission_lag,
     staging.patient_mix_by_age_band,
     audits.audit_txn_null_keys,
     audits.audit_claim_null_keys,
