@@ -3,7 +3,9 @@
 * :class:`Changelog` appends each batch's rows to its own committed folder. A
   batch replayed after a stop is written again under a new name; the reader of a
   changelog applies an idempotent merge (latest record, or one row per key), so
-  a replay has no visible effect. Nothing is ever deleted.
+  a replay has no visible effect. Nothing is ever deleted. Compaction folds the
+  committed batches into a base holding their merged rows, so a reader merges
+  the base and the batches that came after it instead of the whole history.
 * A versioned table (see :mod:`revcycle.sources.versioned`) takes batches whose
   output is the whole, bounded result (complete mode); the newest committed
   version is the table.
@@ -11,7 +13,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -19,6 +23,10 @@ from pyspark.sql import types as T
 from ..sources import versioned
 
 
+_BASE = re.compile(r"^base=(\d+)-[0-9a-f]+$")
+_COVERED = "COVERED"
+
+
 class Changelog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -43,8 +51,56 @@ class Changelog:
         """Labels of the batches whose rows have committed."""
         return {name[len("batch="):].rsplit("-", 1)[0] for name in self._committed_names()}
 
+    def _base(self) -> tuple[int, str, set[str]] | None:
+        """(number, folder, covered batch names) of the newest complete base."""
+        bases = []
+        for name in versioned.list_dirs(self.spark, self.root):
+            m = _BASE.match(name)
+            if m and versioned.path_exists(self.spark, f"{self.root}/{name}/{_COVERED}"):
+                bases.append((int(m.group(1)), name))
+        if not bases:
+            return None
+        n, name = max(bases)
+        text = versioned.read_text_file(self.spark, f"{self.root}/{name}/{_COVERED}")
+        return n, f"{self.root}/{name}", {line for line in text.splitlines() if line}
+
+    def _sources(self) -> tuple[list[str], set[str], int]:
+        """Folders to read (base rows first), the batch names they cover, base number."""
+        base = self._base()
+        number, covered, paths = 0, set(), []
+        if base is not None:
+            number, folder, covered = base
+            paths.append(f"{folder}/rows")
+        names = self._committed_names()
+        paths += [f"{self.root}/{name}" for name in names if name not in covered]
+        return paths, covered | set(names), number
+
+    def pending_batches(self) -> int:
+        """Committed batches not yet folded into the base."""
+        base = self._base()
+        covered = base[2] if base else set()
+        return sum(1 for name in self._committed_names() if name not in covered)
+
     def read(self, schema: T.StructType) -> DataFrame:
-        paths = self.committed()
+        paths, _, _ = self._sources()
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame], schema: T.StructType) -> str | None:
+        """Write a new base: ``merge`` over the current base and later batches.
+
+        ``merge`` must be the changelog's idempotent merge, returning rows of
+        ``schema``. The base's rows commit first and the list of batches it
+        covers is written last, so an unfinished compaction is never read; a
+        reader that still sees an older base reads more batches and merges to
+        the same rows. Returns the new base folder, or None with nothing to fold.
+        """
+        paths, covered, number = self._sources()
+        if not paths:
+            return None
+        folder = f"{self.root}/base={number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        merged = merge(self.spark.read.schema(schema).parquet(*paths))
+        merged.select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{folder}/rows")
+        versioned.write_text_file(self.spark, f"{folder}/{_COVERED}", "\n".join(sorted(covered)) + "\n")
+        return folder

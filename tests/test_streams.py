@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from revcycle import schemas
@@ -11,6 +12,7 @@ from revcycle.plans import claims_reports, streams
 from revcycle.sources import tables
 from revcycle.streaming import claims_latest, daily_revenue, incremental
 from revcycle.streaming import sources as stream_sources
+from revcycle.streaming.sinks import Changelog
 
 from .conftest import assert_same_rows, duck_for, rows_of
 
@@ -41,7 +43,8 @@ def test_claims_stream_equals_batch_upsert(spark, tables_dir):
     assert_same_rows(got, want)
 
 
-def test_claims_stream_any_batching_and_restart(spark, sf_small, tmp_path):
+@pytest.mark.parametrize("compact_after", [None, 2])
+def test_claims_stream_any_batching_and_restart(spark, sf_small, tmp_path, compact_after):
     raw_a = tables.read_table(spark, sf_small, "hospital_a_claims")
     raw_b = tables.read_table(spark, sf_small, "hospital_b_claims")
     land_a, land_b = tmp_path / "land_a", tmp_path / "land_b"
@@ -61,7 +64,7 @@ def test_claims_stream_any_batching_and_restart(spark, sf_small, tmp_path):
 
     def run():
         s = stream_sources.hospital_stream(spark, paths, layouts, schemas.CLAIM_COLUMNS, 1)
-        claims_latest.start(s, target, ckpt).awaitTermination()
+        claims_latest.start(s, target, ckpt, compact_after=compact_after).awaitTermination()
 
     run()
     arrive(pieces_a, land_a, [2, 3])
@@ -72,6 +75,29 @@ def test_claims_stream_any_batching_and_restart(spark, sf_small, tmp_path):
     assert _bag(claims_latest.read(spark, target)) == _bag(want)
 
 
+def test_claims_changelog_compaction(spark, sf_small, tmp_path):
+    from revcycle.operators.latest import latest_raw_claims
+
+    raw = tables.hospital_claims(spark, sf_small)
+    parts = raw.randomSplit([1.0] * 5, seed=11)
+    target = str(tmp_path / "target")
+    log = Changelog(spark, f"{target}/changes")
+    for i, part in enumerate(parts[:3]):
+        log.append(latest_raw_claims(part), i)
+    assert log.pending_batches() == 3
+    assert claims_latest.compact(spark, target) is not None
+    assert log.pending_batches() == 0
+    for i, part in enumerate(parts[3:], start=3):
+        log.append(latest_raw_claims(part), i)
+    log.append(latest_raw_claims(parts[0]), 0)  # a replay of a batch already in the base
+    assert log.pending_batches() == 3
+    claims_latest.compact(spark, target)  # a second base, built on the first
+    log.append(latest_raw_claims(parts[4]), 4)  # a replay after compaction
+    assert log.pending_batches() == 1
+    want = claims_reports.upsert_latest_claims(spark, sf_small, str(tmp_path / "batch"))
+    assert _bag(claims_latest.read(spark, target)) == _bag(want)
+
+
 def test_daily_revenue_stream(spark, tables_dir):
     got = streams.stream_daily_revenue(spark, tables_dir)
     assert_same_rows(got, duck_for(tables_dir).execute(DAILY_SQL).fetchall())
