@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources import extract
+from ..sources import tables
 from ..streaming import claims_latest, daily_revenue, incremental
 from ..streaming import sources as stream_sources
 from .staging import warehouse_for
@@ -51,8 +51,8 @@ def incremental_transaction_load(
     table = incremental.IncrementalTable(spark, root)
 
     def read_rows():
-        readers = extract.parquet_readers(spark, base_dir, "transactions")
-        return extract.extract_transactions(readers).frame
+        # The plain conformed union: each run's cut-off range is pushed into the scans.
+        return tables.hospital_transactions(spark, base_dir)
 
     table.run(read_rows, cuts)
     return table.read()

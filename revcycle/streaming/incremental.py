@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators.dedupe import greatest_per_key
 from ..sources import versioned
+from .sinks import Changelog
 
 TRANSACTIONS = schemas.struct_of(schemas.TRANSACTION_COLUMNS).add("source_hospital", "string")
 KEY = ("source_hospital", "transactionid")
 
+# Runs outside the base that make a run compact the table after writing.
+COMPACT_AFTER_RUNS = 32
+
 
 def monthly_cutoffs(first: dt.date, last: dt.date) -> list[dt.date]:
     """First days of every month from ``first`` to ``last``, inclusive."""
@@ -43,7 +47,10 @@ class IncrementalTable:
     progress record that could fall out of step with the data. When several
     cut-offs are pending they are applied together in one scan: every row is
     labelled with the earliest pending cut-off at or after its modification date
-    and the rows are written partitioned by that label in one job.
+    and the rows are written partitioned by that label in one job. The runs are
+    a changelog: :meth:`compact` folds them into a base of one row per key, so
+    reads merge the base and the runs since, while the run folders stay as the
+    record of completed cut-offs.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -83,15 +90,38 @@ class IncrementalTable:
             lower = cuts[i - 1] if i else None
             cond = (m <= F.lit(c)) if lower is None else (m > F.lit(lower)) & (m <= F.lit(c))
             label = F.when(cond, F.lit(c.isoformat())) if label is None else label.when(cond, F.lit(c.isoformat()))
-        rows = read_rows().withColumn("cutoff", label).where(F.col("cutoff").isNotNull())
+        # The overall range of the pending cut-offs, as a plain comparison the scan
+        # can push down; the label then sorts rows into their cut-offs.
+        first = cuts.index(pending[0])
+        span = m <= F.lit(pending[-1])
+        if first:
+            span = span & (m > F.lit(cuts[first - 1]))
+        rows = read_rows().where(span).withColumn("cutoff", label).where(F.col("cutoff").isNotNull())
         rows.write.mode("errorifexists").partitionBy("cutoff").parquet(
             f"{self.root}/batch={pending[-1].isoformat()}-{uuid.uuid4().hex[:12]}"
         )
+        if self._changelog().pending_batches() >= COMPACT_AFTER_RUNS:
+            self.compact()
         return pending
 
+    def _cutoff_folders(self, batch_folder: str) -> list[str]:
+        return [
+            f"{batch_folder}/{part}"
+            for part in versioned.list_dirs(self.spark, batch_folder)
+            if part.startswith("cutoff=")
+        ]
+
+    def _changelog(self) -> Changelog:
+        return Changelog(self.spark, self.root, self._cutoff_folders)
+
     def read(self) -> DataFrame:
-        paths = [p for _, p in self._runs()]
-        if not paths:
-            return self.spark.createDataFrame([], TRANSACTIONS)
-        rows = self.spark.read.schema(TRANSACTIONS).parquet(*paths)
-        return greatest_per_key(rows, list(KEY), [F.col("modifieddate")])
+        return _latest(self._changelog().read(TRANSACTIONS))
+
+    def compact(self) -> str | None:
+        """Fold every committed run into a new base of the latest row per key."""
+        return self._changelog().compact(_latest, TRANSACTIONS)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Latest row per transaction key by modification date, then the other columns."""
+    return greatest_per_key(rows, list(KEY), [F.col("modifieddate")])

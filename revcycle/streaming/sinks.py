@@ -28,9 +28,16 @@ _COVERED = "COVERED"
 
 
 class Changelog:
-    def __init__(self, spark: SparkSession, root: str):
+    """Committed ``batch=`` folders under ``root``, plus an optional merged base.
+
+    ``leaves`` maps a batch folder to the folders holding its rows (the folder
+    itself by default; a batch written partitioned lists its partitions).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, leaves: Callable[[str], list[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.leaves = leaves or (lambda folder: [folder])
 
     def append(self, batch: DataFrame, batch_id: int | str) -> None:
         """Write one batch; ``batch_id`` (a number or a label) names its folder."""
@@ -72,7 +79,9 @@ class Changelog:
             number, folder, covered = base
             paths.append(f"{folder}/rows")
         names = self._committed_names()
-        paths += [f"{self.root}/{name}" for name in names if name not in covered]
+        for name in names:
+            if name not in covered:
+                paths += self.leaves(f"{self.root}/{name}")
         return paths, covered | set(names), number
 
     def pending_batches(self) -> int:

@@ -164,3 +164,23 @@ def test_incremental_resume_after_partial_runs(spark, sf_small, tmp_path):
     assert first == cuts[:10] and rest == cuts[10:]
     full = rows().where(F.col("modifieddate") <= F.lit(cuts[-1]))
     assert _bag(table.read()) == _bag(full.select(*table.read().columns))
+
+
+def test_incremental_compaction_keeps_the_table(spark, sf_small, tmp_path):
+    cuts = incremental.monthly_cutoffs(dt.date(2023, 2, 1), dt.date(2025, 7, 1))
+    table = incremental.IncrementalTable(spark, str(tmp_path / "inc"))
+
+    def rows():
+        return tables.hospital_transactions(spark, sf_small)
+
+    table.run(rows, cuts[:10])
+    done = table.completed()
+    assert table.compact() is not None
+    assert table.completed() == done  # compaction keeps the record of completed cut-offs
+    table.run(rows, cuts[10:20])
+    table.compact()
+    again = table.run(rows, cuts[:20])
+    assert set(again).isdisjoint(table.completed())  # only cut-offs that found no rows run again
+    table.run(rows, cuts)
+    full = rows().where(F.col("modifieddate") <= F.lit(cuts[-1]))
+    assert _bag(table.read()) == _bag(full.select(*table.read().columns))
