@@ -277,3 +277,23 @@ def submission_lag_by_service_month(latest_raw: DataFrame, late_after_days: int
         "claims_before_service",
         "max_lag_days",
     )
+
+
+def provider_productivity(transactions: DataFrame) -> DataFrame:
+    """Service lines, encounters, patients, billed and paid per provider and month.
+
+    Grouped by hospital, provider and service month (``yyyy-MM`` of the service
+    date); encounters and patients are exact distinct counts of non-null IDs. The
+    distinct counts are planned as a two-level aggregate keyed by the distinct
+    value too, so a provider with a very large share of the lines is spread over
+    many tasks before its counts are summed.
+    """
+    return transactions.groupBy(
+        "source_hospital", "providerid", fd.month_label(F.col("servicedate")).alias("service_month")
+    ).agg(
+        F.count(F.lit(1)).alias("service_lines"),
+        F.count_distinct("encounterid").alias("encounters"),
+        F.count_distinct("patientid").alias("patients"),
+        fm.sum_money(fm.cents("amount")).alias("billed"),
+        fm.sum_money(fm.cents("paidamount")).alias("paid"),
+    )

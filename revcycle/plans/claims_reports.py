@@ -99,6 +99,11 @@ def claim_submission_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.submission_lag_by_service_month(latest_raw_claims(tables.hospital_claims(spark, base_dir)))
 
 
+def provider_productivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Service lines, distinct encounters and patients, billed and paid per provider and month."""
+    return reports.provider_productivity(tables.hospital_transactions(spark, base_dir))
+
+
 def merge_latest_claims(spark: SparkSession, target_root: str, incoming_raw: DataFrame) -> DataFrame:
     """Upsert landed claim rows into the stored latest-record table at ``target_root``.
 
@@ -290,3 +295,12 @@ SELECT source_hospital, service_month, CAST(count(*) AS BIGINT) AS claims,
        CAST(count_if(lag < 0) AS BIGINT) AS claims_before_service,
        CAST(max(lag) AS INTEGER) AS max_lag_days
 FROM lags GROUP BY 1, 2"""
+
+PROVIDER_PRODUCTIVITY_SQL = f"""WITH {TRANSACTIONS_CTE}
+SELECT source_hospital, providerid, strftime(servicedate, '%Y-%m') AS service_month,
+       CAST(count(*) AS BIGINT) AS service_lines,
+       CAST(count(DISTINCT encounterid) AS BIGINT) AS encounters,
+       CAST(count(DISTINCT patientid) AS BIGINT) AS patients,
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS billed,
+       CAST(sum(CAST(paidamount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS paid
+FROM transactions GROUP BY 1, 2, 3"""

@@ -24,6 +24,7 @@ CASES = [
     (q.upsert_latest_claims, q.UPSERT_LATEST_CLAIMS_SQL, False),
     (q.late_lines_by_service_month, q.LATE_LINES_BY_SERVICE_MONTH_SQL, False),
     (q.claim_submission_lag, q.CLAIM_SUBMISSION_LAG_SQL, False),
+    (q.provider_productivity, q.PROVIDER_PRODUCTIVITY_SQL, False),
 ]
 
 

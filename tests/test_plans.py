@@ -23,6 +23,7 @@ READ_ONLY_JOBS = [
     claims_reports.cross_hospital_id_collisions,
     claims_reports.late_lines_by_service_month,
     claims_reports.claim_submission_lag,
+    claims_reports.provider_productivity,
     staging.patient_mix_by_age_band,
     audits.audit_txn_null_keys,
     audits.audit_claim_null_keys,
