@@ -4,9 +4,10 @@ Run i takes the rows with modification date in (c(i-1), c(i)] (the bounds are
 pushed into the scan) and appends them under its cut-off; the table is the latest
 row per (source_hospital, transactionid) over every committed run, by
 modification date and then the other columns. A cut-off counts as completed
-once its rows commit; reruns skip completed cut-offs, and a run repeated after
-a stop only adds identical rows, which the merge absorbs. So repeated or resumed
-runs give the same table as one full load.
+once its rows commit (or, when it had none, once its run is recorded); reruns
+skip completed cut-offs, and a run repeated after a stop only adds identical
+rows, which the merge absorbs. So repeated or resumed runs give the same table
+as one full load.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from .sinks import Changelog
 TRANSACTIONS = schemas.struct_of(schemas.TRANSACTION_COLUMNS).add("source_hospital", "string")
 KEY = ("source_hospital", "transactionid")
 
+# File in a run's folder listing the cut-offs it applied (hidden from readers).
+_APPLIED = "_CUTOFFS"
+
 # Runs outside the base that make a run compact the table after writing.
 COMPACT_AFTER_RUNS = 32
 
@@ -57,13 +61,17 @@ class IncrementalTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _committed_batches(self) -> list[str]:
+        return [
+            f"{self.root}/{batch}"
+            for batch in versioned.list_dirs(self.spark, self.root)
+            if batch.startswith("batch=") and versioned.is_committed(self.spark, f"{self.root}/{batch}")
+        ]
+
     def _runs(self) -> list[tuple[dt.date, str]]:
         """(cut-off, folder) of every committed run."""
         out = []
-        for batch in versioned.list_dirs(self.spark, self.root):
-            path = f"{self.root}/{batch}"
-            if not (batch.startswith("batch=") and versioned.is_committed(self.spark, path)):
-                continue
+        for path in self._committed_batches():
             for part in versioned.list_dirs(self.spark, path):
                 if part.startswith("cutoff="):
                     try:
@@ -73,7 +81,14 @@ class IncrementalTable:
         return sorted(out)
 
     def completed(self) -> list[dt.date]:
-        return sorted({c for c, _ in self._runs()})
+        """Cut-offs whose rows have committed, and those a committed run found empty."""
+        done = {c for c, _ in self._runs()}
+        for path in self._committed_batches():
+            marker = f"{path}/{_APPLIED}"
+            if versioned.path_exists(self.spark, marker):
+                text = versioned.read_text_file(self.spark, marker)
+                done.update(dt.date.fromisoformat(line) for line in text.splitlines() if line)
+        return sorted(done)
 
     def run(self, read_rows: Callable[[], DataFrame], cutoffs: Sequence[dt.date]) -> list[dt.date]:
         """Apply every cut-off not yet completed, in order; return the ones applied."""
@@ -97,8 +112,13 @@ class IncrementalTable:
         if first:
             span = span & (m > F.lit(cuts[first - 1]))
         rows = read_rows().where(span).withColumn("cutoff", label).where(F.col("cutoff").isNotNull())
-        rows.write.mode("errorifexists").partitionBy("cutoff").parquet(
-            f"{self.root}/batch={pending[-1].isoformat()}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/batch={pending[-1].isoformat()}-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").partitionBy("cutoff").parquet(folder)
+        # A cut-off with no rows leaves no folder; the list of applied cut-offs
+        # records it too. Written after the commit: if it is missing, the empty
+        # cut-offs are simply looked at again by the next run.
+        versioned.write_text_file(
+            self.spark, f"{folder}/{_APPLIED}", "\n".join(c.isoformat() for c in pending) + "\n"
         )
         if self._changelog().pending_batches() >= COMPACT_AFTER_RUNS:
             self.compact()

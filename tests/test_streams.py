@@ -179,8 +179,8 @@ def test_incremental_compaction_keeps_the_table(spark, sf_small, tmp_path):
     assert table.completed() == done  # compaction keeps the record of completed cut-offs
     table.run(rows, cuts[10:20])
     table.compact()
-    again = table.run(rows, cuts[:20])
-    assert set(again).isdisjoint(table.completed())  # only cut-offs that found no rows run again
+    assert table.run(rows, cuts[:20]) == []  # every applied cut-off is recorded, empty ones too
     table.run(rows, cuts)
+    assert table.completed() == cuts
     full = rows().where(F.col("modifieddate") <= F.lit(cuts[-1]))
     assert _bag(table.read()) == _bag(full.select(*table.read().columns))
