@@ -19,7 +19,8 @@ from ..operators import star as star_ops
 from ..operators.cleaning import clean_claims, clean_patients
 from ..sources import extract, tables
 from ..sources.warehouse import Warehouse
-from .staging import DEFAULT_AS_OF, warehouse_for
+from .common_sql import RAW_CLAIMS_CTE, TRANSACTIONS_CTE, date_text
+from .staging import CLEAN_PATIENTS_SQL, DEFAULT_AS_OF, warehouse_for
 
 dim_patients_rows = star_ops.dim_patients_rows
 
@@ -164,3 +165,38 @@ BUILD_DIM_PROCEDURES_SQL = """SELECT CAST(row_number() OVER (ORDER BY cpt_code,
          AS procedure_key,
        CAST(cpt_code AS VARCHAR) AS procedurecode, description AS proceduredescription
 FROM (SELECT DISTINCT cpt_code, procedure_code_description AS description FROM cpt_codes)"""
+
+BUILD_DIM_DATE_SQL = f"""WITH {TRANSACTIONS_CTE}, {RAW_CLAIMS_CTE},
+d AS (
+  SELECT DISTINCT date_value FROM (
+    SELECT paiddate AS date_value FROM transactions
+    UNION ALL SELECT {date_text('claimdate')} FROM raw_claims)
+  WHERE date_value IS NOT NULL)
+SELECT CAST(strftime(date_value, '%Y%m%d') AS INTEGER) AS date_key, date_value,
+       CAST(day(date_value) AS INTEGER) AS day, CAST(month(date_value) AS INTEGER) AS month,
+       CAST(year(date_value) AS INTEGER) AS year, CAST(quarter(date_value) AS INTEGER) AS quarter,
+       dayname(date_value) AS day_name, monthname(date_value) AS month_name
+FROM d ORDER BY date_value"""
+
+BUILD_DIM_PATIENTS_SQL = f"""WITH c AS ({CLEAN_PATIENTS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY unified_patient_id) AS BIGINT) AS patient_key,
+       patientid, coalesce(firstname, 'Unknown') AS firstname, coalesce(lastname, 'Unknown') AS lastname,
+       coalesce(gender, 'Other') AS gender, dateofbirth, insurance,
+       DATE '2025-01-01' AS effective_date, CAST(NULL AS DATE) AS expiry_date,
+       true AS is_current, 1 AS version, unified_patient_id, source_hospital
+FROM c WHERE patientid IS NOT NULL AND dateofbirth IS NOT NULL"""
+
+BUILD_FACT_TRANSACTIONS_SQL = f"""WITH {TRANSACTIONS_CTE},
+dp AS ({BUILD_DIM_PATIENTS_SQL}),
+prov AS (SELECT providerid, min(provider_key) AS provider_key FROM ({BUILD_DIM_PROVIDERS_SQL}) GROUP BY 1),
+proc AS (SELECT procedurecode, min(procedure_key) AS procedure_key
+         FROM ({BUILD_DIM_PROCEDURES_SQL}) GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY t.source_hospital, t.transactionid) AS BIGINT) AS transaction_key,
+       t.transactionid, dp.patient_key, prov.provider_key, proc.procedure_key,
+       CAST(strftime(t.paiddate, '%Y%m%d') AS INTEGER) AS date_key,
+       CAST(t.paidamount AS DECIMAL(18,2)) AS amount, CAST(t.amount AS DECIMAL(18,2)) AS billed_amount,
+       t.amounttype AS payment_status, t.source_hospital
+FROM transactions t
+LEFT JOIN dp ON dp.unified_patient_id = upper(replace(t.source_hospital, 'hospital_', '')) || '-' || t.patientid
+LEFT JOIN prov ON prov.providerid = t.providerid
+LEFT JOIN proc ON proc.procedurecode = CAST(t.procedurecode AS VARCHAR)"""

@@ -20,6 +20,9 @@ CASES = [
     (star.assign_surrogate_keys, star.ASSIGN_SURROGATE_KEYS_SQL, False),
     (star.build_dim_providers, star.BUILD_DIM_PROVIDERS_SQL, False),
     (star.build_dim_procedures, star.BUILD_DIM_PROCEDURES_SQL, False),
+    (star.build_dim_date, star.BUILD_DIM_DATE_SQL, True),
+    (star.build_dim_patients, star.BUILD_DIM_PATIENTS_SQL, False),
+    (star.build_fact_transactions, star.BUILD_FACT_TRANSACTIONS_SQL, False),
     (audits.audit_txn_orphan_patient, audits.AUDIT_TXN_ORPHAN_PATIENT_SQL, False),
     (audits.audit_txn_orphan_provider, audits.AUDIT_TXN_ORPHAN_PROVIDER_SQL, False),
     (audits.audit_txn_orphan_procedure, audits.AUDIT_TXN_ORPHAN_PROCEDURE_SQL, False),
