@@ -20,7 +20,7 @@ from ..operators.cleaning import clean_claims, clean_patients
 from ..sources import extract, tables
 from ..sources.warehouse import Warehouse
 from .common_sql import RAW_CLAIMS_CTE, TRANSACTIONS_CTE, date_text
-from .staging import CLEAN_PATIENTS_SQL, DEFAULT_AS_OF, warehouse_for
+from .staging import CLEAN_CLAIMS_SQL, CLEAN_PATIENTS_SQL, DEFAULT_AS_OF, warehouse_for
 
 dim_patients_rows = star_ops.dim_patients_rows
 
@@ -200,3 +200,20 @@ FROM transactions t
 LEFT JOIN dp ON dp.unified_patient_id = upper(replace(t.source_hospital, 'hospital_', '')) || '-' || t.patientid
 LEFT JOIN prov ON prov.providerid = t.providerid
 LEFT JOIN proc ON proc.procedurecode = CAST(t.procedurecode AS VARCHAR)"""
+
+# The claim fact's rows apart from claim_key: rows tied on the key's order
+# columns may take their consecutive keys in either order, so the keys are
+# checked separately against that order.
+FACT_CLAIMS_WITHOUT_KEY_SQL = f"""WITH c AS ({CLEAN_CLAIMS_SQL}),
+dp AS ({BUILD_DIM_PATIENTS_SQL}),
+prov AS (SELECT providerid, min(provider_key) AS provider_key FROM ({BUILD_DIM_PROVIDERS_SQL}) GROUP BY 1),
+proc AS (SELECT procedurecode, min(procedure_key) AS procedure_key
+         FROM ({BUILD_DIM_PROCEDURES_SQL}) GROUP BY 1)
+SELECT c.claimid, dp.patient_key, prov.provider_key, proc.procedure_key,
+       CAST(strftime(c.claim_date, '%Y%m%d') AS INTEGER) AS date_key,
+       c.claim_amount, c.paid_amount, c.claim_status, c.claim_date, c.modified_date, c.paid_date,
+       c.source_hospital
+FROM c
+LEFT JOIN dp ON dp.unified_patient_id = upper(replace(c.source_hospital, 'hospital_', '')) || '-' || c.patientid
+LEFT JOIN prov ON prov.providerid = c.providerid
+LEFT JOIN proc ON proc.procedurecode = CAST(c.procedurecode AS VARCHAR)"""

@@ -81,3 +81,17 @@ def test_extract_status_counts_observed_on_write(spark, sf_small):
     for h in ("hospital_a", "hospital_b"):
         n = con.execute(f"SELECT count(*) FROM {h}_transactions").fetchone()[0]
         assert status[h].accepted and status[h].rows == n and status[h].error is None
+
+
+def test_fact_claims_rows_and_key_order(spark, tables_dir):
+    fact = star.build_fact_claims(spark, tables_dir)
+    want = duck_for(tables_dir).execute(star.FACT_CLAIMS_WITHOUT_KEY_SQL).fetchall()
+    assert_same_rows(fact.drop("claim_key"), want)
+    order = ["source_hospital", "claimid", "modified_date", "paid_amount", "claim_status", "claim_amount"]
+    rows = sorted(fact.select("claim_key", *order).collect(), key=lambda r: r.claim_key)
+    assert [r.claim_key for r in rows] == list(range(1, len(rows) + 1))
+
+    def position(r):  # nulls first, then ascending values
+        return tuple((v is not None, v) if v is not None else (False, 0) for v in list(r)[1:])
+
+    assert all(position(a) <= position(b) for a, b in zip(rows, rows[1:]))
