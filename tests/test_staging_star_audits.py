@@ -95,3 +95,25 @@ def test_fact_claims_rows_and_key_order(spark, tables_dir):
         return tuple((v is not None, v) if v is not None else (False, 0) for v in list(r)[1:])
 
     assert all(position(a) <= position(b) for a, b in zip(rows, rows[1:]))
+
+
+def test_column_constraints_equal_a_brute_force_count(spark, tables_dir):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    want = set()
+    for table_name in audits.CONSTRAINED_TABLES:
+        data = pq.read_table(os.path.join(tables_dir, f"{table_name}.parquet"))
+        for field in data.schema:
+            if table_name == "hospital_b_patients" and field.name.lower() in ("email", "insurance"):
+                continue
+            values = data.column(field.name).to_pylist()
+            want.add((table_name, field.name, "not_null", sum(v is None for v in values)))
+            if pa.types.is_string(field.type) or pa.types.is_large_string(field.type):
+                limit = 100 if field.name.lower() == "address" else 50
+                over = sum(v is not None and len(v) > limit for v in values)
+                want.add((table_name, field.name, f"max_length_{limit}", over))
+    got = {tuple(r) for r in audits.audit_column_constraints(spark, tables_dir).collect()}
+    assert got == want
