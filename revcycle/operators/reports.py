@@ -297,3 +297,38 @@ def provider_productivity(transactions: DataFrame) -> DataFrame:
         fm.sum_money(fm.cents("amount")).alias("billed"),
         fm.sum_money(fm.cents("paidamount")).alias("paid"),
     )
+
+
+def payer_scorecard(latest: DataFrame) -> DataFrame:
+    """How each payer type pays, per hospital, over one record per claim.
+
+    ``latest`` holds each claim's latest record in cleaned form with its
+    ``payortype``. Reports claims, exact 'Denied' claims and their share,
+    billed and paid sums, the collection rate (paid over billed, half-up), and
+    the mean days from claim to payment over claims paid more than zero with
+    both dates known (half-up, 2 places).
+    """
+    days = F.datediff(F.col("paid_date"), F.col("claim_date"))
+    paid_days = F.when(
+        (F.col("paid_amount") > 0) & F.col("paid_date").isNotNull() & F.col("claim_date").isNotNull(),
+        days.cast("bigint"),
+    )
+    per_payer = latest.groupBy("source_hospital", "payortype").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.count_if(F.col("claim_status") == "Denied").alias("denied_claims"),
+        fm.sum_money("claim_amount").alias("billed"),
+        fm.sum_money("paid_amount").alias("paid"),
+        F.sum(paid_days).alias("__days"),
+        F.count(paid_days).alias("__paid_claims"),
+    )
+    return per_payer.select(
+        "source_hospital",
+        "payortype",
+        "claims",
+        "denied_claims",
+        fm.count_percent(F.col("denied_claims"), F.col("claims")).alias("denial_rate_percent"),
+        "billed",
+        "paid",
+        fm.percent_half_up(F.col("paid"), F.col("billed")).alias("collection_rate_percent"),
+        fm.mean_half_up(F.col("__days"), F.col("__paid_claims")).alias("avg_days_to_pay"),
+    )

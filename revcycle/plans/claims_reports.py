@@ -104,6 +104,12 @@ def provider_productivity(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.provider_productivity(tables.hospital_transactions(spark, base_dir))
 
 
+def payer_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims, denials, amounts, collection rate and days to pay per hospital and payer type."""
+    latest = clean_claims(latest_raw_claims(tables.hospital_claims(spark, base_dir)), ("payortype",))
+    return reports.payer_scorecard(latest)
+
+
 def merge_latest_claims(spark: SparkSession, target_root: str, incoming_raw: DataFrame) -> DataFrame:
     """Upsert landed claim rows into the stored latest-record table at ``target_root``.
 
@@ -304,3 +310,21 @@ SELECT source_hospital, providerid, strftime(servicedate, '%Y-%m') AS service_mo
        CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS billed,
        CAST(sum(CAST(paidamount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS paid
 FROM transactions GROUP BY 1, 2, 3"""
+
+PAYER_SCORECARD_SQL = f"""WITH {LATEST_RAW_CTE},
+lp AS (
+  SELECT l.*, r.payortype
+  FROM latest l JOIN ranked_claims r
+    ON r.rn = 1 AND r.source_hospital = l.source_hospital AND r.claimid IS NOT DISTINCT FROM l.claimid),
+d AS (
+  SELECT *, CASE WHEN paid_amount > 0 AND paid_date IS NOT NULL AND claim_date IS NOT NULL
+                 THEN date_diff('day', claim_date, paid_date) END AS days
+  FROM lp)
+SELECT source_hospital, payortype, CAST(count(*) AS BIGINT) AS claims,
+       CAST(count_if(claim_status = 'Denied') AS BIGINT) AS denied_claims,
+       {pct("count_if(claim_status = 'Denied')", 'count(*)')} AS denial_rate_percent,
+       CAST(sum(claim_amount) AS DECIMAL(38,2)) AS billed,
+       CAST(sum(paid_amount) AS DECIMAL(38,2)) AS paid,
+       {pct('sum(paid_amount)', 'sum(claim_amount)')} AS collection_rate_percent,
+       CAST(round(avg(CAST(days AS DECIMAL(38,0))), 2) AS DOUBLE) AS avg_days_to_pay
+FROM d GROUP BY 1, 2"""

@@ -25,6 +25,7 @@ CASES = [
     (q.late_lines_by_service_month, q.LATE_LINES_BY_SERVICE_MONTH_SQL, False),
     (q.claim_submission_lag, q.CLAIM_SUBMISSION_LAG_SQL, False),
     (q.provider_productivity, q.PROVIDER_PRODUCTIVITY_SQL, False),
+    (q.payer_scorecard, q.PAYER_SCORECARD_SQL, False),
 ]
 
 
