@@ -45,9 +45,15 @@ def identifier_edges(patients: DataFrame, record: str = "unified_patient_id") ->
 
 def connected_groups(records: DataFrame, edges: DataFrame) -> DataFrame:
     """Group of each record: the smallest record ID of its connected component."""
+    # The edges are read by every round: materialize them once.
+    edges = edges.checkpoint(eager=True)
+    # First step without a join: each record takes the smallest record sharing
+    # one of its identifiers (itself included), which already settles every
+    # component whose records all share one identifier.
+    ident_min = edges.groupBy("ident").agg(F.min("record").alias("label"))
     labels = (
-        edges.select("record").distinct().withColumn("label", F.col("record")).checkpoint(eager=True)
-    )
+        edges.join(ident_min, "ident").groupBy("record").agg(F.min("label").alias("label"))
+    ).checkpoint(eager=True)
     while True:
         ident_label = (
             edges.join(labels, "record").groupBy("ident").agg(F.min("label").alias("label"))
