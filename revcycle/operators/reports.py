@@ -332,3 +332,27 @@ def payer_scorecard(latest: DataFrame) -> DataFrame:
         fm.percent_half_up(F.col("paid"), F.col("billed")).alias("collection_rate_percent"),
         fm.mean_half_up(F.col("__days"), F.col("__paid_claims")).alias("avg_days_to_pay"),
     )
+
+
+def denial_drivers(latest: DataFrame) -> DataFrame:
+    """Denials per payer type and procedure code, over one record per claim.
+
+    ``latest`` holds each claim's latest record in cleaned form with its
+    ``payortype``. Reports claims, exact 'Denied' claims, their share (half-up,
+    2 places) and the billed amount of the denied claims, so the code and payer
+    pairs that lose the most money to denials stand out.
+    """
+    denied = F.col("claim_status") == "Denied"
+    per_pair = latest.groupBy("payortype", "procedurecode").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.count_if(denied).alias("denied_claims"),
+        fm.sum_money(F.when(denied, F.col("claim_amount"))).alias("denied_billed"),
+    )
+    return per_pair.select(
+        "payortype",
+        "procedurecode",
+        "claims",
+        "denied_claims",
+        fm.count_percent(F.col("denied_claims"), F.col("claims")).alias("denial_rate_percent"),
+        "denied_billed",
+    )

@@ -84,8 +84,8 @@ SELECT strftime(claim_date, '%Y-%m') AS month,
 FROM claims GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 
 APPROVAL_DENIAL_SQL = f"""WITH {CLAIMS_CTE}, c AS (
-  SELECT CAST(count_if(claim_status = 'Approved') AS BIGINT) AS approved_claims,
-         CAST(count_if(claim_status = 'Denied') AS BIGINT) AS denied_claims,
+  SELECT CAST(count(*) FILTER (WHERE claim_status = 'Approved') AS BIGINT) AS approved_claims,
+         CAST(count(*) FILTER (WHERE claim_status = 'Denied') AS BIGINT) AS denied_claims,
          CAST(count(*) AS BIGINT) AS total_claims
   FROM claims)
 SELECT approved_claims, denied_claims, total_claims,

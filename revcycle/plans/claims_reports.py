@@ -110,6 +110,12 @@ def payer_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.payer_scorecard(latest)
 
 
+def denial_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims, denials, denial rate and denied billed amount per payer type and procedure code."""
+    latest = clean_claims(latest_raw_claims(tables.hospital_claims(spark, base_dir)), ("payortype",))
+    return reports.denial_drivers(latest)
+
+
 def merge_latest_claims(spark: SparkSession, target_root: str, incoming_raw: DataFrame) -> DataFrame:
     """Upsert landed claim rows into the stored latest-record table at ``target_root``.
 
@@ -162,14 +168,14 @@ FROM claims GROUP BY 1, 2"""
 
 DENIAL_RATE_BY_PROVIDER_SQL = f"""WITH {CLAIMS_CTE}
 SELECT providerid, CAST(count(*) AS BIGINT) AS total_claims,
-       CAST(count_if(claim_status = 'Denied') AS BIGINT) AS denied_claims,
-       {pct("count_if(claim_status = 'Denied')", 'count(*)')} AS denial_rate_percent
+       CAST(count(*) FILTER (WHERE claim_status = 'Denied') AS BIGINT) AS denied_claims,
+       {pct("count(*) FILTER (WHERE claim_status = 'Denied')", 'count(*)')} AS denial_rate_percent
 FROM claims GROUP BY providerid"""
 
 MONTHLY_CLAIMS_TREND_SQL = f"""WITH {CLAIMS_CTE}
 SELECT strftime(claim_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS claims,
-       CAST(count_if(claim_status = 'Approved') AS BIGINT) AS approved,
-       CAST(count_if(claim_status = 'Denied') AS BIGINT) AS denied,
+       CAST(count(*) FILTER (WHERE claim_status = 'Approved') AS BIGINT) AS approved,
+       CAST(count(*) FILTER (WHERE claim_status = 'Denied') AS BIGINT) AS denied,
        CAST(sum(claim_amount) AS DECIMAL(38,2)) AS billed,
        CAST(sum(paid_amount) AS DECIMAL(38,2)) AS paid,
        {pct('sum(paid_amount)', 'sum(claim_amount)')} AS collection_rate_percent
@@ -280,7 +286,7 @@ LEFT JOIN l ON k.source_hospital = l.source_hospital AND k.claimid IS NOT DISTIN
 
 LATE_LINES_BY_SERVICE_MONTH_SQL = f"""WITH {TRANSACTIONS_CTE}
 SELECT source_hospital, strftime(servicedate, '%Y-%m') AS service_month, CAST(count(*) AS BIGINT) AS lines,
-       CAST(count_if(date_diff('day', servicedate, insertdate) > 30) AS BIGINT) AS late_lines,
+       CAST(count(*) FILTER (WHERE date_diff('day', servicedate, insertdate) > 30) AS BIGINT) AS late_lines,
        CAST(sum(CASE WHEN date_diff('day', servicedate, insertdate) > 30
                      THEN CAST(amount AS DECIMAL(18,2)) END) AS DECIMAL(38,2)) AS late_billed,
        CAST(max(date_diff('day', servicedate, insertdate)) AS INTEGER) AS max_lag_days
@@ -297,8 +303,8 @@ lags AS (
   FROM dated WHERE service_date IS NOT NULL AND claim_date IS NOT NULL)
 SELECT source_hospital, service_month, CAST(count(*) AS BIGINT) AS claims,
        CAST(round(avg(CAST(lag AS DECIMAL(38,0))), 2) AS DOUBLE) AS avg_lag_days,
-       CAST(count_if(lag > 30) AS BIGINT) AS late_claims,
-       CAST(count_if(lag < 0) AS BIGINT) AS claims_before_service,
+       CAST(count(*) FILTER (WHERE lag > 30) AS BIGINT) AS late_claims,
+       CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS claims_before_service,
        CAST(max(lag) AS INTEGER) AS max_lag_days
 FROM lags GROUP BY 1, 2"""
 
@@ -321,10 +327,21 @@ d AS (
                  THEN date_diff('day', claim_date, paid_date) END AS days
   FROM lp)
 SELECT source_hospital, payortype, CAST(count(*) AS BIGINT) AS claims,
-       CAST(count_if(claim_status = 'Denied') AS BIGINT) AS denied_claims,
-       {pct("count_if(claim_status = 'Denied')", 'count(*)')} AS denial_rate_percent,
+       CAST(count(*) FILTER (WHERE claim_status = 'Denied') AS BIGINT) AS denied_claims,
+       {pct("count(*) FILTER (WHERE claim_status = 'Denied')", 'count(*)')} AS denial_rate_percent,
        CAST(sum(claim_amount) AS DECIMAL(38,2)) AS billed,
        CAST(sum(paid_amount) AS DECIMAL(38,2)) AS paid,
        {pct('sum(paid_amount)', 'sum(claim_amount)')} AS collection_rate_percent,
        CAST(round(avg(CAST(days AS DECIMAL(38,0))), 2) AS DOUBLE) AS avg_days_to_pay
 FROM d GROUP BY 1, 2"""
+
+DENIAL_DRIVERS_SQL = f"""WITH {LATEST_RAW_CTE},
+lp AS (
+  SELECT l.*, r.payortype
+  FROM latest l JOIN ranked_claims r
+    ON r.rn = 1 AND r.source_hospital = l.source_hospital AND r.claimid IS NOT DISTINCT FROM l.claimid)
+SELECT payortype, procedurecode, CAST(count(*) AS BIGINT) AS claims,
+       CAST(count(*) FILTER (WHERE claim_status = 'Denied') AS BIGINT) AS denied_claims,
+       {pct("count(*) FILTER (WHERE claim_status = 'Denied')", 'count(*)')} AS denial_rate_percent,
+       CAST(sum(CASE WHEN claim_status = 'Denied' THEN claim_amount END) AS DECIMAL(38,2)) AS denied_billed
+FROM lp GROUP BY 1, 2"""

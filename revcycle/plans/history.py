@@ -265,8 +265,9 @@ k AS (
   FROM (SELECT *, lag(struct_pack(firstname, lastname, gender, dateofbirth, insurance))
                     OVER (PARTITION BY patientid ORDER BY load_date) AS prev FROM loads)),
 c AS (
-  SELECT load_date, count(*) AS patients, count_if(kind = 'new') AS new_patients,
-         count_if(kind = 'changed') AS changed_patients, count_if(kind = 'unchanged') AS unchanged_patients
+  SELECT load_date, count(*) AS patients, count(*) FILTER (WHERE kind = 'new') AS new_patients,
+         count(*) FILTER (WHERE kind = 'changed') AS changed_patients,
+         count(*) FILTER (WHERE kind = 'unchanged') AS unchanged_patients
   FROM k GROUP BY 1)
 SELECT load_date, CAST(patients AS BIGINT) AS patients, CAST(new_patients AS BIGINT) AS new_patients,
        CAST(changed_patients AS BIGINT) AS changed_patients,

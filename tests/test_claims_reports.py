@@ -26,6 +26,7 @@ CASES = [
     (q.claim_submission_lag, q.CLAIM_SUBMISSION_LAG_SQL, False),
     (q.provider_productivity, q.PROVIDER_PRODUCTIVITY_SQL, False),
     (q.payer_scorecard, q.PAYER_SCORECARD_SQL, False),
+    (q.denial_drivers, q.DENIAL_DRIVERS_SQL, False),
 ]
 
 

@@ -25,6 +25,7 @@ READ_ONLY_JOBS = [
     claims_reports.claim_submission_lag,
     claims_reports.provider_productivity,
     claims_reports.payer_scorecard,
+    claims_reports.denial_drivers,
     staging.patient_mix_by_age_band,
     audits.audit_txn_null_keys,
     audits.audit_claim_null_keys,
