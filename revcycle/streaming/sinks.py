@@ -103,11 +103,12 @@ class Changelog:
         ``schema``. The base's rows commit first and the list of batches it
         covers is written last, so an unfinished compaction is never read; a
         reader that still sees an older base reads more batches and merges to
-        the same rows. Returns the new base folder, or None with nothing to fold.
+        the same rows. Returns the new base folder, or None when every committed
+        batch is already in the base.
         """
-        paths, covered, number = self._sources()
-        if not paths:
+        if self.pending_batches() == 0:
             return None
+        paths, covered, number = self._sources()
         folder = f"{self.root}/base={number + 1:08d}-{uuid.uuid4().hex[:12]}"
         merged = merge(self.spark.read.schema(schema).parquet(*paths))
         merged.select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{folder}/rows")

@@ -87,6 +87,7 @@ def test_claims_changelog_compaction(spark, sf_small, tmp_path):
     assert log.pending_batches() == 3
     assert claims_latest.compact(spark, target) is not None
     assert log.pending_batches() == 0
+    assert claims_latest.compact(spark, target) is None  # nothing new to fold
     for i, part in enumerate(parts[3:], start=3):
         log.append(latest_raw_claims(part), i)
     log.append(latest_raw_claims(parts[0]), 0)  # a replay of a batch already in the base
