@@ -148,9 +148,29 @@ def fact_transactions_rows(transactions: DataFrame, dims: StarDims) -> DataFrame
     )
 
 
+LANDED_POSITION = "__landed_position"
+
+
+def with_landed_position(raw_claims: DataFrame) -> DataFrame:
+    """Tag each landed claim row with its position in the scanned files.
+
+    Taken directly over the file scan, the position is the same whenever a scan
+    task is retried, and it tells apart identical copies of one claim row. The
+    claim fact uses it as the last tie-break of its key order, so a large group
+    of copies is spread over many range partitions instead of one task.
+    """
+    return raw_claims.withColumn(LANDED_POSITION, F.monotonically_increasing_id())
+
+
 def fact_claims_rows(cleaned_claims: DataFrame, dims: StarDims) -> DataFrame:
-    """One row per cleaned claim row with keys and its three dates."""
+    """One row per cleaned claim row with keys and its three dates.
+
+    When the cleaned rows carry :data:`LANDED_POSITION` (see
+    :func:`with_landed_position`), rows tied on the key order are numbered in
+    landed order; otherwise ties take consecutive keys in an arbitrary order.
+    """
     resolved = _resolve(cleaned_claims, dims)
+    tiebreak = [LANDED_POSITION] if LANDED_POSITION in cleaned_claims.columns else []
     staged = resolved.select(
         "claimid",
         "patient_key",
@@ -164,6 +184,7 @@ def fact_claims_rows(cleaned_claims: DataFrame, dims: StarDims) -> DataFrame:
         "modified_date",
         "paid_date",
         "source_hospital",
+        *tiebreak,
     )
     order = [
         "source_hospital",
@@ -172,5 +193,6 @@ def fact_claims_rows(cleaned_claims: DataFrame, dims: StarDims) -> DataFrame:
         "paid_amount",
         "claim_status",
         "claim_amount",
+        *tiebreak,
     ]
     return assign_keys(staged, order, "claim_key").select(*schemas.FACT_CLAIMS.fieldNames())

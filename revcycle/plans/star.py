@@ -44,6 +44,12 @@ def _lookup(dims: dict[str, DataFrame]) -> star_ops.StarDims:
     return star_ops.StarDims(dims["dim_patients"], dims["dim_providers"], dims["dim_procedures"])
 
 
+def _positioned_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned claim rows carrying their landed position, for the claim fact's keys."""
+    raw = star_ops.with_landed_position(tables.hospital_claims(spark, base_dir))
+    return clean_claims(raw, extra_columns=(star_ops.LANDED_POSITION,))
+
+
 def _written(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
     wh.write(name, df)
     return wh.read(name)
@@ -89,9 +95,7 @@ def build_fact_transactions(spark: SparkSession, base_dir: str, as_of: dt.date =
 
 def build_fact_claims(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Claim fact from cleaned claims with resolved keys and dates."""
-    rows = star_ops.fact_claims_rows(
-        clean_claims(tables.hospital_claims(spark, base_dir)), _lookup(_dims(spark, base_dir, as_of))
-    )
+    rows = star_ops.fact_claims_rows(_positioned_claims(spark, base_dir), _lookup(_dims(spark, base_dir, as_of)))
     return _written(warehouse_for(spark, base_dir), "fact_claims", rows)
 
 
@@ -121,7 +125,7 @@ def write_star_schema(spark: SparkSession, base_dir: str, wh: Warehouse, as_of:
         {n: spark.read.parquet(paths[n]) for n in ("dim_patients", "dim_providers", "dim_procedures")}
     )
     put("fact_transactions", star_ops.fact_transactions_rows(tables.hospital_transactions(spark, base_dir), written))
-    put("fact_claims", star_ops.fact_claims_rows(clean_claims(tables.hospital_claims(spark, base_dir)), written))
+    put("fact_claims", star_ops.fact_claims_rows(_positioned_claims(spark, base_dir), written))
     record = [(n, paths[n], counts[n]) for n in schemas.STAR_TABLES]
     wh.write(STAR_SET, spark.createDataFrame(record, "table_name string, path string, row_count bigint"))
     return counts

@@ -91,3 +91,38 @@ def test_repeated_rows_with_a_hot_copy_group(spark):
     repeated = repeated_rows(df)
     assert [tuple(r) for r in repeated.collect()] == [(-1, "x", ROWS // 3)]
     assert "partial_count" in repeated._jdf.queryExecution().executedPlan().toString()
+
+
+def test_claim_fact_numbers_a_group_of_copies_in_landed_order(spark, monkeypatch):
+    from revcycle.operators import keys, star
+
+    monkeypatch.setattr(keys, "SINGLE_TASK_LIMIT_BYTES", -1)
+    # Made-up landed claims: every third row is a copy of one claim row.
+    raw = spark.range(ROWS).select(
+        F.lit("hospital_a").alias("source_hospital"),
+        F.when(F.col("id") % 3 == 0, F.lit("C-HOT")).otherwise(F.concat(F.lit("C"), F.col("id").cast("string"))).alias(
+            "claimid"
+        ),
+        F.lit("P1").alias("patientid"),
+        F.lit("D1").alias("providerid"),
+        F.lit(99213).cast("bigint").alias("procedurecode"),
+        F.lit(100).cast("decimal(18,2)").alias("claim_amount"),
+        F.lit(80).cast("decimal(18,2)").alias("paid_amount"),
+        F.lit("Approved").alias("claim_status"),
+        F.lit("2024-05-01").cast("date").alias("claim_date"),
+        F.lit("2024-05-20").cast("date").alias("modified_date"),
+        F.lit("2024-05-10").cast("date").alias("paid_date"),
+    )
+    cleaned = star.with_landed_position(raw)
+    dims = star.StarDims(
+        spark.createDataFrame([("A-P1", 1)], "unified_patient_id string, patient_key bigint"),
+        spark.createDataFrame([("D1", 1)], "providerid string, provider_key bigint"),
+        spark.createDataFrame([("99213", 1)], "procedurecode string, procedure_key bigint"),
+    )
+    fact = star.fact_claims_rows(cleaned, dims)
+    assert star.LANDED_POSITION not in fact.columns
+    rows = fact.select("claim_key", "claimid").collect()
+    assert sorted(r.claim_key for r in rows) == list(range(1, ROWS + 1))
+    hot = sorted(r.claim_key for r in rows if r.claimid == "C-HOT")
+    assert len(hot) == ROWS // 3
+    assert hot == list(range(hot[0], hot[0] + len(hot)))  # the copies take consecutive keys
