@@ -126,3 +126,16 @@ def test_claim_fact_numbers_a_group_of_copies_in_landed_order(spark, monkeypatch
     hot = sorted(r.claim_key for r in rows if r.claimid == "C-HOT")
     assert len(hot) == ROWS // 3
     assert hot == list(range(hot[0], hot[0] + len(hot)))  # the copies take consecutive keys
+
+
+def test_landed_positions_repeat_on_a_second_scan(spark, sf_small):
+    from revcycle.operators.star import LANDED_POSITION, with_landed_position
+    from revcycle.sources.tables import hospital_claims
+
+    def positions():
+        tagged = with_landed_position(hospital_claims(spark, sf_small))
+        return sorted((r[0], r[1], r[2]) for r in tagged.select(LANDED_POSITION, "source_hospital", "claimid").collect())
+
+    first = positions()
+    assert len({p for p, _, _ in first}) == len(first)  # one position per landed row
+    assert positions() == first
