@@ -70,8 +70,11 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
     rows = pages.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(url).cast("string").alias("url"), content.alias("payload"))
     digests = stored(rows.select("key", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size")).where(F.col("size") >= shared_from))
     shared = stored(digests.groupBy("digest", "size").agg(F.min("key").alias("holder"), F.count("*").alias("n")).where("n > 1"))
-    refers = digests.join(shared, ["digest", "size"]).where("key != holder").select("key", F.col("holder").alias("refers_to")).distinct()
-    ordered = rows.join(stored(refers), "key", "left").repartitionByRange("key").sortWithinPartitions("key", F.sha1("payload"))
+    refers = digests.join(shared, ["digest", "size"]).where("key != holder").select("key", "digest", F.col("holder").alias("refers_to")).distinct()
+    # A page's references travel as rows of their own, just before the page, so payloads are shuffled once.
+    notes = refers.select("key", F.col("digest").alias("url"), F.lit(None).cast("binary").alias("payload"), "refers_to")
+    ordered = rows.withColumn("refers_to", F.lit(None).cast("long")).union(notes)
+    ordered = ordered.repartitionByRange("key").sortWithinPartitions("key", F.col("payload").isNotNull(), F.sha1("payload"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number, made = TaskContext.get().partitionId(), 0, []
@@ -84,14 +87,18 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
             store.move(name, opened(final)[1])
             made.append((final, count, size))
 
-        attempt = uuid.uuid4().hex[:12]
+        attempt, refers = uuid.uuid4().hex[:12], {}
         for batch in batches:
             for row in batch.to_pylist():
+                if row["payload"] is None:
+                    refers = {**(refers if refers.get("key") == row["key"] else {"key": row["key"]}), row["url"]: row["refers_to"]}
+                    continue
+                holder = refers.get(hashlib.sha1(row["payload"]).hexdigest()) if refers.get("key") == row["key"] else None
                 if target is None:
                     store, name = opened(f"{folder}/.writing-{task:06d}-{number:05d}-{attempt}")
                     target, count, size = store.open_output_stream(name, compression=None), 0, 0
                 packer = zlib.compressobj(wbits=31)
-                member = packer.compress(record(row["key"], row["url"], row["payload"], row["refers_to"])) + packer.flush()
+                member = packer.compress(record(row["key"], row["url"], row["payload"], holder)) + packer.flush()
                 target.write(member)
                 count, size = count + 1, size + len(member)
                 if size >= file_bytes:
