@@ -83,11 +83,11 @@ def pack_documents(docs: DataFrame, ranks_file: str, length: int = 2048, key: st
     folder = new_folder(docs.sparkSession, "tokens")
     tokenized(docs, ranks_file, key, text).write.option("compression", "zstd").parquet(folder)
     rows = docs.sparkSession.read.parquet(folder)
-    # One row for each task of the first pass.
+    # One short row for each task of the first pass, so it fits wherever their states do.
     totals = rows.groupBy("block").agg(F.sum("doc_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select("block", F.coalesce(before, F.lit(0)).alias("before"))
-    placed = rows.join(offsets, "block").withColumn("at", F.col("before") + F.col("position"))
+    placed = rows.join(F.broadcast(offsets), "block").withColumn("at", F.col("before") + F.col("position"))
     last = F.col("at") + F.col("doc_tokens") - 1
     cut = placed.withColumn("sequence_id", F.explode(F.sequence(F.floor(F.col("at") / length), F.floor(last / length))))
     begin = F.greatest(F.col("at"), F.col("sequence_id") * length)
