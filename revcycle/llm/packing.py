@@ -9,7 +9,6 @@ not full, so padding is below one sequence for the whole corpus.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,32 +24,35 @@ DOCUMENT_END = 1
 ID_BYTES = 4
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KNOWN_PIECES = 1 << 20  # pieces whose ids a task remembers
-# A space amid white space belongs to its neighbours; elsewhere a new token starts at it.
-TIED_SPACE = re.compile(r"\s \s|\s $")
 
 
-class PieceTokenizer:
-    """The ids of texts under a byte-level BPE rank file; repeated pieces are encoded once."""
+class PieceIds(dict):
+    """Ids of text pieces as little-endian 32-bit numbers, encoded when first asked for.
+
+    A piece runs from a space to the next; no token reaches over its ends. The exception is a
+    space with white space on both sides, whose piece has no ids (None) by itself.
+    """
 
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> bytes:
-        if (ids := self.known.get(piece)) is None:
-            if len(self.known) >= KNOWN_PIECES:
-                self.known.clear()
-            ids = self.known[piece] = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
+    def whole(self, text: str) -> bytes:
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+
+    def __missing__(self, piece: str) -> bytes | None:
+        if len(self) >= KNOWN_PIECES:
+            self.clear()
+        tied = piece[:1] == " " and (piece == " " or piece[1].isspace())
+        ids = self[piece] = None if tied else self.whole(piece)
         return ids
 
     def encode(self, text: str) -> bytes:
-        """A text's ids as little-endian 32-bit numbers. Special tokens' names are ordinary text."""
-        if TIED_SPACE.search(text):
-            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-        first, *rest = text.split(" ")
-        return b"".join([self._piece(first), *(self._piece(" " + piece) for piece in rest)])
+        """All ids of a text. Special tokens' names are ordinary text."""
+        pieces = text.replace(" ", "\0 ").split("\0")
+        ids = list(map(self.__getitem__, pieces))
+        return self.whole(text) if "\0" in text or None in ids else b"".join(ids)
 
 
 def tokenized(docs: DataFrame, ranks_file: str, key: str, text: str) -> DataFrame:
@@ -58,7 +60,7 @@ def tokenized(docs: DataFrame, ranks_file: str, key: str, text: str) -> DataFram
     kind = docs.schema[key].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, position, tokenizer = TaskContext.get().partitionId(), 0, PieceTokenizer(ranks_file)
+        block, position, tokenizer = TaskContext.get().partitionId(), 0, PieceIds(ranks_file)
         end = np.array([DOCUMENT_END], "<u4").tobytes()
         for batch in batches:
             ids = [tokenizer.encode(t.as_py()) + end for t in batch.column(1)]
