@@ -10,10 +10,10 @@ or kind share their contexts. The class is the most frequent word in a text amon
 that most often lead the training texts; naming it is part of the code length.
 
 A token's probability depends on its mark and bytes alone, so the corpus is scored by its
-distinct marked tokens, and these by their distinct grams (context and next byte). Both
-steps are the same join: rows are cut into blocks, each with a dictionary of its pieces;
-pieces meet their values in a shuffle, and each block's values come back to its rows. No
-task and no machine holds the model or the vocabulary of the corpus.
+distinct marked tokens. Documents are cut into blocks, each with a dictionary of its tokens;
+tokens meet their scores in a shuffle, and each block's scores come back to its documents.
+The model itself is a table of grams (context and next byte), which the distinct tokens meet
+in parts of bounded size. No task and no machine holds all of the model or the vocabulary.
 """
 
 from __future__ import annotations
@@ -21,19 +21,21 @@ from __future__ import annotations
 import itertools
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from revcycle.llm.common import crc_fold, new_folder, text_or_empty
+from revcycle.llm.common import crc_fold, new_folder, stored, text_or_empty
 
 ORDER = 5
-BLOCK_PIECES = 1 << 21  # pieces after which a new block begins
+BLOCK_TOKENS = 1 << 23  # tokens after which a new block begins
+GRAMS_AT_ONCE = 1 << 21  # gram scores that tasks hold at a time
 # Bytes that UTF-8 never has mark a token's start, by the class of its text, and its end.
 MARKS = [bytes([b]) for b in (0xC0, 0xC1, 0xF5, 0xF6, 0xF7, 0xF8, 0xF9, 0xFA, 0xFB, 0xFC, 0xFD, 0xFF)]
 END = b"\xfe"
@@ -55,12 +57,6 @@ def marked_tokens(text: bytes, leads: list[bytes]) -> list[bytes]:
     return [mark + w for w in words]
 
 
-def grams(token: bytes) -> list[bytes]:
-    """Each byte of a marked token after the bytes before it, at most ``ORDER`` of them."""
-    whole = token + END
-    return [whole[max(0, i - ORDER) : i + 1] for i in range(1, len(whole))]
-
-
 def leading_words(texts: DataFrame) -> list[bytes]:
     """The words that are most often a text's most frequent one (column ``item``), one less than marks."""
 
@@ -77,84 +73,79 @@ def leading_words(texts: DataFrame) -> list[bytes]:
     return [bytes(r.word) for r in counts.orderBy(F.desc("count"), "word").limit(len(MARKS) - 1).collect()]
 
 
-def cut_into_pieces(rows: DataFrame, cut: Callable[[bytes], list[bytes]]) -> DataFrame:
-    """Rows ``item, weight`` (binary, long) and other columns as blocks of piece numbers with dictionaries.
+def cut_into_tokens(texts: DataFrame, leads: list[bytes]) -> DataFrame:
+    """Texts (``key, held_out, item``) as blocks of token numbers with dictionaries.
 
-    A block's rows hold their other columns and ``codes``; its dictionary's rows hold a
-    ``piece``, its ``code`` and ``n``, the pieces' number in the block by their rows' weights.
+    A block's texts hold ``key, held_out, codes``; its dictionary's rows hold a marked
+    ``token``, its ``code`` and ``n``, how often texts that are not held out have it.
     """
-    kept = [f for f in rows.schema if f.name not in ("item", "weight")]
-    layout = ", ".join(["block string", *(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "codes binary, piece binary, code int, n long"])
+    kind = to_arrow_type(texts.schema["key"].dataType)
+    fields = {"block": pa.int64(), "key": kind, "held_out": pa.bool_(), "codes": pa.binary(), "token": pa.binary(), "code": pa.int32(), "n": pa.int64()}
+    layout = pa.schema(fields.items())
+
+    def table(size: int, **columns: list | np.ndarray | pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(columns[f], t) if f in columns else pa.nulls(size, t) for f, t in fields.items()], schema=layout)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, number, codes_seen = TaskContext.get().partitionId(), itertools.count(), 0
+        block, cut = TaskContext.get().partitionId() << 32, 0
         dictionary: dict[bytes, int] = defaultdict(itertools.count().__next__)
-        name = f"{task}-{next(number)}"
-
-        def table(**columns: pa.Array) -> pa.RecordBatch:
-            size = len(next(iter(columns.values())))
-            arrays = [columns.get(f.name, pa.nulls(size, f.type)) for f in schema]
-            return pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, schema)], schema=schema)
-
-        def close() -> pa.RecordBatch:
-            size = len(dictionary)
-            return table(block=pa.array([name] * size), piece=pa.array(list(dictionary), pa.binary()), code=pa.array(np.arange(size, dtype=np.int32)), n=pa.array(n[:size]))
-
-        schema = None
-        n = np.zeros(0, np.int64)
+        n = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            if schema is None:
-                others = [batch.schema.field(f.name) for f in kept]
-                schema = pa.schema([pa.field("block", pa.string()), *others, pa.field("codes", pa.binary()), pa.field("piece", pa.binary()), pa.field("code", pa.int32()), pa.field("n", pa.int64())])
-            weights = batch.column("weight").to_numpy()
-            coded = []
-            first = 0
-            for i, item in enumerate(batch.column("item")):
-                codes = np.fromiter(map(dictionary.__getitem__, cut(item.as_py())), np.int32)
-                coded.append(codes.tobytes())
+            codes = []
+            for item, held_out in zip(batch.column("item").to_pylist(), batch.column("held_out").to_pylist()):
+                own = np.fromiter(map(dictionary.__getitem__, marked_tokens(item, leads)), np.int32)
+                codes.append(own.tobytes())
                 if len(dictionary) > len(n):
                     n = np.concatenate([n, np.zeros(len(dictionary), np.int64)])
-                if weights[i]:
-                    np.add.at(n, codes, weights[i])
-                codes_seen += len(codes)
-                if codes_seen >= BLOCK_PIECES or i + 1 == len(batch):
-                    part = batch.slice(first, i + 1 - first)
-                    yield table(block=pa.array([name] * len(part)), codes=pa.array(coded, pa.binary()), **{f.name: part.column(f.name) for f in kept})
-                    coded, first = [], i + 1
-                if codes_seen >= BLOCK_PIECES:
-                    yield close()
-                    dictionary, n, codes_seen, name = defaultdict(itertools.count().__next__), np.zeros(0, np.int64), 0, f"{task}-{next(number)}"
-        if dictionary:
-            yield close()
-
-    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "pieces")
-    rows.mapInArrow(blocks, layout).write.parquet(folder)
-    return spark.read.parquet(folder)
-
-
-def sum_over_pieces(coded: DataFrame, values: DataFrame, sums: str) -> DataFrame:
-    """Each row of ``coded`` with the sums of its pieces' values.
-
-    ``values`` has one row ``piece, v`` a piece, ``v`` an array of doubles; ``sums`` names
-    the resulting double columns.
+                if not held_out:
+                    np.add.at(n, own, 1)
+                cut += len(own)
+            yield table(len(batch), block=np.full(len(batch), block), key=batch.column("key"), held_out=batch.column("held_out"), codes=codes)
+            if cut >= BLOCK_TOKENS:
+                yield table(len(dictionary), block=np.full(len(dictionary), block), token=list(dictionary), code=np.arange(len(dictionary)), n=n[: len(dictionary)])
+                dictionary, n, block, cut = defaultdict(itertools.count().__next__), np.zeros(1 << 16, np.int64), block + 1, 0
+        yield table(len(dictionary), block=np.full(len(dictionary), block), token=list(dictionary), code=np.arange(len(dictionary)), n=n[: len(dictionary)])
+
+    folder = new_folder(texts.sparkSession, "blocks")
+    texts.mapInArrow(blocks, from_arrow_schema(layout)).write.parquet(folder)
+    return texts.sparkSession.read.parquet(folder)
+
+
+def gram_codes(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of marked tokens as numbers, 0 at each mark, and where each token starts.
+
+    A gram is a byte after the up to ``ORDER`` bytes before it in the token; its number has
+    these bytes from high to low.
     """
-    names = sums.split()
-    kept = [f for f in coded.schema if f.name not in ("block", "codes", "piece", "code", "n")]
-    rows = coded.where("piece is null").select("block", "codes", *(f.name for f in kept))
-    pieces = coded.where("piece is not null").select("block", "code", "piece")
-    known = pieces.join(values, "piece").select(F.col("block").alias("of"), "code", *(F.col("v")[i].alias(s) for i, s in enumerate(names)))
-
-    def score(rows: pa.Table, pieces: pa.Table) -> pa.Table:
-        table = np.zeros((pieces.num_rows, len(names)))
-        table[pieces["code"].to_numpy()] = np.column_stack([pieces[s].to_numpy() for s in names])
-        totals = np.array([table[np.frombuffer(c.as_py(), np.int32)].sum(axis=0) for c in rows["codes"]]).reshape(-1, len(names))
-        out = rows.select([f.name for f in kept])
-        for i, s in enumerate(names):
-            out = out.append_column(s, pa.array(totals[:, i]))
-        return out
-
-    layout = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), *(f"{s} double" for s in names)])
-    return rows.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(score, layout)
+    letters = np.frombuffer(END.join(tokens) + END, np.uint8)
+    starts = np.append(0, np.flatnonzero(letters == END[0])[:-1] + 1)
+    place = np.arange(len(letters)) - np.repeat(starts, np.diff(np.append(starts, len(letters))))
+    codes = letters.astype(np.int64)
+    for back in range(1, ORDER + 1):
+        codes[back:] += np.where(place[back:] >= back, letters[:-back].astype(np.int64) << (8 * back), 0)
+    codes[place == 0] = 0
+    return codes, starts
+
+
+def gram_bytes(code: int) -> bytes:
+    """A gram from its number. Grams shorter than ``ORDER`` + 1 bytes begin with a mark."""
+    whole = code.to_bytes(ORDER + 1, "big")
+    short = whole.lstrip(b"\0")
+    return short if short[:1] in MARKS else whole
+
+
+def count_grams(tokens: DataFrame) -> DataFrame:
+    """``gram, n`` over marked tokens ``token, n``; grams that only held-out texts have count 0."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, starts = gram_codes(batch.column(0).to_pylist())
+            weights = np.repeat(batch.column(1).to_numpy(), np.diff(np.append(starts, len(codes))))
+            grams, place = np.unique(codes, return_inverse=True)
+            sums = np.bincount(place, weights, len(grams)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(sums)], ["gram", "n"])
+
+    return tokens.select("token", "n").mapInArrow(count, "gram long, n long").where("gram != 0").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 class ByteTrie:
@@ -187,36 +178,52 @@ class ByteTrie:
 
 
 def gram_scores(counts: DataFrame) -> DataFrame:
-    """The log10 probability (``piece, v``) of every gram, learned from the grams' counts ``piece, n``.
+    """``gram, score``: the log10 probability of every gram's last byte after the others, learned from ``gram, n``.
 
     The trie is cut by the last two bytes of the contexts: longer contexts stay together
-    with all that they escape to but the shortest, which every task gets (at most 257 * 258
+    with all that they escape to but the shortest, which every task gets (at most 65,536
     counts, as they have one byte or none).
     """
-    short = counts.where("n > 0").select(F.expr("substring(piece, greatest(octet_length(piece) - 1, 1), 2)").alias("g"), "n").groupBy("g").agg(F.sum("n").alias("n")).collect()
     common: dict[bytes, dict[int, int]] = {b"": defaultdict(int)}
-    for g, n in short:
-        common.setdefault(bytes(g[:1]), {})[g[1]] = n
-        common[b""][g[1]] += n
+    for pair, n in counts.where("n > 0").groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFF))).agg(F.sum("n")).collect():
+        common.setdefault(bytes([pair >> 8]), {})[pair & 0xFF] = n
+        common[b""][pair & 0xFF] += n
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         trie = defaultdict(lambda: defaultdict(int))
-        pieces = rows["piece"].tolist()
-        for piece, n in zip(pieces, rows["n"].tolist()):
+        grams = [gram_bytes(code) for code in rows["gram"].tolist()]
+        for gram, n in zip(grams, rows["n"].tolist()):
             if n:
-                for start in range(len(piece) - 2):
-                    trie[piece[start:-1]][piece[-1]] += n
+                for start in range(len(gram) - 2):
+                    trie[gram[start:-1]][gram[-1]] += n
         model = ByteTrie(dict(trie) | common)
-        return pd.DataFrame({"piece": pieces, "v": [[model.log10(g)] for g in pieces]})
+        return pd.DataFrame({"gram": rows["gram"], "score": [model.log10(g) for g in grams]})
 
-    return counts.groupBy(F.expr("substring(piece, greatest(octet_length(piece) - 2, 1), least(2, octet_length(piece) - 1))")).applyInPandas(learn, "piece binary, v array<double>")
+    contexts = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+    return counts.groupBy(contexts).applyInPandas(learn, "gram long, score double")
 
 
-def token_scores(words: DataFrame) -> DataFrame:
-    """``token, n, score``: the model's log10 probability of each marked token, trained on their counts ``n``."""
-    coded = cut_into_pieces(words.select("token", F.col("n").alias("times"), F.col("token").alias("item"), F.col("n").alias("weight")), grams)
-    counts = coded.where("piece is not null").groupBy("piece").agg(F.sum("n").alias("n"))
-    return sum_over_pieces(coded, gram_scores(counts), "score").withColumnRenamed("times", "n")
+def score_tokens(tokens: DataFrame, scores: DataFrame) -> DataFrame:
+    """``token, n, score``: the sum of each marked token's gram scores.
+
+    The gram scores go to the tasks in parts of about ``GRAMS_AT_ONCE``, one after another.
+    """
+    parts = -(-scores.count() // GRAMS_AT_ONCE)
+    tokens = tokens.select("token", "n", F.lit(0.0).alias("score"))
+    for part in range(parts):
+        rows = scores.where(F.pmod(F.xxhash64("gram"), F.lit(parts)) == part).orderBy("gram").toPandas()
+        sent = tokens.sparkSession.sparkContext.broadcast((rows["gram"].to_numpy(), rows["score"].to_numpy()))
+
+        def add(batches: Iterator[pa.RecordBatch], sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
+            grams, score = sent.value
+            for batch in batches:
+                codes, starts = gram_codes(batch.column(0).to_pylist())
+                at = np.minimum(np.searchsorted(grams, codes), len(grams) - 1)
+                sums = np.add.reduceat(np.where(grams[at] == codes, score[at], 0.0), starts)
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(batch.column(2).to_numpy() + sums)], ["token", "n", "score"])
+
+        tokens = tokens.mapInArrow(add, "token binary, n long, score double")
+    return tokens
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", folds: int = 10) -> DataFrame:
@@ -230,22 +237,30 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     and scored each; other columns are ignored; an empty table gives an empty table.
     """
     out = F.coalesce(crc_fold(key, folds) == 0, F.lit(False))
-    texts = docs.select(F.col(key), out.alias("held_out"), text_or_empty(text).cast("binary").alias("item"), (~out).cast("long").alias("weight"))
-    leads = leading_words(texts.where("weight = 1"))
-    coded = cut_into_pieces(texts, lambda item: marked_tokens(item, leads))
-    marked = coded.where("piece is not null").groupBy(F.col("piece").alias("token")).agg(F.sum("n").alias("n"))
-    folder = new_folder(docs.sparkSession, "tokens")
-    token_scores(marked).write.parquet(folder)
-    scored = docs.sparkSession.read.parquet(folder).withColumn("word", F.expr("substring(token, 2)"))
-    words = scored.groupBy("word").agg(F.sum("n").alias("c"))
-    n_all, kinds = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.when(F.col("c") > 0, 1))).first()
-    texts_seen = scored.where(F.octet_length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    base = F.log10((F.col("c") + ALPHA) / (n_all + ALPHA * (kinds + 1)))
-    # The text's end counts texts by class, so it also carries the cost of naming the class.
-    naming = F.when(F.octet_length("word") == 0, F.log10((F.col("n") + ALPHA) / (texts_seen + ALPHA * len(MARKS)))).otherwise(0.0)
-    known = (F.col("c") > 0).cast("double")
-    values = scored.join(words, "word").select(F.col("token").alias("piece"), F.array(F.lit(1.0), known, base, F.col("score") + naming).alias("v"))
-    whole = lambda c: F.round(c).cast("long").alias(c)
-    return sum_over_pieces(coded, values, "n_tokens n_known base_score score").select(
-        key, "held_out", whole("n_tokens"), whole("n_known"), F.lit(n_all).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    texts = docs.select(F.col(key).alias("key"), out.alias("held_out"), text_or_empty(text).cast("binary").alias("item"))
+    blocks = cut_into_tokens(texts, leading_words(texts.where("not held_out")))
+    dictionaries = blocks.where("token is not null")
+    tokens = stored(dictionaries.groupBy("token").agg(F.sum("n").alias("n")))
+    scored = stored(score_tokens(tokens, stored(gram_scores(count_grams(tokens)))).withColumn("word", F.expr("substring(token, 2)")))
+    words = scored.groupBy("word").agg(F.sum("n").alias("seen"))
+    n_all, kinds = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("seen") > 0, 1))).first()
+    # A text's end is counted once a text and by class, so it also carries the cost of naming the class.
+    ends = F.octet_length("word") == 0
+    n_texts = scored.where(ends).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    naming = F.when(ends, F.log10((F.col("n") + ALPHA) / (n_texts + ALPHA * len(MARKS)))).otherwise(0.0)
+    values = scored.join(words, "word").select("token", "seen", (F.col("score") + naming).alias("score"))
+    known = dictionaries.select("block", "code", "token").join(values, "token").select(F.col("block").alias("of"), "code", "seen", "score")
+    least = n_all + ALPHA * (kinds + 1)
+
+    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
+        seen, scores = np.zeros(known.num_rows), np.zeros(known.num_rows)
+        seen[known["code"].to_numpy()], scores[known["code"].to_numpy()] = known["seen"].to_numpy(), known["score"].to_numpy()
+        base = np.log10((seen + ALPHA) / least)
+        codes = [np.frombuffer(c, np.int32) for c in rows["codes"].to_pylist()]
+        sums = [[len(c) for c in codes], [np.count_nonzero(seen[c]) for c in codes], [n_all] * len(codes), [base[c].sum() for c in codes], [scores[c].sum() for c in codes]]
+        return pa.Table.from_arrays([rows["key"], rows["held_out"], *map(pa.array, sums)], names)
+
+    names = [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    layout = f"`{key}` {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    rows = blocks.where("codes is not null").select("block", "key", "held_out", "codes")
+    return rows.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(score, layout)
