@@ -7,17 +7,18 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.session import storage_root, work_path
+from revcycle.session import work_path
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """The rows written to the shared checkpoint folder and read back.
+    """The rows written to the shared folder and read back.
 
     A lost executor then costs a read, not a recomputation, and the rows that later
     steps see are the same however often they are read.
     """
-    storage_root(df.sparkSession)
-    return df.checkpoint()
+    folder = new_folder(df.sparkSession, "step")
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -31,11 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from revcycle.llm.common import crc_fold, new_folder, stored, text_or_empty
+from revcycle.llm.common import crc_fold, stored, text_or_empty
 
 ORDER = 5
 BLOCK_TOKENS = 1 << 23  # tokens after which a new block begins
-GRAMS_AT_ONCE = 1 << 21  # gram scores that tasks hold at a time
+GRAMS_AT_ONCE = 1 << 19  # gram scores that tasks hold at a time
 # Bytes that UTF-8 never has mark a token's start, by the class of its text, and its end.
 MARKS = [bytes([b]) for b in (0xC0, 0xC1, 0xF5, 0xF6, 0xF7, 0xF8, 0xF9, 0xFA, 0xFB, 0xFC, 0xFD, 0xFF)]
 END = b"\xfe"
@@ -106,9 +106,7 @@ def cut_into_tokens(texts: DataFrame, leads: list[bytes]) -> DataFrame:
                 dictionary, n, block, cut = defaultdict(itertools.count().__next__), np.zeros(1 << 16, np.int64), block + 1, 0
         yield table(len(dictionary), block=np.full(len(dictionary), block), token=list(dictionary), code=np.arange(len(dictionary)), n=n[: len(dictionary)])
 
-    folder = new_folder(texts.sparkSession, "blocks")
-    texts.mapInArrow(blocks, from_arrow_schema(layout)).write.parquet(folder)
-    return texts.sparkSession.read.parquet(folder)
+    return stored(texts.mapInArrow(blocks, from_arrow_schema(layout)))
 
 
 def gram_codes(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -211,7 +209,7 @@ def score_tokens(tokens: DataFrame, scores: DataFrame) -> DataFrame:
     parts = -(-scores.count() // GRAMS_AT_ONCE)
     tokens = tokens.select("token", "n", F.lit(0.0).alias("score"))
     for part in range(parts):
-        rows = scores.where(F.pmod(F.xxhash64("gram"), F.lit(parts)) == part).orderBy("gram").toPandas()
+        rows = scores.where(F.pmod(F.xxhash64("gram"), F.lit(parts)) == part).toArrow().sort_by("gram")
         sent = tokens.sparkSession.sparkContext.broadcast((rows["gram"].to_numpy(), rows["score"].to_numpy()))
 
         def add(batches: Iterator[pa.RecordBatch], sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
@@ -241,7 +239,7 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     blocks = cut_into_tokens(texts, leading_words(texts.where("not held_out")))
     dictionaries = blocks.where("token is not null")
     tokens = stored(dictionaries.groupBy("token").agg(F.sum("n").alias("n")))
-    scored = stored(score_tokens(tokens, stored(gram_scores(count_grams(tokens)))).withColumn("word", F.expr("substring(token, 2)")))
+    scored = stored(score_tokens(tokens, stored(gram_scores(stored(count_grams(tokens))))).withColumn("word", F.expr("substring(token, 2)")))
     words = scored.groupBy("word").agg(F.sum("n").alias("seen"))
     n_all, kinds = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("seen") > 0, 1))).first()
     # A text's end is counted once a text and by class, so it also carries the cost of naming the class.

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcycle.llm.common import new_folder, text_or_empty
+from revcycle.llm.common import stored, text_or_empty
 
 DOCUMENT_END = 1
 ID_BYTES = 4
@@ -82,9 +82,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, length: int = 2048, key: st
     are their end alone. Repeated rows and null keys are packed like others, other columns are
     ignored, and an empty table gives no pieces.
     """
-    folder = new_folder(docs.sparkSession, "tokens")
-    tokenized(docs, ranks_file, key, text).write.option("compression", "zstd").parquet(folder)
-    rows = docs.sparkSession.read.parquet(folder)
+    rows = stored(tokenized(docs, ranks_file, key, text))
     # One short row for each task of the first pass, so it fits wherever their states do.
     totals = rows.groupBy("block").agg(F.sum("doc_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
