@@ -27,13 +27,14 @@ def sum_money(c: Column | str) -> Column:
 def percent_half_up(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """100 × numerator / denominator rounded half-up; null when the divisor is 0 or null.
 
-    Both sides are cast to decimals whose product keeps at least 13 fractional
-    digits in the quotient, so the rounding sees the exact value.
+    Amounts are whole cents, so the quotient is rounded once, in whole numbers:
+    floor((2 * n * scale + d) / (2 * d)) on magnitudes, with the sign put back.
     """
-    num = numerator.cast("decimal(25,2)") * F.lit(100)
-    den = denominator.cast("decimal(20,2)")
-    ratio = F.when(den != 0, num / den)
-    return F.round(ratio, places).cast("double")
+    whole = lambda c: F.abs(c.cast("decimal(20,2)") * 100).cast("decimal(22,0)")
+    n, d = whole(numerator), whole(denominator)
+    doubled = n * F.lit(2 * 100 * 10**places) + d
+    rounded = F.call_function("div", doubled, F.when(d != 0, 2 * d)).cast("double") / float(10**places)
+    return F.when((numerator < 0) != (denominator < 0), -rounded).otherwise(rounded)
 
 
 def count_percent(part: Column, whole: Column, places: int = 2) -> Column:

@@ -22,15 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import storage_root
-from .joins import estimated_size_bytes
 
 _POSITION_BITS = 33
 
-# Inputs the planner estimates at or below this size are numbered in one task
-# with a plain row_number window: no checkpoint, one job. Anything larger, or of
-# unknown size, takes the distributed path.
-SINGLE_TASK_LIMIT_BYTES = 4 * 1024 * 1024
-
 
 def _order_col(c: Column | str) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
@@ -52,10 +46,6 @@ def assign_keys(
     spark = df.sparkSession
     sort_cols = [_order_col(c) for c in order]
     base = start if isinstance(start, Column) else F.lit(start)
-    size = estimated_size_bytes(df)
-    if size is not None and size <= SINGLE_TASK_LIMIT_BYTES:
-        position = F.row_number().over(Window.orderBy(*sort_cols))
-        return df.select((base + position - 1).cast("bigint").alias(key), *df.columns)
     storage_root(spark)  # ensures a checkpoint folder is registered
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = (

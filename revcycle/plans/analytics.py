@@ -55,7 +55,7 @@ def approx_days_to_pay_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 def match_patients_across_hospitals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of patient records that chain through shared identifiers."""
-    patients = extract.extract_patients(extract.parquet_readers(spark, base_dir, "patients")).frame
+    patients = extract.extract_patients(extract.parquet_readers(spark, base_dir, "patients"), strict=True).frame
     return linkage.connected_groups(patients, linkage.identifier_edges(patients))
 
 
@@ -70,7 +70,7 @@ def claim_denial_model(spark: SparkSession, base_dir: str) -> DataFrame:
         tables.hospital_transactions(spark, base_dir),
     ).checkpoint(eager=True)
     fitted = denial_model.train(features)
-    pending = features.where(F.col("label").isNull())
+    pending = features.where(F.col("status") == "pending")
     return denial_model.score(fitted.model, pending).withColumn(
         "holdout_auc", F.lit(fitted.test_auc).cast("double")
     )

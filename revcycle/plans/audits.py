@@ -16,7 +16,7 @@ from .staging import DEFAULT_AS_OF, warehouse_for
 
 
 def _patients(spark, base_dir):
-    return extract.extract_patients(extract.parquet_readers(spark, base_dir, "patients")).frame
+    return extract.extract_patients(extract.parquet_readers(spark, base_dir, "patients"), strict=True).frame
 
 
 def key_sets(spark: SparkSession, base_dir: str) -> audit.KeySets:

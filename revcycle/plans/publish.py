@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..operators import scd2
-from ..sources import jdbc, tables, text_files, versioned
+from ..sources import jdbc, tables, text_files
 from ..sources import warehouse as wh_ops
 from .staging import DEFAULT_AS_OF, warehouse_for
-from .star import STAR_SET, star_set, write_star_schema
+from .star import star_set, write_star_schema
 
 
 def _current_star(spark: SparkSession, base_dir: str, as_of: dt.date) -> dict[str, str]:
-    """Paths of the newest complete star set of this input, building it if absent."""
+    """Paths of a star set built from the raw tables as they are now."""
     wh = warehouse_for(spark, base_dir)
-    if not wh.exists(STAR_SET):
-        write_star_schema(spark, base_dir, wh, as_of)
+    write_star_schema(spark, base_dir, wh, as_of)
     return star_set(wh)
 
 
@@ -55,11 +54,10 @@ def load_manifest(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_A
 
 
 def load_directory(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Load every exported table folder under dim_outputs and fact_outputs, in name order."""
+    """Export the current star and load every table folder under dim_outputs and fact_outputs, in name order."""
     root = export_root(spark, base_dir)
     folders = [f"{root}/dim_outputs", f"{root}/fact_outputs"]
-    if not all(versioned.list_dirs(spark, f) for f in folders):
-        export_star_csv(spark, base_dir, as_of)
+    export_star_csv(spark, base_dir, as_of)
     return wh_ops.load_directory(spark, folders, fmt="csv", schemas=schemas.STAR_TABLES)
 
 

@@ -41,5 +41,7 @@ def nightly_refresh(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT
         "audit_summary",
         spark.createDataFrame(list(audit_counts.items()), "audit_name string, offending_rows bigint"),
     )
-    wh_ops.load_manifest(spark, star.star_set(wh), schemas=schemas.STAR_TABLES)
+    loads = wh_ops.load_manifest(spark, star.star_set(wh), schemas=schemas.STAR_TABLES).collect()
+    if failed := [tuple(row) for row in loads if "failed" in row]:
+        raise RuntimeError(f"catalog loads failed: {failed}")
     return kpi.scorecard(cleaned_claims)

@@ -27,8 +27,8 @@ def warehouse_for(spark: SparkSession, base_dir: str) -> Warehouse:
     return Warehouse(spark, warehouse_root(spark, base_dir))
 
 
-def extracted_patients(spark: SparkSession, base_dir: str) -> extract.Extract:
-    return extract.extract_patients(extract.parquet_readers(spark, base_dir, "patients"))
+def extracted_patients(spark: SparkSession, base_dir: str, strict: bool = True) -> extract.Extract:
+    return extract.extract_patients(extract.parquet_readers(spark, base_dir, "patients"), strict)
 
 
 EXTRACT_STATUS = "source string, accepted boolean, rows bigint, error string"
@@ -47,7 +47,7 @@ def write_extract(spark: SparkSession, wh: Warehouse, name: str, ex: extract.Ext
 def extract_patients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both hospitals' patients on one layout, tagged, with the cross-hospital ID."""
     wh = warehouse_for(spark, base_dir)
-    return write_extract(spark, wh, "extracted_patients", extracted_patients(spark, base_dir))
+    return write_extract(spark, wh, "extracted_patients", extracted_patients(spark, base_dir, strict=False))
 
 
 def extract_transactions(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
@@ -107,13 +107,12 @@ def clean_patients(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_
 
 
 def clean_claims(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned claims of every landed claim file, appended; nothing when none exists."""
+    """Cleaned claims of every landed claim file, appended; an empty table when none exists."""
     wh = warehouse_for(spark, base_dir)
     ingest = ingest_claim_files(claim_file_readers(spark, base_dir))
-    if ingest.rows is None:
-        return spark.createDataFrame([], "claimid string")
+    rows = ingest.rows if ingest.rows is not None else spark.createDataFrame([], _ingested_schema())
     source = F.regexp_extract(F.col("source_file"), r"^(hospital_[a-z0-9]+)", 1)
-    cleaned = clean_claim_rows(ingest.rows.withColumn("source_hospital", source))
+    cleaned = clean_claim_rows(rows.withColumn("source_hospital", source))
     wh.write("cleaned_claims", cleaned)
     return wh.read("cleaned_claims")
 

@@ -28,7 +28,7 @@ STAR_SET = "star_set"
 
 
 def _cleaned_patients(spark, base_dir, as_of):
-    ex = extract.extract_patients(extract.parquet_readers(spark, base_dir, "patients"))
+    ex = extract.extract_patients(extract.parquet_readers(spark, base_dir, "patients"), strict=True)
     return clean_patients(ex.frame, as_of)
 
 

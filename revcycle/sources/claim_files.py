@@ -45,12 +45,16 @@ def ingest_claim_files(files: Mapping[str, Callable[[], DataFrame]]) -> ClaimIng
     """Normalize, check and append claim files; ``files`` maps file name to reader."""
     accepted, rejected = {}, {}
     for name, read in files.items():
-        df = cf.normalize_headers(read())
+        try:
+            df = cf.normalize_headers(read())
+        except Exception as exc:  # one unreadable file doesn't stop the others
+            rejected[name] = [f"unreadable: {exc}"]
+            continue
         missing = cf.missing_columns(df, schemas.CLAIM_REQUIRED)
         if missing:
             rejected[name] = missing
             continue
-        accepted[name] = cf.conform(df, schemas.CLAIM_COLUMNS).withColumn(
+        accepted[name] = cf.conform(df, schemas.CLAIM_COLUMNS, keep_extra=True).withColumn(
             "source_file", F.lit(name)
         )
     rows = cf.union_sources(list(accepted.values())) if accepted else None

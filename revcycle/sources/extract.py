@@ -59,8 +59,8 @@ def extract_sources(
             shaped = shape(read(), name)
         except Exception as exc:  # a source that cannot be read or conformed
             if strict:
-                raise
-            failed[name] = f"{type(exc).__name__}: {exc}"[:500]
+                raise RuntimeError(f"source {name} could not be read") from exc
+            failed[name] = f"{type(exc).__name__}: {exc}"
             continue
         shaped, obs = _observed(shaped, name)
         frames.append(shaped)

@@ -115,7 +115,7 @@ def load_manifest(
             n = load_table_replace(spark, name, path, fmt, (schemas or {}).get(name), database)
             rows.append((name, "loaded", n, None))
         except Exception as exc:  # recorded per entry; the next entry still loads
-            rows.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:1000]))
+            rows.append((name, "failed", None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(rows, LOAD_STATUS)
 
 

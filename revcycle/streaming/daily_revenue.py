@@ -53,7 +53,7 @@ def start_totals(lines: DataFrame, target_root: str, checkpoint: str, available_
     store = versioned.table(lines.sparkSession, f"{target_root}/daily")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch.coalesce(1))
+        store.write(batch)
 
     writer = (
         daily_totals(lines)

@@ -151,7 +151,6 @@ def test_denial_job_scores_every_pending_claim(spark, sf_small):
     from revcycle.sources.tables import hospital_claims
 
     latest = latest_raw_claims(hospital_claims(spark, sf_small))
-    settled = [s.lower() for s in denial_model.SETTLED]
-    pending = latest.where(~F.lower(F.trim("claimstatus")).isin(*settled) | F.col("claimstatus").isNull()).count()
+    pending = latest.where(F.lower(F.trim("claimstatus")) == "pending").count()
     out = q.claim_denial_model(spark, sf_small)
     assert out.count() == pending

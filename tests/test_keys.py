@@ -8,24 +8,21 @@ from revcycle.operators import keys
 from revcycle.sources import tables
 
 
-def _keys(df, monkeypatch, distributed, parts=None):
-    if distributed:
-        monkeypatch.setattr(keys, "SINGLE_TASK_LIMIT_BYTES", -1)
+def _keys(df, parts=None):
     out = keys.assign_keys(df, ["source_hospital", "transactionid"], "k", num_partitions=parts)
     return {(r.source_hospital, r.transactionid): r.k for r in out.collect()}
 
 
-def test_distributed_keys_match_single_task(spark, sf_small, monkeypatch):
+def test_keys_do_not_depend_on_the_split(spark, sf_small):
     txn = tables.hospital_transactions(spark, sf_small).select("source_hospital", "transactionid")
-    single = _keys(txn, monkeypatch, False)
+    single = _keys(txn)
     assert sorted(single.values()) == list(range(1, len(single) + 1))
     for parts, split in ((3, 1), (7, 5), (16, 2)):
         resplit = txn.repartition(split, F.rand(parts))
-        assert _keys(resplit, monkeypatch, True, parts) == single
+        assert _keys(resplit, parts) == single
 
 
-def test_start_offset_and_ties(spark, monkeypatch):
-    monkeypatch.setattr(keys, "SINGLE_TASK_LIMIT_BYTES", -1)
+def test_start_offset_and_ties(spark):
     # Made-up rows: two identical rows must take consecutive keys.
     df = spark.createDataFrame([("b", 1), ("a", 2), ("a", 2), (None, 3)], "name string, v int")
     out = keys.assign_keys(df, ["name", "v"], "k", start=10, num_partitions=3).orderBy("k").collect()

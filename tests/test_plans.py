@@ -59,8 +59,7 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<paidamount:double>" in plan
 
 
-def test_distributed_keys_use_range_shuffle(spark, sf_small, monkeypatch):
-    monkeypatch.setattr(keys, "SINGLE_TASK_LIMIT_BYTES", -1)
+def test_distributed_keys_use_range_shuffle(spark, sf_small):
     txn = tables.hospital_transactions(spark, sf_small)
     plan = _plan(keys.assign_keys(txn, ["source_hospital", "transactionid"], "k"))
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]

@@ -93,10 +93,9 @@ def test_repeated_rows_with_a_hot_copy_group(spark):
     assert "partial_count" in repeated._jdf.queryExecution().executedPlan().toString()
 
 
-def test_claim_fact_numbers_a_group_of_copies_in_landed_order(spark, monkeypatch):
-    from revcycle.operators import keys, star
+def test_claim_fact_numbers_a_group_of_copies_in_landed_order(spark):
+    from revcycle.operators import star
 
-    monkeypatch.setattr(keys, "SINGLE_TASK_LIMIT_BYTES", -1)
     # Made-up landed claims: every third row is a copy of one claim row.
     raw = spark.range(ROWS).select(
         F.lit("hospital_a").alias("source_hospital"),
