@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -35,6 +36,7 @@ from revcycle.llm.common import crc_fold, stored, text_or_empty
 
 ORDER = 5
 BLOCK_TOKENS = 1 << 23  # tokens after which a new block begins
+TEXTS_AT_ONCE = 1 << 10  # texts that a task turns into numbers at a time
 GRAMS_AT_ONCE = 1 << 19  # gram scores that tasks hold at a time
 # Bytes that UTF-8 never has mark a token's start, by the class of its text, and its end.
 MARKS = [bytes([b]) for b in (0xC0, 0xC1, 0xF5, 0xF6, 0xF7, 0xF8, 0xF9, 0xFA, 0xFB, 0xFC, 0xFD, 0xFF)]
@@ -73,6 +75,15 @@ def leading_words(texts: DataFrame) -> list[bytes]:
     return [bytes(r.word) for r in counts.orderBy(F.desc("count"), "word").limit(len(MARKS) - 1).collect()]
 
 
+def packed(codes: np.ndarray) -> bytes:
+    """Token numbers, compressed with equal places of their bytes together."""
+    return zlib.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(codes: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(codes), np.uint8).reshape(4, -1).T.copy().view(np.int32)[:, 0]
+
+
 def cut_into_tokens(texts: DataFrame, leads: list[bytes]) -> DataFrame:
     """Texts (``key, held_out, item``) as blocks of token numbers with dictionaries.
 
@@ -90,11 +101,11 @@ def cut_into_tokens(texts: DataFrame, leads: list[bytes]) -> DataFrame:
         block, cut = TaskContext.get().partitionId() << 32, 0
         dictionary: dict[bytes, int] = defaultdict(itertools.count().__next__)
         n = np.zeros(1 << 16, np.int64)
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
             codes = []
             for item, held_out in zip(batch.column("item").to_pylist(), batch.column("held_out").to_pylist()):
                 own = np.fromiter(map(dictionary.__getitem__, marked_tokens(item, leads)), np.int32)
-                codes.append(own.tobytes())
+                codes.append(packed(own))
                 if len(dictionary) > len(n):
                     n = np.concatenate([n, np.zeros(len(dictionary), np.int64)])
                 if not held_out:
@@ -246,7 +257,7 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     ends = F.octet_length("word") == 0
     n_texts = scored.where(ends).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     naming = F.when(ends, F.log10((F.col("n") + ALPHA) / (n_texts + ALPHA * len(MARKS)))).otherwise(0.0)
-    values = scored.join(words, "word").select("token", "seen", (F.col("score") + naming).alias("score"))
+    values = scored.join(words, "word").select("token", "seen", (F.col("score") + naming).cast("float").alias("score"))
     known = dictionaries.select("block", "code", "token").join(values, "token").select(F.col("block").alias("of"), "code", "seen", "score")
     least = n_all + ALPHA * (kinds + 1)
 
@@ -254,9 +265,8 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
         seen, scores = np.zeros(known.num_rows), np.zeros(known.num_rows)
         seen[known["code"].to_numpy()], scores[known["code"].to_numpy()] = known["seen"].to_numpy(), known["score"].to_numpy()
         base = np.log10((seen + ALPHA) / least)
-        codes = [np.frombuffer(c, np.int32) for c in rows["codes"].to_pylist()]
-        sums = [[len(c) for c in codes], [np.count_nonzero(seen[c]) for c in codes], [n_all] * len(codes), [base[c].sum() for c in codes], [scores[c].sum() for c in codes]]
-        return pa.Table.from_arrays([rows["key"], rows["held_out"], *map(pa.array, sums)], names)
+        sums = [(len(c), np.count_nonzero(seen[c]), n_all, base[c].sum(), scores[c].sum()) for c in (unpacked(c.as_py()) for c in rows["codes"])]
+        return pa.Table.from_arrays([rows["key"], rows["held_out"], *map(pa.array, zip(*sums))], names)
 
     names = [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     layout = f"`{key}` {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
