@@ -64,7 +64,7 @@ def test_extract_skips_a_failing_source_unless_strict(spark, sf_small):
     assert ex.frame.count() == tables.read_table(spark, sf_small, "hospital_a_providers").count()
     assert ex.counts() == {"hospital_a": ex.frame.count()}
     assert list(ex.failed) == ["hospital_z"]
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(RuntimeError, match="hospital_z"):
         extract.extract_providers(readers, strict=True)
 
 
