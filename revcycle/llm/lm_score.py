@@ -37,7 +37,7 @@ from revcycle.llm.common import crc_fold, stored, text_or_empty
 ORDER = 5
 BLOCK_TOKENS = 1 << 23  # tokens after which a new block begins
 TEXTS_AT_ONCE = 1 << 10  # texts that a task turns into numbers at a time
-GRAMS_AT_ONCE = 1 << 19  # gram scores that tasks hold at a time
+GRAMS_AT_ONCE = 1 << 21  # gram scores that tasks hold at a time
 # Bytes that UTF-8 never has mark a token's start, by the class of its text, and its end.
 MARKS = [bytes([b]) for b in (0xC0, 0xC1, 0xF5, 0xF6, 0xF7, 0xF8, 0xF9, 0xFA, 0xFB, 0xFC, 0xFD, 0xFF)]
 END = b"\xfe"
@@ -215,7 +215,8 @@ def gram_scores(counts: DataFrame) -> DataFrame:
 def score_tokens(tokens: DataFrame, scores: DataFrame) -> DataFrame:
     """``token, n, score``: the sum of each marked token's gram scores.
 
-    The gram scores go to the tasks in parts of about ``GRAMS_AT_ONCE``, one after another.
+    The gram scores go to the tasks in parts of about ``GRAMS_AT_ONCE``. The sums are stored
+    after each part, so a task has one Python worker and one part at a time.
     """
     parts = -(-scores.count() // GRAMS_AT_ONCE)
     tokens = tokens.select("token", "n", F.lit(0.0).alias("score"))
@@ -231,7 +232,8 @@ def score_tokens(tokens: DataFrame, scores: DataFrame) -> DataFrame:
                 sums = np.add.reduceat(np.where(grams[at] == codes, score[at], 0.0), starts)
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(batch.column(2).to_numpy() + sums)], ["token", "n", "score"])
 
-        tokens = tokens.mapInArrow(add, "token binary, n long, score double")
+        tokens = stored(tokens.mapInArrow(add, "token binary, n long, score double"))
+        sent.unpersist()
     return tokens
 
 
@@ -250,7 +252,7 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     blocks = cut_into_tokens(texts, leading_words(texts.where("not held_out")))
     dictionaries = blocks.where("token is not null")
     tokens = stored(dictionaries.groupBy("token").agg(F.sum("n").alias("n")))
-    scored = stored(score_tokens(tokens, stored(gram_scores(stored(count_grams(tokens))))).withColumn("word", F.expr("substring(token, 2)")))
+    scored = score_tokens(tokens, stored(gram_scores(stored(count_grams(tokens))))).withColumn("word", F.expr("substring(token, 2)"))
     words = scored.groupBy("word").agg(F.sum("n").alias("seen"))
     n_all, kinds = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("seen") > 0, 1))).first()
     # A text's end is counted once a text and by class, so it also carries the cost of naming the class.
