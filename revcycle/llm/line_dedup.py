@@ -4,6 +4,8 @@ Every run of three lines is hashed. Where a run occurs more than once in the cor
 but its first occurrence (smallest document id, then position) are covered, and lines
 under a covered window are removed. Windows overlap, so a long repeated passage is covered
 from its first to its last line and the lines around it stay.
+
+Repeated windows and covered documents grow with the corpus, so they are never broadcast.
 """
 
 from __future__ import annotations
@@ -43,11 +45,11 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where(~F.col("first").eqNullSafe(F.col("last")))
     )
-    later = occurrences.join(repeated, ["h1", "h2"]).where(~place.eqNullSafe(F.col("first")))
+    later = occurrences.join(repeated.hint("merge"), ["h1", "h2"]).where(~place.eqNullSafe(F.col("first")))
     covered = stored(later.groupBy("k", "t").agg(F.collect_set("at").alias("starts")))
     under = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (window - 1))))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), under)
-    joined = docs.join(covered, F.col(key).eqNullSafe(F.col("k")) & (F.xxhash64(text) == F.col("t")), "left")
+    joined = docs.join(covered.hint("merge"), F.col(key).eqNullSafe(F.col("k")) & (F.xxhash64(text) == F.col("t")), "left")
     changed = F.col("starts").isNotNull()
     left = F.transform(kept, lambda i: F.get(lines, i))
     return joined.withColumn("left", F.when(changed, left)).select(
