@@ -93,3 +93,40 @@ def connected_groups(records: DataFrame, edges: DataFrame) -> DataFrame:
     )
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes, "group_id").select("unified_patient_id", "group_id", "group_size")
+
+
+MASTER_COLUMNS = (
+    "firstname",
+    "lastname",
+    "middlename",
+    "gender",
+    "dateofbirth",
+    "ssn",
+    "phonenumber",
+    "address",
+    "email",
+    "insurance",
+)
+
+
+def master_records(patients: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per person: each column's value from the latest record that has one.
+
+    Blank texts count as missing; records of the same date go by their ID.
+    """
+    kinds = dict(patients.dtypes)
+    latest = F.struct((-F.unix_micros(F.col("modifieddate").cast("timestamp"))).alias("age"), F.col("unified_patient_id"))
+
+    def freshest(c: str):
+        given = F.trim(F.col(c)) != "" if kinds[c] == "string" else F.col(c).isNotNull()
+        return F.min_by(c, F.when(given, latest)).alias(c)
+
+    return (
+        patients.join(groups.select("unified_patient_id", "group_id"), "unified_patient_id")
+        .groupBy(F.col("group_id").alias("person_id"))
+        .agg(
+            F.count(F.lit(1)).alias("record_count"),
+            F.count_distinct("source_hospital").alias("hospital_count"),
+            *[freshest(c) for c in MASTER_COLUMNS],
+        )
+    )

@@ -183,17 +183,20 @@ def latest_snapshot_rows(snapshots: DataFrame, key: str = "patientid") -> DataFr
 
 
 def attach_version(
-    facts: DataFrame, history: DataFrame, day_col: str, key: str = "patientid"
+    facts: DataFrame,
+    history: DataFrame,
+    day_col: str,
+    key: str = "patientid",
+    take: Sequence[str] = ("version", "insurance"),
 ) -> DataFrame:
     """Left-join each fact row to the version in effect on its ``day_col``.
 
     An equi-join on the patient with the validity range as a join condition;
     validity ranges never overlap, so each fact row gets at most one version and
-    the row count is kept.
+    the row count is kept. With a history read from a written table, adaptive
+    execution splits the rows of a hot patient.
     """
-    h = history.select(
-        F.col(key).alias("__hk"), "version", "insurance", "effective_date", "expiry_date"
-    )
+    h = history.select(F.col(key).alias("__hk"), *take, "effective_date", "expiry_date")
     d = F.col(day_col)
     cond = (
         (facts[key] == h["__hk"])

@@ -10,6 +10,7 @@ from ..operators import denial_model, linkage
 from ..operators.cleaning import clean_claims
 from ..operators.latest import latest_raw_claims
 from ..sources import extract, tables
+from .staging import extracted_patients, warehouse_for
 
 # Relative standard deviation of the distinct-count sketches. The stated error
 # bounds (2% overall, 5% per provider) lie four to five standard deviations out.
@@ -59,6 +60,13 @@ def match_patients_across_hospitals(spark: SparkSession, base_dir: str) -> DataF
     return linkage.connected_groups(patients, linkage.identifier_edges(patients))
 
 
+def patient_master_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One surviving record per person; ``patient_crosswalk`` maps every record to its person."""
+    wh = warehouse_for(spark, base_dir)
+    wh.write("patient_crosswalk", match_patients_across_hospitals(spark, base_dir))
+    return linkage.master_records(extracted_patients(spark, base_dir).frame, wh.read("patient_crosswalk"))
+
+
 def claim_denial_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on settled claims and score every pending claim's denial probability.
 

@@ -20,8 +20,15 @@ def _patients(spark, base_dir):
 
 
 def key_sets(spark: SparkSession, base_dir: str) -> audit.KeySets:
+    """The keys that the dimensions resolve.
+
+    Patient IDs are written and read back: a join with a plain scan lets adaptive execution
+    split the rows of a hot patient, a join with an aggregate does not.
+    """
+    wh = warehouse_for(spark, base_dir)
+    wh.write("resolvable_patients", audit.resolvable_patients(_patients(spark, base_dir)))
     return audit.KeySets(
-        audit.resolvable_patients(_patients(spark, base_dir)),
+        wh.read("resolvable_patients"),
         audit.provider_ids(tables.hospital_providers(spark, base_dir)),
         audit.procedure_code_set(tables.procedure_codes(spark, base_dir)),
     )

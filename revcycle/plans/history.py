@@ -163,7 +163,7 @@ def patient_version_as_of(spark: SparkSession, base_dir: str, day: dt.date = dt.
 
 def claims_with_patient_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each dated claim row with the patient's version and insurer on the claim date."""
-    history = scd2.history_from_snapshots(tables.patient_snapshots(spark, base_dir), with_keys=False)
+    history = scd2_history(spark, base_dir)
     claims = clean_claims(tables.hospital_claims(spark, base_dir)).where(
         F.col("claim_date").isNotNull()
     )

@@ -6,11 +6,10 @@ Two variants:
   streaming state store (one entry per hospital and day, a table bounded by the
   calendar) and each trigger writes the whole result as a new table version, so
   late lines always count and a restart neither loses nor double-counts them.
-* :func:`start_finalized` bounds lateness with a watermark on the paid date:
-  the watermark trails the newest paid date seen by ``lateness``; a day's totals
-  are emitted once, when the watermark passes the day, and its state is then
-  dropped. Lines whose day is already behind the watermark when they arrive are
-  dropped.
+* :func:`start_finalized` closes days early. A line is late when it was recorded more than
+  ``lateness_days`` after its service, and late lines are never counted. A service day's
+  totals are emitted once, when the watermark shows that all its other lines have arrived,
+  and its state is then dropped.
 """
 
 from __future__ import annotations
@@ -68,18 +67,24 @@ def read_totals(spark: SparkSession, target_root: str) -> DataFrame:
     return versioned.table(spark, f"{target_root}/daily").read(schema=DAILY)
 
 
-def finalized_totals(lines: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Daily totals emitted once per day after the watermark passes it."""
-    stamped = lines.where(F.col("paiddate").isNotNull()).withColumn(
-        "event_time", F.col("paiddate").cast("timestamp")
-    )
+FINALIZED = T.StructType([T.StructField("source_hospital", T.StringType()), T.StructField("service_date", T.DateType()), *DAILY.fields[2:]])
+
+
+def finalized_totals(lines: DataFrame, lateness_days: int = 30, arrival_days: int = 31) -> DataFrame:
+    """Totals per hospital and service day, emitted once no line that is on time can follow.
+
+    Lines arrive in order of their insert date, give or take ``arrival_days`` (the span of one
+    landed file, say), so the watermark trails the newest service date by both bounds.
+    """
+    on_time = lines.where(F.datediff("insertdate", "servicedate") <= lateness_days)
     # Grouping on the watermarked day itself (not a time window) keeps each group
     # on its calendar date whatever the session time zone.
     return (
-        stamped.withWatermark("event_time", lateness)
-        .groupBy("source_hospital", "event_time", F.col("paiddate").alias("paid_date"))
+        on_time.withColumn("event_time", F.col("servicedate").cast("timestamp"))
+        .withWatermark("event_time", f"{lateness_days + arrival_days} days")
+        .groupBy("source_hospital", "event_time", F.col("servicedate").alias("service_date"))
         .agg(F.count(F.lit(1)).alias("lines"), fm.sum_money(fm.cents("paidamount")).alias("paid_revenue"))
-        .select("source_hospital", "paid_date", "lines", "paid_revenue")
+        .select("source_hospital", "service_date", "lines", "paid_revenue")
     )
 
 
@@ -87,7 +92,8 @@ def start_finalized(
     lines: DataFrame,
     target_root: str,
     checkpoint: str,
-    lateness: str = "30 days",
+    lateness_days: int = 30,
+    arrival_days: int = 31,
     available_now: bool = True,
     processing_time=None,
 ):
@@ -98,7 +104,7 @@ def start_finalized(
         log.append(batch, batch_id)
 
     writer = (
-        finalized_totals(lines, lateness)
+        finalized_totals(lines, lateness_days, arrival_days)
         .writeStream.outputMode("append")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
@@ -108,5 +114,5 @@ def start_finalized(
 
 def read_finalized(spark: SparkSession, target_root: str) -> DataFrame:
     """Finalized days; a day written twice by a replayed batch appears once."""
-    rows = Changelog(spark, f"{target_root}/finalized").read(DAILY)
-    return rows.dropDuplicates(["source_hospital", "paid_date"])
+    rows = Changelog(spark, f"{target_root}/finalized").read(FINALIZED)
+    return rows.dropDuplicates(["source_hospital", "service_date"])

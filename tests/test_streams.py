@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,33 +115,21 @@ def _arrivals_by_insert_month(spark, base_dir, folder):
     return txn
 
 
-def test_watermark_finalizes_and_drops_only_late_lines(spark, sf_small, tmp_path):
+@pytest.mark.parametrize("files_per_trigger", [1, 3])
+def test_finalized_days_count_every_line_that_is_on_time(spark, sf_small, tmp_path, files_per_trigger):
     txn = _arrivals_by_insert_month(spark, sf_small, str(tmp_path / "land"))
-    full = {
-        (r[0], r[1]): (r[2], r[3])
-        for r in daily_revenue.daily_totals(tables.hospital_transactions(spark, sf_small).where("source_hospital = 'hospital_a'")).collect()
-    }
-
-    def run(lateness, name):
-        s = stream_sources.transaction_stream_from(
-            spark, {"hospital_a": str(tmp_path / "land" / "*")}, txn.schema, 1
-        )
-        daily_revenue.start_finalized(s, str(tmp_path / name), str(tmp_path / f"{name}_ck"), lateness).awaitTermination()
-        return {(r[0], r[1]): (r[2], r[3]) for r in daily_revenue.read_finalized(spark, str(tmp_path / name)).collect()}
-
-    newest = max(k[1] for k in full)
-    generous = run("600 days", "generous")
-    tight = run("7 days", "tight")
-    for bound, result in ((600, generous), (7, tight)):
-        assert result, bound
-        # Only days the final watermark has passed are emitted, and none is over-counted.
-        assert all(k[1] <= newest - dt.timedelta(days=bound) for k in result)
-        assert all(v[0] <= full[k][0] and k in full for k, v in result.items())
-    # A long bound keeps almost every line; a tight one finalizes more days and drops late lines.
-    kept = sum(v[0] for v in generous.values()) / sum(full[k][0] for k in generous)
-    assert kept > 0.9
-    assert len(tight) > len(generous)
-    assert sum(v[0] for v in tight.values()) < sum(full[k][0] for k in tight)
+    paths = {"hospital_a": str(tmp_path / "land" / "*")}
+    lines = stream_sources.transaction_stream_from(spark, paths, txn.schema, files_per_trigger)
+    daily_revenue.start_finalized(lines, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    got = {r.service_date: (r.lines, r.paid_revenue) for r in daily_revenue.read_finalized(spark, str(tmp_path / "out")).collect()}
+
+    want = {}
+    for r in txn.select("ServiceDate", "InsertDate", "PaidAmount").collect():
+        if (r.InsertDate - r.ServiceDate).days <= 30:
+            n, paid = want.get(r.ServiceDate, (0, decimal.Decimal(0)))
+            want[r.ServiceDate] = (n + 1, paid + decimal.Decimal(str(r.PaidAmount)).quantize(decimal.Decimal("0.01"), decimal.ROUND_HALF_UP))
+    closed = max(want) - dt.timedelta(days=61)
+    assert got == {day: total for day, total in want.items() if day <= closed}
 
 
 def test_incremental_load_equals_full_load(spark, tables_dir):
