@@ -138,3 +138,34 @@ def test_landed_positions_repeat_on_a_second_scan(spark, sf_small):
     first = positions()
     assert len({p for p, _, _ in first}) == len(first)  # one position per landed row
     assert positions() == first
+
+
+def test_hot_patient_is_split_in_audits_and_version_lookups(spark, tmp_path):
+    from revcycle.operators import audit, scd2
+
+    keys = spark.range(997).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("patientid")).union(spark.sql("SELECT 'HOT'"))
+    keys.select(F.concat(F.lit("A-"), "patientid").alias("__key")).write.parquet(str(tmp_path / "keys"))
+    keys.selectExpr("patientid", "1 AS version", "'x' AS insurance", "DATE'2020-01-01' AS effective_date", "CAST(NULL AS DATE) AS expiry_date").write.parquet(
+        str(tmp_path / "history")
+    )
+    lines = spark.range(ROWS).select(
+        F.lit("hospital_a").alias("source_hospital"), F.col("id").cast("string").alias("transactionid"), _hot(F.col("id")).alias("patientid"), F.lit("2024-01-01").cast("date").alias("day")
+    )
+    with settings(
+        spark,
+        **{
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        },
+    ):
+        known = spark.read.parquet(str(tmp_path / "keys"))
+        orphans = audit._orphans(lines, audit._probe(audit.PATIENT_KEY, False), known)
+        flagged = audit._flag(lines, audit._probe(audit.PATIENT_KEY, False), known, "missing")
+        dated = scd2.attach_version(lines, spark.read.parquet(str(tmp_path / "history")), "day")
+        for df, rows in ((orphans, 0), (flagged, ROWS), (dated, ROWS)):
+            assert len(df.collect()) == rows
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
