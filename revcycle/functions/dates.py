@@ -48,13 +48,3 @@ def month_name(d: Column) -> Column:
 def days_between(end: Column, start: Column) -> Column:
     """Signed whole days from start to end."""
     return F.datediff(end, start)
-
-
-def calendar_parts(d: Column, weekday_name: str = "dayofweek") -> dict[str, Column]:
-    """Year, month, quarter and weekday name of a date, keyed by output name."""
-    return {
-        "year": F.year(d),
-        "month": F.month(d),
-        "quarter": F.quarter(d),
-        weekday_name: day_name(d),
-    }

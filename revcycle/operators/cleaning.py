@@ -16,27 +16,6 @@ from ..functions import money as fm
 from ..functions import text as ft
 from .dedupe import greatest_per_key
 
-CLEAN_CLAIM_COLUMNS = (
-    "claimid",
-    "patientid",
-    "providerid",
-    "claim_amount",
-    "paid_amount",
-    "claim_status",
-    "payment_category",
-    "insurance_coverage_pct",
-    "claim_date",
-    "year",
-    "month",
-    "quarter",
-    "weekday",
-    "modified_date",
-    "paid_date",
-    "procedurecode",
-    "source_hospital",
-)
-
-
 def clean_claims(claims: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Standard claim layout: cents, coverage, payment category, parsed dates.
 
@@ -87,17 +66,6 @@ def patient_age(dob, as_of: dt.date) -> "F.Column":
     return (F.datediff(F.lit(as_of), dob) / F.lit(365.25)).cast("int")
 
 
-CLEAN_PATIENT_EXTRA = (
-    "email_valid",
-    "data_quality_flag",
-    "age",
-    "year",
-    "month",
-    "quarter",
-    "dayofweek",
-)
-
-
 def clean_patients(patients: DataFrame, as_of: dt.date, key: str = "unified_patient_id") -> DataFrame:
     """Proper-cased names, digit-only phones, e-mail flag, age and calendar parts.
 

@@ -48,12 +48,6 @@ def require_columns(df: DataFrame, required: Iterable[str], source: str = "input
     return df
 
 
-def add_missing_columns(df: DataFrame, columns: Iterable[tuple[str, T.DataType]]) -> DataFrame:
-    """Add expected columns that are absent, as typed nulls."""
-    extra = {name: F.lit(None).cast(dtype) for name, dtype in columns if name not in df.columns}
-    return df.withColumns(extra) if extra else df
-
-
 def conform(
     df: DataFrame,
     columns: Sequence[tuple[str, T.DataType]],
@@ -79,13 +73,6 @@ def tag_source(df: DataFrame, name: str, column: str = "source_hospital") -> Dat
     return df.withColumn(column, F.lit(name))
 
 
-def select_columns(df: DataFrame, names: Sequence[str], strict: bool = True) -> DataFrame:
-    """Ordered projection; a lenient projection skips absent names."""
-    if strict:
-        return df.select(*names)
-    return df.select(*[n for n in names if n in df.columns])
-
-
 def drop_duplicate_columns(df: DataFrame) -> DataFrame:
     """Keep the first of same-named columns (names compared after normalizing)."""
     seen: set[str] = set()
@@ -117,16 +104,6 @@ def filter_date_range(df: DataFrame, column: str, start=None, end=None) -> DataF
     return df.where(F.col(column).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
-def filter_current(df: DataFrame, flag: str = "is_current") -> DataFrame:
-    """Current rows of a versioned dimension."""
-    return df.where(F.col(flag))
-
-
 def fill_defaults(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     """Replace nulls with defaults; empty text is not null and stays."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def drop_missing_critical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop rows with a null in any of the given columns."""
-    return df.dropna(subset=list(columns))

@@ -42,11 +42,6 @@ def greatest_per_key(
     )
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove repeated whole rows."""
-    return df.distinct()
-
-
 def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Distinct rows that occur more than once, with their number of copies.
 

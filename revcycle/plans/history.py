@@ -92,19 +92,27 @@ class PatientHistoryStore:
         self.history.write(history.select(*scd2.HISTORY_COLUMNS))
 
     def apply(self, snapshots: DataFrame, load_date: dt.date) -> bool:
-        """Merge one load; False (and nothing written) when it is already reflected."""
+        """Merge one load; False when the history already reflects it.
+
+        A job that stopped between writing the history and its log left the newest load
+        unrecorded; that record is then made up for.
+        """
         latest, next_key = self.watermark()
         if latest is not None and load_date <= latest:
+            if load_date == latest and self.applied_loads().where(F.col("load_date") == F.lit(load_date)).isEmpty():
+                self._record(load_date, self.history.current_version())
             return False
         rows = scd2.dedupe_loads(snapshots.where(F.col("load_date") == F.lit(load_date)))
         merged = scd2.merge_load(self.read(), rows, load_date, next_key)
-        version = self.history.write(merged)
+        self._record(load_date, self.history.write(merged))
+        return True
+
+    def _record(self, load_date: dt.date, version: int) -> None:
         new_versions = self.read().where(F.col("effective_date") == F.lit(load_date)).count()
         log = self.applied_loads().unionByName(
             self.spark.createDataFrame([(load_date, version, new_versions)], LOAD_LOG_SCHEMA)
         )
         self.log.write(log)
-        return True
 
     def apply_all(self, snapshots: DataFrame, loads: list[dt.date]) -> LoadReport:
         report = LoadReport()

@@ -95,3 +95,20 @@ def test_claims_keep_row_count(spark, sf_small):
 
     dated = clean_claims(tables.hospital_claims(spark, sf_small)).where("claim_date IS NOT NULL").count()
     assert q.claims_with_patient_version(spark, sf_small).count() == dated
+
+
+def test_a_load_that_stopped_before_its_record_is_recorded_once(spark, sf_small, tmp_path, monkeypatch):
+    snaps = tables.patient_snapshots(spark, sf_small)
+    first, second = q.snapshot_loads(snaps)[:2]
+    store = q.PatientHistoryStore(spark, str(tmp_path / "h"))
+    store.apply(snaps, first)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "_record", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            store.apply(snaps, second)
+    before = sorted(rows_of(store.read()), key=str)
+    restarted = q.PatientHistoryStore(spark, str(tmp_path / "h"))
+    assert restarted.apply_all(snaps, [first, second]).applied == []
+    assert restarted.apply_all(snaps, [first, second]).applied == []
+    assert sorted(r.load_date for r in restarted.applied_loads().collect()) == [first, second]
+    assert sorted(rows_of(restarted.read()), key=str) == before
