@@ -1,33 +1,32 @@
 """Code length of documents under a byte-level model trained by partial matching.
 
-The model predicts a token's bytes one after another from the up to ``ORDER`` bytes before
-them in the token. Where a context has not seen the next byte, the model escapes to the
-context one byte shorter, at the rate of new bytes there (method C), and leaves out the
-bytes that the longer context had seen.
+The model predicts a text's bytes one after another from the ``ORDER`` bytes before them,
+also across word ends, so the order of words counts. Where a context has not seen the next
+byte, the model escapes to the context one byte shorter, at the rate of new bytes there
+(method C), and leaves out the bytes that the longer context had seen.
 
-A token begins with a mark that tells the class of its text, so that texts of one language
+Between words stands a mark that tells the class of their text, so that texts of one language
 or kind share their contexts. The class is the most frequent word in a text among the few
 that most often lead the training texts; naming it is part of the code length.
 
-A token's probability depends on its mark and bytes alone, so the corpus is scored by its
-distinct marked tokens. Documents are cut into blocks, each with a dictionary of its tokens;
-tokens meet their scores in a shuffle, and each block's scores come back to its documents.
-The model itself is a table of grams (context and next byte), which the distinct tokens meet
-in parts of bounded size. No task and no machine holds all of the model or the vocabulary.
+The model is a table of grams (context and next byte). Documents are cut into blocks, each
+with the distinct grams and words of its texts. These are summed and scored over the whole
+corpus in shuffles, and what each block needs comes back to its documents. No task and no
+machine holds all of the model or the vocabulary.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
@@ -35,28 +34,30 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from revcycle.llm.common import crc_fold, stored, text_or_empty
 
 ORDER = 5
-BLOCK_TOKENS = 1 << 23  # tokens after which a new block begins
+BLOCK_BYTES = 48 << 20  # bytes of text after which a new block begins
 TEXTS_AT_ONCE = 1 << 10  # texts that a task turns into numbers at a time
-GRAMS_AT_ONCE = 1 << 21  # gram scores that tasks hold at a time
-# Bytes that UTF-8 never has mark a token's start, by the class of its text, and its end.
+GRAMS_AT_ONCE = 1 << 19  # grams that a task sorts at a time
+ROWS_AT_ONCE = 1 << 16  # words or grams that a task hands over at a time
+# Bytes that UTF-8 never has stand before and between words, by the class of the text, and for a word's end as what is predicted.
 MARKS = [bytes([b]) for b in (0xC0, 0xC1, 0xF5, 0xF6, 0xF7, 0xF8, 0xF9, 0xFA, 0xFB, 0xFC, 0xFD, 0xFF)]
 END = b"\xfe"
+PREDICTED = np.array([END[0] if bytes([b]) in MARKS else b for b in range(256)], np.int64)
 SYMBOLS = 256 - len(MARKS)  # what may follow a context: UTF-8's bytes and the end mark
 ALPHA = 0.1  # smoothing of the unigram baseline
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """The words of a text, A-Z lower-cased, and its end (no bytes)."""
-    return [*text.lower().split(), b""]
-
-
-def marked_tokens(text: bytes, leads: list[bytes]) -> list[bytes]:
-    """The tokens, each after the mark of the text's class."""
-    words = tokens(text)
+def marked(text: bytes, leads: list[bytes]) -> bytes:
+    """The words of a text, A-Z lower-cased, with its class's mark before each, and two marks as its end."""
+    words = text.lower().split()
     counts = Counter(words)
     best = max(range(len(leads)), key=lambda i: (counts[leads[i]], -i), default=0)
     mark = MARKS[best if leads and counts[leads[best]] else len(leads)]
-    return [mark + w for w in words]
+    return mark.join([b"", *words, b"", b""])
+
+
+def tokens(body: bytes) -> list[bytes]:
+    """The words of a marked text and its end (no bytes)."""
+    return body.split(body[:1])[1:-1]
 
 
 def leading_words(texts: DataFrame) -> list[bytes]:
@@ -75,88 +76,97 @@ def leading_words(texts: DataFrame) -> list[bytes]:
     return [bytes(r.word) for r in counts.orderBy(F.desc("count"), "word").limit(len(MARKS) - 1).collect()]
 
 
-def packed(codes: np.ndarray) -> bytes:
-    """Token numbers, compressed with equal places of their bytes together."""
-    return zlib.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def unpacked(codes: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(codes), np.uint8).reshape(4, -1).T.copy().view(np.int32)[:, 0]
-
+def grams_of(bodies: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams of marked texts as numbers, and the place in ``bodies`` of each one's text, some at a time.
 
-def cut_into_tokens(texts: DataFrame, leads: list[bytes]) -> DataFrame:
-    """Texts (``key, held_out, item``) as blocks of token numbers with dictionaries.
-
-    A block's texts hold ``key, held_out, codes``; its dictionary's rows hold a marked
-    ``token``, its ``code`` and ``n``, how often texts that are not held out have it.
+    A gram is a byte after the ``ORDER`` bytes before it; its number has these bytes from high
+    to low. Before a text stand marks only.
+    """
+    letters = np.frombuffer(b"".join(b[:1] * (ORDER - 1) + b for b in bodies), np.uint8)
+    of = np.repeat(np.arange(len(bodies)), [len(b) + ORDER - 1 for b in bodies])
+    for at in range(0, len(letters) - ORDER, GRAMS_AT_ONCE):
+        part = letters[at : at + GRAMS_AT_ONCE + ORDER]
+        codes = PREDICTED[part[ORDER:]]
+        for back in range(1, ORDER + 1):
+            codes |= part[ORDER - back : -back].astype(np.int64) << (8 * back)
+        ends = of[at + ORDER : at + len(part)]
+        inside = of[at : at + len(codes)] == ends
+        yield codes[inside], ends[inside]
+
+
+def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal numbers begins, and its length."""
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return first, np.diff(np.append(first, len(ordered)))
+
+
+class Block:
+    """The distinct words and grams of some texts, with how often those that are not held out have them."""
+
+    def __init__(self):
+        self.size = 0
+        self.learned: Counter[bytes] = Counter()
+        self.held_out: set[bytes] = set()
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, bodies: list[bytes], held_out: np.ndarray) -> None:
+        for body, out in zip(bodies, held_out):
+            (self.held_out if out else self.learned).update(tokens(body))
+            self.size += len(body)
+        for codes, of in grams_of(bodies):
+            both = codes << 1 | held_out[of]
+            both.sort()
+            first, n = runs(both)
+            self.parts.append((both[first] >> 1, np.where(both[first] & 1, 0, n)))
+            if sum(len(g) for g, _ in self.parts[1:]) > max(len(self.parts[0][0]), GRAMS_AT_ONCE):
+                self.parts = [self.grams()]
+
+    def grams(self) -> tuple[np.ndarray, np.ndarray]:
+        codes, n = (np.concatenate(x) for x in zip(*self.parts))
+        order = np.argsort(codes, kind="stable")
+        first, _ = runs(codes[order])
+        return codes[order][first], np.add.reduceat(n[order], first)
+
+    def words(self) -> tuple[list[bytes], list[int]]:
+        found = [*self.learned, *(self.held_out - self.learned.keys())]
+        return found, [self.learned[w] for w in found]
+
+
+def cut_into_blocks(texts: DataFrame, leads: list[bytes]) -> DataFrame:
+    """Texts (``key, held_out, item``) as blocks with their distinct words and grams.
+
+    A block's texts hold ``key, held_out, body`` (marked and compressed); its other rows hold a
+    ``word`` or a ``gram`` and ``n``, how often texts that are not held out have it.
     """
     kind = to_arrow_type(texts.schema["key"].dataType)
-    fields = {"block": pa.int64(), "key": kind, "held_out": pa.bool_(), "codes": pa.binary(), "token": pa.binary(), "code": pa.int32(), "n": pa.int64()}
+    fields = {"block": pa.int64(), "key": kind, "held_out": pa.bool_(), "body": pa.binary(), "word": pa.binary(), "gram": pa.int64(), "n": pa.int64()}
     layout = pa.schema(fields.items())
 
-    def table(size: int, **columns: list | np.ndarray | pa.Array) -> pa.RecordBatch:
+    def table(number: int, size: int, **columns: list | np.ndarray | pa.Array) -> pa.RecordBatch:
+        columns["block"] = np.full(size, number)
         return pa.RecordBatch.from_arrays([pa.array(columns[f], t) if f in columns else pa.nulls(size, t) for f, t in fields.items()], schema=layout)
 
+    def contents(number: int, block: Block) -> Iterator[pa.RecordBatch]:
+        if block.size:
+            for name, (found, n) in (("word", block.words()), ("gram", block.grams())):
+                for at in range(0, len(found), ROWS_AT_ONCE):
+                    part = found[at : at + ROWS_AT_ONCE]
+                    yield table(number, len(part), **{name: part}, n=n[at : at + ROWS_AT_ONCE])
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, cut = TaskContext.get().partitionId() << 32, 0
-        dictionary: dict[bytes, int] = defaultdict(itertools.count().__next__)
-        n = np.zeros(1 << 16, np.int64)
+        number, block, packer = TaskContext.get().partitionId() << 32, Block(), zstandard.ZstdCompressor()
         for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
-            codes = []
-            for item, held_out in zip(batch.column("item").to_pylist(), batch.column("held_out").to_pylist()):
-                own = np.fromiter(map(dictionary.__getitem__, marked_tokens(item, leads)), np.int32)
-                codes.append(packed(own))
-                if len(dictionary) > len(n):
-                    n = np.concatenate([n, np.zeros(len(dictionary), np.int64)])
-                if not held_out:
-                    np.add.at(n, own, 1)
-                cut += len(own)
-            yield table(len(batch), block=np.full(len(batch), block), key=batch.column("key"), held_out=batch.column("held_out"), codes=codes)
-            if cut >= BLOCK_TOKENS:
-                yield table(len(dictionary), block=np.full(len(dictionary), block), token=list(dictionary), code=np.arange(len(dictionary)), n=n[: len(dictionary)])
-                dictionary, n, block, cut = defaultdict(itertools.count().__next__), np.zeros(1 << 16, np.int64), block + 1, 0
-        yield table(len(dictionary), block=np.full(len(dictionary), block), token=list(dictionary), code=np.arange(len(dictionary)), n=n[: len(dictionary)])
+            bodies = [marked(item, leads) for item in batch.column("item").to_pylist()]
+            block.add(bodies, batch.column("held_out").to_numpy(zero_copy_only=False))
+            yield table(number, len(batch), key=batch.column("key"), held_out=batch.column("held_out"), body=[packer.compress(b) for b in bodies])
+            if block.size >= BLOCK_BYTES:
+                yield from contents(number, block)
+                number, block = number + 1, Block()
+        yield from contents(number, block)
 
     return stored(texts.mapInArrow(blocks, from_arrow_schema(layout)))
 
 
-def gram_codes(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The grams of marked tokens as numbers, 0 at each mark, and where each token starts.
-
-    A gram is a byte after the up to ``ORDER`` bytes before it in the token; its number has
-    these bytes from high to low.
-    """
-    letters = np.frombuffer(END.join(tokens) + END, np.uint8)
-    starts = np.append(0, np.flatnonzero(letters == END[0])[:-1] + 1)
-    place = np.arange(len(letters)) - np.repeat(starts, np.diff(np.append(starts, len(letters))))
-    codes = letters.astype(np.int64)
-    for back in range(1, ORDER + 1):
-        codes[back:] += np.where(place[back:] >= back, letters[:-back].astype(np.int64) << (8 * back), 0)
-    codes[place == 0] = 0
-    return codes, starts
-
-
-def gram_bytes(code: int) -> bytes:
-    """A gram from its number. Grams shorter than ``ORDER`` + 1 bytes begin with a mark."""
-    whole = code.to_bytes(ORDER + 1, "big")
-    short = whole.lstrip(b"\0")
-    return short if short[:1] in MARKS else whole
-
-
-def count_grams(tokens: DataFrame) -> DataFrame:
-    """``gram, n`` over marked tokens ``token, n``; grams that only held-out texts have count 0."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, starts = gram_codes(batch.column(0).to_pylist())
-            weights = np.repeat(batch.column(1).to_numpy(), np.diff(np.append(starts, len(codes))))
-            grams, place = np.unique(codes, return_inverse=True)
-            sums = np.bincount(place, weights, len(grams)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(sums)], ["gram", "n"])
-
-    return tokens.select("token", "n").mapInArrow(count, "gram long, n long").where("gram != 0").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
 class ByteTrie:
     """Counts of next bytes by context, and their log10 probabilities with escapes and exclusion."""
 
@@ -200,7 +210,7 @@ def gram_scores(counts: DataFrame) -> DataFrame:
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         trie = defaultdict(lambda: defaultdict(int))
-        grams = [gram_bytes(code) for code in rows["gram"].tolist()]
+        grams = [code.to_bytes(ORDER + 1, "big") for code in rows["gram"].tolist()]
         for gram, n in zip(grams, rows["n"].tolist()):
             if n:
                 for start in range(len(gram) - 2):
@@ -212,31 +222,6 @@ def gram_scores(counts: DataFrame) -> DataFrame:
     return counts.groupBy(contexts).applyInPandas(learn, "gram long, score double")
 
 
-def score_tokens(tokens: DataFrame, scores: DataFrame) -> DataFrame:
-    """``token, n, score``: the sum of each marked token's gram scores.
-
-    The gram scores go to the tasks in parts of about ``GRAMS_AT_ONCE``. The sums are stored
-    after each part, so a task has one Python worker and one part at a time.
-    """
-    parts = -(-scores.count() // GRAMS_AT_ONCE)
-    tokens = tokens.select("token", "n", F.lit(0.0).alias("score"))
-    for part in range(parts):
-        rows = scores.where(F.pmod(F.xxhash64("gram"), F.lit(parts)) == part).toArrow().sort_by("gram")
-        sent = tokens.sparkSession.sparkContext.broadcast((rows["gram"].to_numpy(), rows["score"].to_numpy()))
-
-        def add(batches: Iterator[pa.RecordBatch], sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
-            grams, score = sent.value
-            for batch in batches:
-                codes, starts = gram_codes(batch.column(0).to_pylist())
-                at = np.minimum(np.searchsorted(grams, codes), len(grams) - 1)
-                sums = np.add.reduceat(np.where(grams[at] == codes, score[at], 0.0), starts)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(batch.column(2).to_numpy() + sums)], ["token", "n", "score"])
-
-        tokens = stored(tokens.mapInArrow(add, "token binary, n long, score double"))
-        sent.unpersist()
-    return tokens
-
-
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", folds: int = 10) -> DataFrame:
     """Score every text; learn from the documents that are not held out.
 
@@ -249,28 +234,46 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     """
     out = F.coalesce(crc_fold(key, folds) == 0, F.lit(False))
     texts = docs.select(F.col(key).alias("key"), out.alias("held_out"), text_or_empty(text).cast("binary").alias("item"))
-    blocks = cut_into_tokens(texts, leading_words(texts.where("not held_out")))
-    dictionaries = blocks.where("token is not null")
-    tokens = stored(dictionaries.groupBy("token").agg(F.sum("n").alias("n")))
-    scored = score_tokens(tokens, stored(gram_scores(stored(count_grams(tokens))))).withColumn("word", F.expr("substring(token, 2)"))
-    words = scored.groupBy("word").agg(F.sum("n").alias("seen"))
-    n_all, kinds = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("seen") > 0, 1))).first()
-    # A text's end is counted once a text and by class, so it also carries the cost of naming the class.
-    ends = F.octet_length("word") == 0
-    n_texts = scored.where(ends).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    naming = F.when(ends, F.log10((F.col("n") + ALPHA) / (n_texts + ALPHA * len(MARKS)))).otherwise(0.0)
-    values = scored.join(words, "word").select("token", "seen", (F.col("score") + naming).cast("float").alias("score"))
-    known = dictionaries.select("block", "code", "token").join(values, "token").select(F.col("block").alias("of"), "code", "seen", "score")
+    blocks = cut_into_blocks(texts, leading_words(texts.where("not held_out")))
+    words, grams = blocks.where("word is not null"), blocks.where("gram is not null")
+    counts = stored(grams.groupBy("gram").agg(F.sum("n").alias("n")))
+    seen = stored(words.groupBy("word").agg(F.sum("n").alias("seen")))
+    n_all, kinds = seen.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("seen") > 0, 1))).first()
     least = n_all + ALPHA * (kinds + 1)
+    # Only a text's first byte follows nothing but marks, so these grams count the texts of each class.
+    begins = {int.from_bytes(m * ORDER, "big"): m for m in MARKS}
+    context = F.shiftright("gram", 8)
+    n_texts = {begins[c]: n for c, n in counts.where(context.isin(list(begins))).groupBy(context).agg(F.sum("n")).collect()}
+    naming = {m: math.log10((n_texts.get(m, 0) + ALPHA) / (sum(n_texts.values()) + ALPHA * len(MARKS))) for m in MARKS}
+    none = F.lit(None)
+    known = words.join(seen, "word").select(F.col("block").alias("of"), "word", none.cast("long").alias("gram"), F.col("seen").cast("double").alias("value"))
+    known = known.union(grams.join(stored(gram_scores(counts)), "gram").select("block", none.cast("binary"), "gram", "score"))
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        seen, scores = np.zeros(known.num_rows), np.zeros(known.num_rows)
-        seen[known["code"].to_numpy()], scores[known["code"].to_numpy()] = known["seen"].to_numpy(), known["score"].to_numpy()
-        base = np.log10((seen + ALPHA) / least)
-        sums = [(len(c), np.count_nonzero(seen[c]), n_all, base[c].sum(), scores[c].sum()) for c in (unpacked(c.as_py()) for c in rows["codes"])]
+        own = known.filter(pc.is_valid(known["word"]))
+        seen = own["value"].to_numpy()
+        unseen = math.log10(ALPHA / least)
+        values = np.where(seen > 0, np.log10((seen + ALPHA) / least), unseen)
+        base = dict(zip(own["word"].to_pylist(), values.tolist()))
+        own = known.filter(pc.is_valid(known["gram"])).sort_by("gram")
+        grams, scores = own["gram"].to_numpy(), own["value"].to_numpy()
+        unpacker, sums = zstandard.ZstdDecompressor(), []
+        for at in range(0, len(rows), TEXTS_AT_ONCE):
+            bodies = [unpacker.decompress(b) for b in rows["body"].slice(at, TEXTS_AT_ONCE).to_pylist()]
+            total = np.array([naming[b[:1]] for b in bodies])
+            for codes, of in grams_of(bodies):
+                both = codes.view(np.uint64) << np.uint64(16) | of.view(np.uint64)
+                both.sort()
+                codes = (both >> np.uint64(16)).view(np.int64)
+                first, n = runs(codes)
+                each = np.repeat(scores[np.searchsorted(grams, codes[first])], n)
+                total += np.bincount((both & np.uint64(0xFFFF)).view(np.int64), each, len(bodies))
+            for body, value in zip(bodies, total):
+                own = list(map(base.__getitem__, tokens(body)))
+                sums.append((len(own), len(own) - own.count(unseen), n_all, sum(own), value))
         return pa.Table.from_arrays([rows["key"], rows["held_out"], *map(pa.array, zip(*sums))], names)
 
     names = [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     layout = f"`{key}` {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    rows = blocks.where("codes is not null").select("block", "key", "held_out", "codes")
+    rows = blocks.where("body is not null").select("block", "key", "held_out", "body")
     return rows.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(score, layout)

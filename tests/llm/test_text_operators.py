@@ -201,3 +201,13 @@ def test_url_rules_and_labelled_templates(spark):
     assert [rows[i].rule for i in range(8)] == ["net/", "example.net/en/", None, "org/fr/", None, None, None, None]
     assert (rows[0].host, rows[0].path, rows[4].host, rows[5].path) == ("www.a.net", "/x", "", "")
     assert all(rows[100 + i].verdict == ("block" if i % 2 else "allow") for i in range(200))
+
+
+def test_code_length_depends_on_the_order_of_words(spark):
+    line = " ".join(WORDS)
+    mixed = " ".join(random.Random(1).sample(WORDS, len(WORDS)))
+    docs = [(i, line) for i in range(60)]
+    out = [i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 10 == 0][:2]
+    rows = lm_score.score_documents(spark.createDataFrame([*docs, (out[0], line), (out[1], mixed)], "doc_id long, text string")).collect()
+    score = {r.doc_id: (r.base_score, r.score) for r in rows}
+    assert abs(score[out[0]][0] - score[out[1]][0]) < 1e-9 and score[out[0]][1] > score[out[1]][1] + 5
