@@ -3,6 +3,8 @@
 Each language has a dictionary of sample texts. A text is compressed with every dictionary;
 where it is in the dictionary's language, more of it is found there. Texts and samples are
 reduced to lower-case letters first, so that case, digits and marks don't hide their words.
+A long text is compressed in pieces, each with the dictionary: within one piece the text
+itself would soon serve as well as any dictionary, and the languages would come out alike.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_TEXTS = 60  # texts a language's dictionary is made of
 SAMPLE_CHARS = 100_000  # characters of a dictionary
+PIECE_BYTES = 1 << 15  # bytes of a text compressed at a time
 LEVEL = 6
 SURE = 0.1  # the part of a text's size by which the best must be ahead for a score of 1
 UNKNOWN = "und"
@@ -27,6 +30,10 @@ def letters(text: str) -> bytes:
     return NOT_LETTERS.sub(" ", text.lower()).strip().encode("utf-8", "replace")
 
 
+def packed_size(packer: zstandard.ZstdCompressor, body: bytes) -> int:
+    return sum(len(packer.compress(body[at : at + PIECE_BYTES])) for at in range(0, len(body), PIECE_BYTES))
+
+
 def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """A dictionary for each language, from at most ``SAMPLE_TEXTS`` labelled texts of each.
 
@@ -67,7 +74,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
             found, scores = [], []
             for item in batch.column(text):
                 body = letters(item.as_py() or "")
-                sizes = sorted(((len(p.compress(body)), k) for k, p in packers.items()), key=lambda x: x[0]) if body else []
+                sizes = sorted(((packed_size(p, body), k) for k, p in packers.items()), key=lambda x: x[0]) if body else []
                 found.append(sizes[0][1] if sizes else UNKNOWN)
                 ahead = (sizes[1][0] - sizes[0][0]) / sizes[1][0] if len(sizes) > 1 else float(len(sizes))
                 scores.append(min(1.0, ahead / SURE))

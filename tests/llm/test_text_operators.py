@@ -211,3 +211,12 @@ def test_code_length_depends_on_the_order_of_words(spark):
     rows = lm_score.score_documents(spark.createDataFrame([*docs, (out[0], line), (out[1], mixed)], "doc_id long, text string")).collect()
     score = {r.doc_id: (r.base_score, r.score) for r in rows}
     assert abs(score[out[0]][0] - score[out[1]][0]) < 1e-9 and score[out[0]][1] > score[out[1]][1] + 5
+
+
+def test_language_of_a_very_long_text_is_accepted(spark):
+    pick = random.Random(4)
+    words_of = {lang: ["".join(pick.choices(letters, k=7)) for _ in range(4000)] for lang, letters in (("xx", "abcdefghij"), ("yy", "klmnopqrst"))}
+    make = lambda lang, n: " ".join(pick.choices(words_of[lang], k=n))
+    dictionaries = language_id.learn_dictionaries(spark.createDataFrame([(make(lang, 300), lang) for lang in ("xx", "yy") * 60], "text string, lang string"))
+    found = language_id.identify(spark.createDataFrame([(make("yy", 400_000),)], "text string"), dictionaries)
+    assert found.where(language_id.accepted()).first().lang_pred == "yy"
