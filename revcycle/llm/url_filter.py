@@ -9,14 +9,15 @@ before the template does.
 
 from __future__ import annotations
 
+import itertools
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revcycle.llm.common import stored
 
-LEVELS = 4  # segments told apart; the rest of a longer path is one segment
 SUPPORT = 30  # labelled pages that a branch needs to stay apart from its siblings
 APART = 2.6  # standard errors between a branch's and its siblings' shares of bad labels
 SMOOTHING = 20  # labels' worth of the overall share that each template starts with
@@ -43,11 +44,15 @@ def fitting_rule(host: Column, path: Column, rules: list[str]) -> Column:
 
 def learn_templates(paths: DataFrame) -> DataFrame:
     """``host, shape, template, bad_share`` for distinct ``host, shape`` with counts ``labelled, bad``."""
-    parts = F.split(F.substring("shape", 2, 1 << 30), "/", LEVELS)
-    tree = paths.withColumn("template", F.lit(""))
-    for level in range(LEVELS):
+    parts = F.split(F.substring("shape", 2, 1 << 30), "/", -1)
+    tree, ended = paths.withColumn("template", F.lit("")), []
+    for level in itertools.count():
         tree = stored(tree.withColumn("part", F.get(parts, F.lit(level))))
-        branches = tree.where("part is not null").groupBy("host", "template", "part").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
+        ended.append(tree.where("part is null").drop("part"))
+        tree = tree.where("part is not null")
+        if tree.isEmpty():
+            break
+        branches = tree.groupBy("host", "template", "part").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
         parents = branches.groupBy("host", "template").agg(F.count("*").alias("kinds"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
         others = F.col("all_n") - F.col("n")
         share = F.col("all_b") / F.col("all_n")
@@ -55,9 +60,9 @@ def learn_templates(paths: DataFrame) -> DataFrame:
         differs = (F.col("n") >= SUPPORT) & (others > 0) & (F.abs(F.col("b") / F.col("n") - (F.col("all_b") - F.col("b")) / others) > APART * error)
         named = stored(branches.join(parents, ["host", "template"]).where((F.col("kinds") == 1) | F.when((F.col("n") > 0) & (others > 0), differs)))
         names = named.select("host", "template", "part", F.col("part").alias("name"))
-        step = F.when(F.col("part").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
+        step = F.concat(F.lit("/"), F.coalesce("name", F.lit("*")))
         tree = tree.join(names, ["host", "template", "part"], "left").select("host", "shape", "labelled", "bad", F.concat("template", step).alias("template"))
-    tree = stored(tree)
+    tree = stored(reduce(DataFrame.union, ended))
     labelled, bad = tree.agg(F.sum("labelled"), F.sum("bad")).first()
     usual = bad / labelled if labelled else 0.0
     leaves = tree.groupBy("host", "template").agg(((F.sum("bad") + SMOOTHING * usual) / (F.sum("labelled") + SMOOTHING)).alias("bad_share"))

@@ -220,3 +220,11 @@ def test_language_of_a_very_long_text_is_accepted(spark):
     dictionaries = language_id.learn_dictionaries(spark.createDataFrame([(make(lang, 300), lang) for lang in ("xx", "yy") * 60], "text string, lang string"))
     found = language_id.identify(spark.createDataFrame([(make("yy", 400_000),)], "text string"), dictionaries)
     assert found.where(language_id.accepted()).first().lang_pred == "yy"
+
+
+def test_sections_deep_in_a_path_are_told_apart(spark):
+    slug = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    pages = [(i, f"http://h.com/2024/05/06/{'good' if i % 4 else 'bad'}/{slug(i)}") for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 4 == 0) for i in range(300)], "page_id long, bad boolean")
+    rows = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), labels, [], []).collect()
+    assert {(r.page_id % 4 == 0, r.verdict, r.template) for r in rows} == {(True, "block", "/#/#/#/bad/*"), (False, "allow", "/#/#/#/good/*")}
