@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from revcycle.llm import decontaminate, language_id, line_dedup, near_dedup, packing
 from revcycle.llm.common import new_folder
-from revcycle.llm.queries import BITS_APART, SEQUENCE, SHINGLE, ranks_file, table
+from revcycle.llm.queries import BITS_APART, SEQUENCE, SHINGLE, SPECIAL, ranks_file, table
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The pieces of documents that fill the training sequences."""
-    return packing.pack_documents(docs, ranks_file(), SEQUENCE)
+    return packing.pack_documents(docs, ranks_file(), SEQUENCE, special=SPECIAL)
 
 
 STAGES = [

@@ -30,13 +30,15 @@ class PieceIds(dict):
     """Ids of text pieces as little-endian 32-bit numbers, encoded when first asked for.
 
     A piece runs from a space to the next; no token reaches over its ends. The exception is a
-    space with white space on both sides, whose piece has no ids (None) by itself.
+    space with white space on both sides, whose piece has no ids (None) by itself. A text with
+    the name of a token in ``special`` is encoded whole, as the name also ends what is before it.
     """
 
-    def __init__(self, ranks_file: str):
+    def __init__(self, ranks_file: str, special: dict[str, int]):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.special = list(special)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
@@ -49,18 +51,20 @@ class PieceIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        """All ids of a text. Special tokens' names are ordinary text."""
+        """All ids of a text. Names of special tokens that weren't given are ordinary text."""
+        if any(name in text for name in self.special):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         pieces = text.replace(" ", "\0 ").split("\0")
         ids = list(map(self.__getitem__, pieces))
         return self.whole(text) if "\0" in text or None in ids else b"".join(ids)
 
 
-def tokenized(docs: DataFrame, ranks_file: str, key: str, text: str) -> DataFrame:
+def tokenized(docs: DataFrame, ranks_file: str, key: str, text: str, special: dict[str, int]) -> DataFrame:
     """Every row's ids with the document end, its block of the stream and its position there."""
     kind = docs.schema[key].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, position, tokenizer = TaskContext.get().partitionId(), 0, PieceIds(ranks_file)
+        block, position, tokenizer = TaskContext.get().partitionId(), 0, PieceIds(ranks_file, special)
         end = np.array([DOCUMENT_END], "<u4").tobytes()
         for batch in batches:
             ids = [tokenizer.encode(t.as_py()) + end for t in batch.column(1)]
@@ -73,16 +77,17 @@ def tokenized(docs: DataFrame, ranks_file: str, key: str, text: str) -> DataFram
     return docs.select(key, text_or_empty(text)).mapInArrow(encode, f"`{key}` {kind}, block int, position long, doc_tokens long, ids binary")
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, length: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_file: str, length: int = 2048, key: str = "doc_id", text: str = "text", special: dict[str, int] | None = None) -> DataFrame:
     """The pieces of documents that make up sequences of ``length`` tokens.
 
     Returns ``key, start, length, doc_tokens, sequence_id, offset, ids``: where the piece
     begins in its document and in its sequence, its ids as little-endian 32-bit numbers, and
-    the document's ids with its end. Every id lies in exactly one piece. Null and empty texts
+    the document's ids with its end. Every id lies in exactly one piece. Where a text has a name
+    of ``special``, the id given for it stands there; without, such names are ordinary text. Null and empty texts
     are their end alone. Repeated rows and null keys are packed like others, other columns are
     ignored, and an empty table gives no pieces.
     """
-    rows = stored(tokenized(docs, ranks_file, key, text))
+    rows = stored(tokenized(docs, ranks_file, key, text, special or {}))
     # One short row for each task of the first pass, so it fits wherever their states do.
     totals = rows.groupBy("block").agg(F.sum("doc_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))

@@ -13,6 +13,7 @@ from revcycle.llm.common import crc_fold, new_folder, stored, text_or_empty
 SHINGLE, BITS_APART = 4, 4
 SHARDS = 40
 SEQUENCE = 2048
+SPECIAL = {"<|endoftext|>": 50256}  # the byte-level BPE's token beside its ranks
 NEIGHBOUR_RADIUS = 3
 BLOCKED = ["net/", "example.com/de/"]
 ALLOWED = ["example.net/en/", "org/fr/"]
@@ -39,7 +40,7 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document's tokens lie in the training sequences, with a checksum of every piece's ids."""
-    pieces = packing.pack_documents(table(spark, base_dir, "documents"), ranks_file(), SEQUENCE)
+    pieces = packing.pack_documents(table(spark, base_dir, "documents"), ranks_file(), SEQUENCE, special=SPECIAL)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revcycle.llm import decontaminate, fingerprints, language_id, line_dedup, lm_score, near_dedup, packing, sharding, url_filter, warc
 from revcycle.llm.common import new_folder
+from revcycle.llm.queries import SPECIAL
 
 LAYOUT = "doc_id long, text string, lang string, score string, fingerprint string, removed_lines string, block string"
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -228,3 +229,16 @@ def test_sections_deep_in_a_path_are_told_apart(spark):
     labels = spark.createDataFrame([(i, i % 4 == 0) for i in range(300)], "page_id long, bad boolean")
     rows = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), labels, [], []).collect()
     assert {(r.page_id % 4 == 0, r.verdict, r.template) for r in rows} == {(True, "block", "/#/#/#/bad/*"), (False, "allow", "/#/#/#/good/*")}
+
+
+def test_names_of_special_tokens_give_their_ids(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    name = "<|endoftext|>"
+    texts = [name, f"a {name} b", f"a\n {name}  c{name}{name}\n", "a <|endoftext| > b", words(7, 20)]  # made up for this test
+    special = {name: tokenizer.token_to_id(name)}
+    assert special == SPECIAL
+    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), RANKS, 1 << 20, special=special).collect()
+    ids = {p.doc_id: np.frombuffer(p.ids, "<u4").tolist() for p in pieces}
+    assert ids == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, packing.DOCUMENT_END] for i, t in enumerate(texts)}
