@@ -38,16 +38,17 @@ def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang")
     """A dictionary for each language, from at most ``SAMPLE_TEXTS`` labelled texts of each.
 
     The texts are those with the smallest hashes, so that the same rows give the same
-    dictionaries; the language with the most texts comes first. Rows with a null text or
-    language, and texts without letters, are not used.
+    dictionaries; copies of a text count once. The language with the most texts comes first.
+    Rows with a null text or language, and texts without letters, are not used.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    share = {r.lang: 4 * SAMPLE_TEXTS / r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").collect()}
+    place = F.xxhash64("text")
+    distinct = known.select("lang", place.alias("place")).distinct().groupBy("lang").agg(F.count("*").alias("n"))
+    share = {r.lang: 4 * SAMPLE_TEXTS / r.n for r in distinct.orderBy(F.desc("n"), "lang").collect()}
     if not share:
         return {}
     shares = F.create_map(*(F.lit(x) for pair in share.items() for x in pair))
-    place = F.xxhash64("text")
-    near = known.where(F.pmod(place, F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30))  # a few hundred texts of each
+    near = known.where(F.pmod(place, F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30)).distinct()  # a few hundred texts of each
     first = Window.partitionBy("lang").orderBy(F.pmod(place, F.lit(1 << 30)), "text")
     rows = near.withColumn("i", F.row_number().over(first)).where(F.col("i") <= SAMPLE_TEXTS).orderBy("lang", "i")
     samples: dict[str, list[bytes]] = {}

@@ -242,3 +242,12 @@ def test_names_of_special_tokens_give_their_ids(spark):
     pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), RANKS, 1 << 20, special=special).collect()
     ids = {p.doc_id: np.frombuffer(p.ids, "<u4").tolist() for p in pieces}
     assert ids == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, packing.DOCUMENT_END] for i, t in enumerate(texts)}
+
+
+def test_copies_of_one_text_do_not_crowd_out_a_language(spark):
+    make = lambda i: " ".join(random.Random(i).choices(WORDS, k=20))
+    texts = [make(i) for i in range(200)]
+    docs = spark.createDataFrame([(t, "xx") for t in texts + texts[:1] * 100_000], "text string, lang string")
+    learned = language_id.learn_dictionaries(docs)["xx"].decode()
+    whole = [t for t in texts if t in learned]
+    assert len(whole) == language_id.SAMPLE_TEXTS and all(learned.count(t) == 1 for t in whole)
