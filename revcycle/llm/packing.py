@@ -9,6 +9,7 @@ not full, so padding is below one sequence for the whole corpus.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,24 +25,33 @@ DOCUMENT_END = 1
 ID_BYTES = 4
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KNOWN_PIECES = 1 << 20  # pieces whose ids a task remembers
+WHITE_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")  # too long for the split pattern
 
 
 class PieceIds(dict):
     """Ids of text pieces as little-endian 32-bit numbers, encoded when first asked for.
 
     A piece runs from a space to the next; no token reaches over its ends. The exception is a
-    space with white space on both sides, whose piece has no ids (None) by itself. A text with
-    the name of a token in ``special`` is encoded whole, as the name also ends what is before it.
+    space with white space on both sides, whose piece has no ids (None) by itself. Names of
+    the tokens in ``special`` end what is before them and stand for their ids.
     """
 
     def __init__(self, ranks_file: str, special: dict[str, int]):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.special = list(special)
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.special = {name: np.array([i], "<u4").tobytes() for name, i in special.items()}
+        self.names = re.compile("(" + "|".join(map(re.escape, special)) + ")")
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        """The ids of a text encoded at once. Very long white runs are one piece, but for a last character before a word."""
+        ids, at = [], 0
+        for run in WHITE_RUN.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at : run.start()])
+            ids += self.encoding._encode_single_piece(text[run.start() : end])
+            at = end
+        return np.array(ids + self.encoding.encode_ordinary(text[at:]), "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes | None:
         if len(self) >= KNOWN_PIECES:
@@ -53,7 +63,7 @@ class PieceIds(dict):
     def encode(self, text: str) -> bytes:
         """All ids of a text. Names of special tokens that weren't given are ordinary text."""
         if any(name in text for name in self.special):
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+            return b"".join(self.special.get(part) or self.whole(part) for part in self.names.split(text))
         pieces = text.replace(" ", "\0 ").split("\0")
         ids = list(map(self.__getitem__, pieces))
         return self.whole(text) if "\0" in text or None in ids else b"".join(ids)
