@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revcycle.llm import decontaminate, fingerprints, language_id, line_dedup, lm_score, near_dedup, packing, sharding, url_filter, warc
+from revcycle.llm import best_fit, decontaminate, fingerprints, language_id, line_dedup, lm_score, near_dedup, packing, sharding, url_filter, warc
 from revcycle.llm.common import crc_fold, new_folder, stored, text_or_empty
 
 SHINGLE, BITS_APART = 4, 4
 SHARDS = 40
 SEQUENCE = 2048
+WHOLE_SEQUENCE = 1024  # tokens of a sequence that holds whole documents
 SPECIAL = {"<|endoftext|>": 50256}  # the byte-level BPE's token beside its ranks
 NEIGHBOUR_RADIUS = 3
 BLOCKED = ["net/", "example.com/de/"]
@@ -44,6 +45,12 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def whole_document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document lies in sequences that only cut documents longer than themselves, with a checksum of every piece's ids."""
+    pieces = best_fit.pack_whole(table(spark, base_dir, "documents"), ranks_file(), WHOLE_SEQUENCE, special=SPECIAL)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's address is blocked or allowed.
 
