@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from . import versioned
+from .plain_text import spans_lines
 
 # Stands for a quoted empty field while reading; it cannot occur in real text.
 _EMPTY_MARK = "\u0001empty\u0001"
@@ -42,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", spans_lines(spark, path))
         .option("dateFormat", "yyyy-MM-dd")
         .option("emptyValue", _EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", False)
@@ -100,7 +101,7 @@ def scan_csv(
         df = (
             spark.read.option("header", True)
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", spans_lines(spark, *members))
             .option("inferSchema", infer_types)
             .csv(members)
         )

@@ -61,6 +61,10 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _layout(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name.lower(), f.dataType.simpleString()) for f in df.schema.fields]
+
+
 def load_table_replace(
     spark: SparkSession,
     table_name: str,
@@ -76,14 +80,14 @@ def load_table_replace(
     default the ``catalog`` folder of the storage root) and the table is then
     pointed at that folder. Until the switch, readers keep seeing the old
     contents; nothing is deleted. The row count is observed during the copy.
+    Text without a declared ``schema`` gets the types that its values have.
     """
     from ..session import work_path
+    from .plain_text import read_detecting_types
     from .text_files import read_csv
 
     if fmt == "csv":
-        if schema is None:
-            raise ValueError("reading text needs the table's declared schema")
-        df = read_csv(spark, path, schema)
+        df = read_detecting_types(spark, path) if schema is None else read_csv(spark, path, schema)
     else:
         reader = spark.read.format(fmt)
         df = (reader.schema(schema) if schema is not None else reader).load(path)
@@ -93,6 +97,11 @@ def load_table_replace(
     n = store.write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
     location = store.version_path(n).replace("'", "\\'")
     full = f"{_quote(database)}.{_quote(table_name)}" if database else _quote(table_name)
+    if spark.catalog.tableExists(full) and _layout(spark.table(full)) != _layout(df):
+        # The catalog can't change column types in place. Only the entry goes; the files stay.
+        if spark.catalog.getTable(full).tableType != "EXTERNAL":
+            raise ValueError(f"{table_name} has other columns and keeps its own files; drop or rename it first")
+        spark.sql(f"DROP TABLE {full}")
     if spark.catalog.tableExists(full):
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {full}")
@@ -119,6 +128,16 @@ def load_manifest(
     return spark.createDataFrame(rows, LOAD_STATUS)
 
 
+def column_report(spark: SparkSession, tables: list[str], database: str | None = None) -> DataFrame:
+    """``table_name, column_name, data_type, filled`` (rows with a value) for catalog tables."""
+    rows = []
+    for name in tables:
+        df = spark.table(f"{_quote(database)}.{_quote(name)}" if database else _quote(name))
+        filled = df.agg(*[F.count(_quote(c)).alias(f"n{i}") for i, c in enumerate(df.columns)]).first()
+        rows += [(name, f.name, f.dataType.simpleString(), n) for f, n in zip(df.schema.fields, filled)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, filled bigint")
+
+
 def current_folder(spark: SparkSession, path: str) -> str:
     """The newest committed version of a versioned folder, else the folder itself."""
     t = versioned.table(spark, path)
