@@ -66,6 +66,13 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def rename(spark: SparkSession, old: str, new: str) -> bool:
+    """Rename a file; false if the new name is taken."""
+    fs, p = _fs(spark, old)
+    target = spark._jvm.org.apache.hadoop.fs.Path(new)
+    return not fs.exists(target) and bool(fs.rename(p, target))
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     """Read a small text file (a marker or note) through the Hadoop file system."""
     fs, p = _fs(spark, path)
