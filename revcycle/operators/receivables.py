@@ -113,3 +113,27 @@ def forecast_payments(lines: DataFrame, as_of: dt.date) -> DataFrame:
     return latest.join(growth, "source_hospital", "left").select(
         "source_hospital", "service_month", F.col("so_far").alias("paid_to_date"), expected.alias("expected_total")
     )
+
+
+def roll_forward(submissions: DataFrame, remittances: DataFrame) -> DataFrame:
+    """What payers owe each hospital, carried from month to month.
+
+    Charges count in the month in which a claim was sent; payments and adjustments in that
+    of the remittance, if it names a claim that was sent. Months without any have a row too.
+    """
+    nothing = F.lit(0).cast(MONEY_SUM)
+    first_of = lambda day: F.trunc(day, "month").alias("first")
+    charges = submissions.groupBy("source_hospital", first_of("submitted_date")).agg(fm.sum_money(fm.cents("billed_amount")).alias("charges"))
+    adjusted = F.aggregate("adjustments", nothing, lambda total, a: (total + F.coalesce(fm.cents(a["amount"]), F.lit(0))).cast(MONEY_SUM))
+    answers = remittances.groupBy("submission_id", first_of("remittance_date")).agg(fm.sum_money(fm.cents("paid_amount")).alias("payments"), fm.sum_money(adjusted).alias("adjustments"))
+    answers = answers.join(submissions.select("submission_id", "source_hospital"), "submission_id")
+    answers = answers.groupBy("source_hospital", "first").agg(fm.sum_money("payments").alias("payments"), fm.sum_money("adjustments").alias("adjustments"))
+    moved = charges.join(answers, ["source_hospital", "first"], "full")
+    months = moved.groupBy("source_hospital").agg(F.explode(F.sequence(F.min("first"), F.max("first"), F.expr("interval 1 month"))).alias("first"))
+    amounts = {c: _or_zero(F.col(c)) for c in ("charges", "payments", "adjustments")}
+    rows = months.join(moved, ["source_hospital", "first"], "left").withColumns(amounts)
+    change = F.col("charges") - F.col("payments") - F.col("adjustments")
+    so_far = Window.partitionBy("source_hospital").orderBy("first").rowsBetween(Window.unboundedPreceding, 0)
+    closing = F.sum(change.cast(MONEY_SUM)).over(so_far).cast(MONEY_SUM)
+    rows = rows.withColumn("closing", closing).withColumn("opening", (F.col("closing") - change).cast(MONEY_SUM))
+    return rows.select("source_hospital", F.date_format("first", "yyyy-MM").alias("month"), "opening", "charges", "payments", "adjustments", "closing")

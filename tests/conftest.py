@@ -23,6 +23,9 @@ RAW_TABLES = (
     "hospital_b_claims",
     "cpt_codes",
     "patient_snapshots",
+    "hospital_patient_snapshots",
+    "claim_submissions",
+    "remittances",
 )
 
 
