@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import tables
-from ..streaming import claims_latest, daily_revenue, incremental
+from ..streaming import claims_latest, daily_revenue, incremental, overdue
 from ..streaming import sources as stream_sources
 from .staging import warehouse_for
 
@@ -40,6 +40,20 @@ def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_revenue.read_totals(spark, target)
 
 
+def stream_overdue_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims that their payers didn't answer within 90 days, reported as that becomes clear."""
+    target, checkpoint = _roots(spark, base_dir, "overdue_claims_stream")
+    streams = [stream_sources.table_stream(spark, base_dir, name) for name in ("claim_submissions", "remittances")]
+    overdue.start(*streams, target, checkpoint).awaitTermination()
+    return overdue.read(spark, target)
+
+
+STREAM_OVERDUE_CLAIMS_SQL = """WITH c AS (SELECT *, CAST(submitted_date + 90 AS DATE) AS due FROM claim_submissions)
+SELECT submission_id, source_hospital, payer_id, CAST(billed_amount AS DECIMAL(18,2)) AS billed_amount, due AS due_date FROM c
+WHERE due < (SELECT max(remittance_date) FROM remittances)
+  AND NOT EXISTS (SELECT 1 FROM remittances r WHERE r.submission_id = c.submission_id AND r.remittance_date <= due)"""
+
+
 def incremental_transaction_load(
     spark: SparkSession,
     base_dir: str,

@@ -48,6 +48,11 @@ def table_glob(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parq*"
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One raw table as a stream, with its own columns."""
+    return _stream(spark, table_glob(base_dir, name), spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema, None)
+
+
 def claim_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Both hospitals' claim files under ``base_dir`` as one stream."""
     paths, layouts = {}, {}
