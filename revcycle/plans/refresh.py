@@ -23,9 +23,9 @@ from .staging import DEFAULT_AS_OF, warehouse_for
 def nightly_refresh(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Run the whole refresh and return the KPI scorecard of the refreshed claims."""
     wh = warehouse_for(spark, base_dir)
-    staging.extract_patients(spark, base_dir)
-    staging.extract_transactions(spark, base_dir)
-    staging.extract_providers(spark, base_dir)
+    staging.extract_patients(spark, base_dir, strict=True)
+    staging.extract_transactions(spark, base_dir, strict=True)
+    staging.extract_providers(spark, base_dir, strict=True)
     staging.ingest_claim_folder(spark, base_dir)
     staging.clean_patients(spark, base_dir, as_of)
     cleaned_claims = staging.clean_claims(spark, base_dir)

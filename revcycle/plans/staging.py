@@ -44,23 +44,26 @@ def write_extract(spark: SparkSession, wh: Warehouse, name: str, ex: extract.Ext
     return wh.read(name)
 
 
-def extract_patients(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Both hospitals' patients on one layout, tagged, with the cross-hospital ID."""
+def extract_patients(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Both hospitals' patients on one layout, tagged, with the cross-hospital ID.
+
+    With ``strict``, a source that can't be read stops the job before anything is replaced.
+    """
     wh = warehouse_for(spark, base_dir)
-    return write_extract(spark, wh, "extracted_patients", extracted_patients(spark, base_dir, strict=False))
+    return write_extract(spark, wh, "extracted_patients", extracted_patients(spark, base_dir, strict))
 
 
-def extract_transactions(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+def extract_transactions(spark: SparkSession, base_dir: str, start=None, end=None, strict: bool = False) -> DataFrame:
     """Both hospitals' transactions, optionally within a paid-date range."""
     ex = extract.extract_transactions(
-        extract.parquet_readers(spark, base_dir, "transactions"), start=start, end=end
+        extract.parquet_readers(spark, base_dir, "transactions"), start=start, end=end, strict=strict
     )
     return write_extract(spark, warehouse_for(spark, base_dir), "extracted_transactions", ex)
 
 
-def extract_providers(spark: SparkSession, base_dir: str) -> DataFrame:
+def extract_providers(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Both hospitals' providers with a source tag."""
-    ex = extract.extract_providers(extract.parquet_readers(spark, base_dir, "providers"))
+    ex = extract.extract_providers(extract.parquet_readers(spark, base_dir, "providers"), strict)
     return write_extract(spark, warehouse_for(spark, base_dir), "extracted_providers", ex)
 
 

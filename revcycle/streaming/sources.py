@@ -54,11 +54,11 @@ def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def claim_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Both hospitals' claim files under ``base_dir`` as one stream."""
+    """All claim files of both hospitals under ``base_dir`` as one stream, also those that land later."""
     paths, layouts = {}, {}
     for h in schemas.HOSPITALS:
         name = schemas.source_table(h, "claims")
-        paths[h] = table_glob(base_dir, name)
+        paths[h] = f"{base_dir.rstrip('/')}/{h}*claims*.parq*"
         layouts[h] = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema
     return hospital_stream(spark, paths, layouts, schemas.CLAIM_COLUMNS, max_files_per_trigger)
 

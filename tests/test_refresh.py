@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pytest
+
 from revcycle.plans import claims_kpis, refresh, staging
 from revcycle.plans.history import PatientHistoryStore
 from revcycle.plans.staging import warehouse_for
@@ -26,3 +30,16 @@ def test_refresh_twice(spark, tables_dir):
     assert {t.name for t in spark.catalog.listTables()} >= {
         "dim_patients", "dim_providers", "dim_procedures", "dim_date", "fact_transactions", "fact_claims"
     }
+
+
+@pytest.mark.parametrize("missing", ["hospital_b_patients", "hospital_a_providers"])
+def test_a_missing_source_leaves_extracted_tables_as_they_were(spark, sf_small, tmp_path, missing):
+    folder = shutil.copytree(sf_small, tmp_path / "raw", copy_function=shutil.copyfile)
+    written = [staging.extract_patients(spark, str(folder)), staging.extract_transactions(spark, str(folder)), staging.extract_providers(spark, str(folder))]
+    (folder / f"{missing}.parquet").rename(tmp_path / "elsewhere")
+    with pytest.raises(Exception, match="hospital"):
+        refresh.nightly_refresh(spark, str(folder))
+    wh = warehouse_for(spark, str(folder))
+    entity = missing.rsplit("_", 1)[1]
+    before = written[0] if entity == "patients" else written[2]
+    assert _bag(wh.read(f"extracted_{entity}")) == _bag(before)

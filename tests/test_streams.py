@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,15 @@ def test_claims_stream_equals_batch_upsert(spark, tables_dir):
     assert_same_rows(got, want)
 
 
+def test_claim_files_under_new_names_join_the_stream(spark, sf_small, tmp_path):
+    for name in ("hospital_a_claims", "hospital_b_claims"):
+        shutil.copyfile(f"{sf_small}/{name}.parquet", tmp_path / f"{name}.parquet")
+    before = streams.stream_claims_latest(spark, str(tmp_path)).count()
+    late = tables.read_table(spark, sf_small, "hospital_a_claims").limit(3).withColumn("ClaimID", F.concat(F.lit("NEW"), F.monotonically_increasing_id()))
+    late.write.parquet(str(tmp_path / "hospital_a_claims_2025.parquet"))
+    assert streams.stream_claims_latest(spark, str(tmp_path)).count() == before + 3
+
+
 @pytest.mark.parametrize("compact_after", [None, 2])
 def test_claims_stream_any_batching_and_restart(spark, sf_small, tmp_path, compact_after):
     raw_a = tables.read_table(spark, sf_small, "hospital_a_claims")
