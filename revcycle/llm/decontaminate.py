@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 GRAM = 10
+SHORT_GRAM, SHORT_ITEM = 6, 20  # length of grams for items below so many letters, of which one edit could break all longer ones
+HITS_AT_ONCE = 1 << 22  # places of grams that are counted at a time
 EDITS = 0.06  # edits allowed for each character of an item
 BLOCK_CHARS = 1 << 24  # characters of items that one pass over the documents looks for
 SLOTS = 1 << 20  # of the table that finds a gram's places in items
@@ -31,12 +33,15 @@ def plain(text: str | None) -> bytes:
     return b" ".join((text or "").lower().encode("utf-8", "replace").translate(MARKS_TO_SPACES).split())
 
 
-def gram_codes(text: bytes) -> np.ndarray:
-    """A hash of each run of ``GRAM`` bytes, from its first and its last eight."""
-    if len(text) < GRAM:
+def gram_codes(text: bytes, gram: int) -> np.ndarray:
+    """A number for each run of ``gram`` bytes: from its first and its last eight, or all of them if they are fewer."""
+    if len(text) < gram:
         return np.zeros(0, np.uint64)
-    eights = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
-    return (eights[: len(text) - GRAM + 1] * MIX) ^ eights[GRAM - 8 :]
+    n = len(text) - gram + 1
+    eights = np.ndarray((len(text) + 1,), "<u8", text + bytes(8), strides=(1,))
+    if gram < 8:
+        return (eights[:n] << np.uint64(64 - 8 * gram)) * MIX
+    return (eights[:n] * MIX) ^ eights[gram - 8 :][:n]
 
 
 def slot(codes: np.ndarray) -> np.ndarray:
@@ -68,9 +73,9 @@ def edits_within(item: bytes, text: bytes, diagonal: int, reach: int, most: int)
 class ItemIndex:
     """The grams of benchmark items, with their places."""
 
-    def __init__(self, items: list[tuple[int, bytes]]):
-        self.items = items
-        codes = [gram_codes(text) for _, text in items]
+    def __init__(self, items: list[tuple[int, bytes]], gram: int):
+        self.items, self.gram = items, gram
+        codes = [gram_codes(text, gram) for _, text in items]
         every = np.concatenate([np.zeros(0, np.uint64), *codes])
         slots = slot(every)
         order = np.argsort(slots, kind="stable")
@@ -81,13 +86,27 @@ class ItemIndex:
         self.first = np.cumsum(self.n) - self.n
         self.used = self.n > 0
         self.edits = np.array([int(EDITS * len(text)) for _, text in items], np.int64)
-        self.least = np.array([max(1, len(c) - k * GRAM) for c, k in zip(codes, self.edits)], np.int64)
+        self.least = np.array([max(1, len(c) - k * gram) for c, k in zip(codes, self.edits)], np.int64)
 
     def bands(self, text: bytes) -> list[tuple[int, int]]:
         """Items and diagonals around which the text has enough of the item's grams."""
-        codes = gram_codes(text)
+        codes = gram_codes(text, self.gram)
         slots = slot(codes)
         at = np.flatnonzero(self.used[slots])
+        if not len(at):
+            return []
+        total = np.cumsum(self.n[slots[at]])
+        pieces = np.split(at, np.searchsorted(total, np.arange(HITS_AT_ONCE, total[-1], HITS_AT_ONCE)))
+        parts = [self._count(codes, slots, piece, len(text)) for piece in pieces if len(piece)]
+        band, diagonal, count = (np.concatenate(x) for x in zip(*parts))
+        bands, first = np.unique(band, return_index=True)
+        count = np.bincount(np.searchsorted(bands, band), count, len(bands)).astype(np.int64)
+        beside = np.append(np.where(np.diff(bands) == 1, count[1:], 0), 0) if len(bands) else count
+        enough = count + beside >= self.least[bands >> 40]
+        return sorted(zip((bands[enough] >> 40).tolist(), diagonal[first[enough]].tolist()))
+
+    def _count(self, codes: np.ndarray, slots: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bands that grams at some places of a text hit, a diagonal in each, and how often."""
         n = self.n[slots[at]]
         hits = np.repeat(self.first[slots[at]] - (np.cumsum(n) - n), n) + np.arange(n.sum())
         place = np.repeat(at, n)
@@ -95,17 +114,17 @@ class ItemIndex:
         hits, place = hits[same], place[same]
         item, diagonal = self.item[hits], place - self.place[hits]
         # An occurrence's diagonals span at most its edits, so two adjacent bands hold them all.
-        band = (item << 40) + (diagonal + len(text) + (1 << 20)) // (self.edits[item] + 1)
+        band = (item << 40) + (diagonal + length + (1 << 20)) // (self.edits[item] + 1)
         bands, first, count = np.unique(band, return_index=True, return_counts=True)
-        beside = np.append(np.where(np.diff(bands) == 1, count[1:], 0), 0) if len(bands) else count
-        enough = first[count + beside >= self.least[bands >> 40]]
-        return sorted(zip(item[enough].tolist(), diagonal[enough].tolist()))
+        return bands, diagonal[first], count
 
     def matches(self, text: bytes) -> list[tuple[int, int, int]]:
         """``item id, place, edits`` of the items that the text contains, each once."""
         best: dict[int, tuple[int, int]] = {}
         for i, diagonal in self.bands(text):
             item_id, item = self.items[i]
+            if best.get(item_id, (1, 0))[0] == 0:
+                continue  # found without edits, further to the front
             most = int(self.edits[i])
             edits = edits_within(item, text, diagonal, 3 * most + 2, most)
             if edits is not None:
@@ -134,12 +153,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
         items = [(r[0], body) for r in rows if (body := plain(r[1]))]
 
         def search(batches: Iterator[pa.RecordBatch], items: list = items) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex([x for x in items if len(x[1]) >= GRAM])
+            indexes = [
+                ItemIndex([x for x in items if len(x[1]) >= SHORT_ITEM], GRAM),
+                ItemIndex([x for x in items if GRAM <= len(x[1]) < SHORT_ITEM], SHORT_GRAM),
+            ]
             short = [x for x in items if len(x[1]) < GRAM]
             for batch in batches:
                 out = []
                 for i, body in enumerate(map(plain, batch.column(1).to_pylist())):
-                    out += [(i, *m) for m in index.matches(body)]
+                    out += [(i, *m) for index in indexes if index.items for m in index.matches(body)]
                     padded = b" " + body + b" "
                     out += [(i, x, padded.index(b" " + w + b" "), 0) for x, w in short if b" " + w + b" " in padded]
                 rows, ids, places, edits = zip(*out) if out else ((), (), (), ())

@@ -27,7 +27,9 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters(text: str) -> bytes:
-    return NOT_LETTERS.sub(" ", text.lower()).strip().encode("utf-8", "replace")
+    """The words of a text in lower case; nothing where no character is a letter."""
+    words = NOT_LETTERS.sub(" ", text.lower()).strip()
+    return words.encode("utf-8", "replace") if any(map(str.isalpha, words)) else b""
 
 
 def packed_size(packer: zstandard.ZstdCompressor, body: bytes) -> int:
@@ -86,11 +88,6 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
     return docs.mapInArrow(guess, layout)
 
 
-def accepted(text: str = "text", least: float = 0.02, telling: int = 200) -> Column:
-    """Whether a row of ``identify`` has a language and its margin isn't too narrow.
-
-    A margin counts from ``telling`` characters on: in a shorter text even the right
-    dictionary may save no whole byte.
-    """
-    clear = (F.col("score") >= least) | (F.length(text) < telling)
-    return F.coalesce((F.col("lang_pred") != UNKNOWN) & clear, F.lit(False))
+def accepted(least: float = 0.02) -> Column:
+    """Whether a row of ``identify`` has a language and its margin isn't too narrow, for texts of any length."""
+    return F.coalesce((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least), F.lit(False))

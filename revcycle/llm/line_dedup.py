@@ -28,13 +28,15 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     ``removed_lines`` in the input is replaced.
     """
     docs = docs.drop("removed_lines")
+    # Lines are always columns here: a function of lines inside a lambda would be worked out again for each line.
     lines = F.split(F.col(text), "\n", -1)
-    starts = F.sequence(F.lit(1), F.size(lines) - (window - 1))
-    windows = F.transform(starts, lambda i: F.array_join(F.slice(lines, i, window), "\n"))
+    shifted = F.arrays_zip(*(F.slice(lines, i, F.greatest(F.size(lines) - (window - 1), F.lit(0))).alias(f"l{i}") for i in range(1, window + 1)))
+    windows = F.transform(shifted, lambda w: F.concat_ws("\n", *(w[f"l{i}"] for i in range(1, window + 1))))
     body = F.xxhash64(text)
     occurrences = (
         docs.where(F.size(lines) >= window)
-        .select(F.col(key).alias("k"), body.alias("t"), F.posexplode(windows).alias("at", "w"))
+        .select(F.col(key).alias("k"), body.alias("t"), windows.alias("windows"))  # a text is hashed before its rows multiply
+        .select("k", "t", F.posexplode("windows").alias("at", "w"))
         .where(F.col("w").rlike(r"\S"))
         .select("k", "t", "at", F.xxhash64("w").alias("h1"), F.xxhash64(F.lit(1), "w").alias("h2"))
     )
@@ -47,12 +49,14 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     )
     later = occurrences.join(repeated.hint("merge"), ["h1", "h2"]).where(~place.eqNullSafe(F.col("first")))
     covered = stored(later.groupBy("k", "t").agg(F.collect_set("at").alias("starts")))
-    under = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (window - 1))))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), under)
-    joined = docs.join(covered.hint("merge"), F.col(key).eqNullSafe(F.col("k")) & (F.xxhash64(text) == F.col("t")), "left")
+    # Documents travel as lines, which joined again are their text.
+    cut = docs.select(*[F.col(c).alias(f"own_{i}") for i, c in enumerate(docs.columns) if c != text], F.col(key).alias("key"), body.alias("body"), lines.alias("lines"))
+    joined = cut.join(covered.hint("merge"), F.col("key").eqNullSafe(F.col("k")) & (F.col("body") == F.col("t")), "left")
     changed = F.col("starts").isNotNull()
-    left = F.transform(kept, lambda i: F.get(lines, i))
-    return joined.withColumn("left", F.when(changed, left)).select(
-        *[F.when(changed, F.array_join("left", "\n")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns],
-        F.when(changed, F.size(lines) - F.size("left")).otherwise(F.lit(0)).cast("long").alias("removed_lines"),
+    under = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (window - 1))))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), under)
+    left = F.when(changed, F.transform(kept, lambda i: F.get("lines", i))).otherwise(F.col("lines"))
+    return joined.select(
+        *[F.array_join(left, "\n").alias(c) if c == text else F.col(f"own_{i}").alias(c) for i, c in enumerate(docs.columns)],
+        F.when(changed, F.size("lines") - F.size(kept)).otherwise(F.lit(0)).cast("long").alias("removed_lines"),
     )
