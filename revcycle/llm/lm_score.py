@@ -10,21 +10,20 @@ or kind share their contexts. The class is the most frequent word in a text amon
 that most often lead the training texts; naming it is part of the code length.
 
 The model is a table of grams (context and next byte). Documents are cut into blocks, each
-with the distinct grams and words of its texts. These are summed and scored over the whole
-corpus in shuffles, and what each block needs comes back to its documents. No task and no
-machine holds all of the model or the vocabulary.
+with the distinct grams and words of its texts. These travel as packed arrays, one for each
+range of contexts or words: a task sums a range over all blocks, scores it and sends each
+block its own part back. No task and no machine holds all of the model or the vocabulary.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -34,10 +33,10 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from revcycle.llm.common import crc_fold, stored, text_or_empty
 
 ORDER = 5
-BLOCK_BYTES = 48 << 20  # bytes of text after which a new block begins
+BLOCK_BYTES = 16 << 20  # bytes of text after which a new block begins
+RANGES = 1 << 12  # of contexts, and as many of words, that are summed apart
 TEXTS_AT_ONCE = 1 << 10  # texts that a task turns into numbers at a time
-GRAMS_AT_ONCE = 1 << 19  # grams that a task sorts at a time
-ROWS_AT_ONCE = 1 << 16  # words or grams that a task hands over at a time
+GRAMS_AT_ONCE = 1 << 18  # grams that a task sorts at a time
 # Bytes that UTF-8 never has stand before and between words, by the class of the text, and for a word's end as what is predicted.
 MARKS = [bytes([b]) for b in (0xC0, 0xC1, 0xF5, 0xF6, 0xF7, 0xF8, 0xF9, 0xFA, 0xFB, 0xFC, 0xFD, 0xFF)]
 END = b"\xfe"
@@ -107,12 +106,15 @@ class Block:
         self.size = 0
         self.learned: Counter[bytes] = Counter()
         self.held_out: set[bytes] = set()
+        self.classes: Counter[int] = Counter()  # texts that are not held out, by their mark
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, bodies: list[bytes], held_out: np.ndarray) -> None:
         for body, out in zip(bodies, held_out):
             (self.held_out if out else self.learned).update(tokens(body))
             self.size += len(body)
+            if not out:
+                self.classes[body[0]] += 1
         for codes, of in grams_of(bodies):
             both = codes << 1 | held_out[of]
             both.sort()
@@ -127,19 +129,45 @@ class Block:
         first, _ = runs(codes[order])
         return codes[order][first], np.add.reduceat(n[order], first)
 
-    def words(self) -> tuple[list[bytes], list[int]]:
+    def words(self) -> tuple[list[bytes], np.ndarray]:
         found = [*self.learned, *(self.held_out - self.learned.keys())]
-        return found, [self.learned[w] for w in found]
+        return found, np.array([self.learned[w] for w in found], np.int64)
+
+    def packed(self) -> Iterator[tuple[int, bytes]]:
+        """The block's grams and words by range, the words' ranges after the grams'. Contexts with the same last two bytes share a range."""
+        codes, n = self.grams()
+        of = ((codes >> 8 & 0xFFFF) * 40503 & 0xFFFF) % RANGES
+        order = np.argsort(of, kind="stable")
+        for part in np.split(order, runs(of[order])[0][1:]):
+            yield int(of[part[0]]), pack(np.diff(codes[part], prepend=0).tobytes(), n[part])
+        words, n = self.words()
+        by_range = defaultdict(list)
+        for i, word in enumerate(words):
+            by_range[zlib.crc32(word) % RANGES].append(i)
+        for number, part in by_range.items():
+            yield RANGES + number, pack(b"\n".join(words[i] for i in part), n[part])
+
+
+def pack(items: bytes, n: np.ndarray) -> bytes:
+    return zstandard.compress(n.astype("<u8").tobytes() + items + len(n).to_bytes(8, "little"))
+
+
+def unpack(packed: bytes) -> tuple[bytes, np.ndarray]:
+    """The items that were packed, and their numbers."""
+    body = zstandard.decompress(packed)
+    size = 8 * int.from_bytes(body[-8:], "little")
+    return body[size:-8], np.frombuffer(body[:size], "<u8").astype(np.int64)
 
 
 def cut_into_blocks(texts: DataFrame, leads: list[bytes]) -> DataFrame:
     """Texts (``key, held_out, item``) as blocks with their distinct words and grams.
 
-    A block's texts hold ``key, held_out, body`` (marked and compressed); its other rows hold a
-    ``word`` or a ``gram`` and ``n``, how often texts that are not held out have it.
+    A block's texts hold ``key, held_out, body`` (marked and compressed). Other rows hold
+    a ``range`` with its ``packed`` items, or a ``pair`` (a context of one byte and the next byte; from 65,536
+    on, a class mark) and ``n``, how often texts that are not held out have it.
     """
     kind = to_arrow_type(texts.schema["key"].dataType)
-    fields = {"block": pa.int64(), "key": kind, "held_out": pa.bool_(), "body": pa.binary(), "word": pa.binary(), "gram": pa.int64(), "n": pa.int64()}
+    fields = {"block": pa.int64(), "key": kind, "held_out": pa.bool_(), "body": pa.binary(), "range": pa.int32(), "packed": pa.binary(), "pair": pa.int32(), "n": pa.int64()}
     layout = pa.schema(fields.items())
 
     def table(number: int, size: int, **columns: list | np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -148,10 +176,13 @@ def cut_into_blocks(texts: DataFrame, leads: list[bytes]) -> DataFrame:
 
     def contents(number: int, block: Block) -> Iterator[pa.RecordBatch]:
         if block.size:
-            for name, (found, n) in (("word", block.words()), ("gram", block.grams())):
-                for at in range(0, len(found), ROWS_AT_ONCE):
-                    part = found[at : at + ROWS_AT_ONCE]
-                    yield table(number, len(part), **{name: part}, n=n[at : at + ROWS_AT_ONCE])
+            codes, n = block.grams()
+            pairs = np.bincount(codes & 0xFFFF, n, 1 << 16).astype(np.int64)
+            seen = np.flatnonzero(pairs)
+            yield table(number, len(seen), pair=seen, n=pairs[seen])
+            yield table(number, len(block.classes), pair=[(1 << 16) + m for m in block.classes], n=list(block.classes.values()))
+            ranges, packed = zip(*block.packed())
+            yield table(number, len(ranges), range=ranges, packed=packed)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, block, packer = TaskContext.get().partitionId() << 32, Block(), zstandard.ZstdCompressor()
@@ -196,30 +227,39 @@ class ByteTrie:
         return self.after[context]
 
 
-def gram_scores(counts: DataFrame) -> DataFrame:
-    """``gram, score``: the log10 probability of every gram's last byte after the others, learned from ``gram, n``.
+def known_items(ranges: DataFrame, common: dict[bytes, dict[int, int]]) -> DataFrame:
+    """What is known of each block's items: ``block, range, packed, values`` and, once for each range of words, ``total, kinds``.
 
-    The trie is cut by the last two bytes of the contexts: longer contexts stay together
-    with all that they escape to but the shortest, which every task gets (at most 65,536
-    counts, as they have one byte or none).
+    Values are the log10 probabilities of grams' last bytes after the others, or how often
+    words were seen in training. ``common`` has the counts after contexts of one byte or none;
+    longer contexts stay together with all that they escape to but these.
     """
-    common: dict[bytes, dict[int, int]] = {b"": defaultdict(int)}
-    for pair, n in counts.where("n > 0").groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFF))).agg(F.sum("n")).collect():
-        common.setdefault(bytes([pair >> 8]), {})[pair & 0xFF] = n
-        common[b""][pair & 0xFF] += n
-
-    def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        trie = defaultdict(lambda: defaultdict(int))
-        grams = [code.to_bytes(ORDER + 1, "big") for code in rows["gram"].tolist()]
-        for gram, n in zip(grams, rows["n"].tolist()):
-            if n:
-                for start in range(len(gram) - 2):
-                    trie[gram[start:-1]][gram[-1]] += n
-        model = ByteTrie(dict(trie) | common)
-        return pd.DataFrame({"gram": rows["gram"], "score": [model.log10(g) for g in grams]})
 
-    contexts = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
-    return counts.groupBy(contexts).applyInPandas(learn, "gram long, score double")
+    def learn(rows: pa.Table) -> pa.Table:
+        items, numbers = zip(*map(unpack, rows["packed"].to_pylist()))
+        n, total, kinds = np.concatenate(numbers), 0, 0
+        if rows["range"][0].as_py() < RANGES:
+            codes, place = np.unique(np.concatenate([np.frombuffer(i, np.int64).cumsum() for i in items]), return_inverse=True)
+            sums = np.bincount(place, n).astype(np.int64)
+            trie = defaultdict(lambda: defaultdict(int))
+            grams = [code.to_bytes(ORDER + 1, "big") for code in codes.tolist()]
+            for gram, count in zip(grams, sums.tolist()):
+                if count:
+                    for start in range(len(gram) - 2):
+                        trie[gram[start:-1]][gram[-1]] += count
+            model = ByteTrie(dict(trie) | common)
+            values = np.array([model.log10(g) for g in grams])[place]
+        else:
+            words = pa.array([w for i in items for w in i.split(b"\n")], pa.binary()).dictionary_encode()
+            place = words.indices.to_numpy()
+            sums = np.bincount(place, n)
+            total, kinds = int(sums.sum()), int((sums > 0).sum())
+            values = sums[place]
+        parts = [v.astype("<f8").tobytes() for v in np.split(values, np.cumsum([len(x) for x in numbers])[:-1])]
+        once = [[x] + [0] * (len(rows) - 1) for x in (total, kinds)]
+        return pa.Table.from_arrays([rows["block"], rows["range"], rows["packed"], pa.array(parts, pa.binary()), *map(pa.array, once)], ["block", "range", "packed", "values", "total", "kinds"])
+
+    return stored(ranges.groupBy("range").applyInArrow(learn, "block long, range int, packed binary, values binary, total long, kinds long"))
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", folds: int = 10) -> DataFrame:
@@ -235,28 +275,29 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     out = F.coalesce(crc_fold(key, folds) == 0, F.lit(False))
     texts = docs.select(F.col(key).alias("key"), out.alias("held_out"), text_or_empty(text).cast("binary").alias("item"))
     blocks = cut_into_blocks(texts, leading_words(texts.where("not held_out")))
-    words, grams = blocks.where("word is not null"), blocks.where("gram is not null")
-    counts = stored(grams.groupBy("gram").agg(F.sum("n").alias("n")))
-    seen = stored(words.groupBy("word").agg(F.sum("n").alias("seen")))
-    n_all, kinds = seen.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("seen") > 0, 1))).first()
+    pairs = {r.pair: r.n for r in blocks.where("pair is not null").groupBy("pair").agg(F.sum("n").alias("n")).collect()}  # at most 65,792
+    common: dict[bytes, dict[int, int]] = {b"": {}}
+    for pair, n in pairs.items():
+        if pair < 1 << 16:
+            common.setdefault(bytes([pair >> 8]), {})[pair & 0xFF] = n
+            common[b""][pair & 0xFF] = common[b""].get(pair & 0xFF, 0) + n
+    known = known_items(blocks.where("range is not null").select("block", "range", "packed"), common)
+    n_all, kinds = known.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     least = n_all + ALPHA * (kinds + 1)
-    # Only a text's first byte follows nothing but marks, so these grams count the texts of each class.
-    begins = {int.from_bytes(m * ORDER, "big"): m for m in MARKS}
-    context = F.shiftright("gram", 8)
-    n_texts = {begins[c]: n for c, n in counts.where(context.isin(list(begins))).groupBy(context).agg(F.sum("n")).collect()}
-    naming = {m: math.log10((n_texts.get(m, 0) + ALPHA) / (sum(n_texts.values()) + ALPHA * len(MARKS))) for m in MARKS}
-    none = F.lit(None)
-    known = words.join(seen, "word").select(F.col("block").alias("of"), "word", none.cast("long").alias("gram"), F.col("seen").cast("double").alias("value"))
-    known = known.union(grams.join(stored(gram_scores(counts)), "gram").select("block", none.cast("binary"), "gram", "score"))
+    n_texts = {m: pairs.get((1 << 16) + m[0], 0) for m in MARKS}
+    naming = {m: math.log10((n + ALPHA) / (sum(n_texts.values()) + ALPHA * len(MARKS))) for m, n in n_texts.items()}
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        own = known.filter(pc.is_valid(known["word"]))
-        seen = own["value"].to_numpy()
-        unseen = math.log10(ALPHA / least)
-        values = np.where(seen > 0, np.log10((seen + ALPHA) / least), unseen)
-        base = dict(zip(own["word"].to_pylist(), values.tolist()))
-        own = known.filter(pc.is_valid(known["gram"])).sort_by("gram")
-        grams, scores = own["gram"].to_numpy(), own["value"].to_numpy()
+        unseen, base, own = math.log10(ALPHA / least), {}, []
+        for number, packed, values in zip(*(known[c].to_pylist() for c in ("range", "packed", "values"))):
+            items, values = unpack(packed)[0], np.frombuffer(values, "<f8")
+            if number < RANGES:
+                own.append((np.frombuffer(items, np.int64).cumsum(), values))
+            else:
+                base.update(zip(items.split(b"\n"), np.where(values > 0, np.log10((values + ALPHA) / least), unseen).tolist()))
+        grams, scores = (np.concatenate(x) for x in zip(*own))
+        order = np.argsort(grams)
+        grams, scores = grams[order], scores[order]
         unpacker, sums = zstandard.ZstdDecompressor(), []
         for at in range(0, len(rows), TEXTS_AT_ONCE):
             bodies = [unpacker.decompress(b) for b in rows["body"].slice(at, TEXTS_AT_ONCE).to_pylist()]
@@ -276,4 +317,4 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     names = [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     layout = f"`{key}` {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     rows = blocks.where("body is not null").select("block", "key", "held_out", "body")
-    return rows.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(score, layout)
+    return rows.groupBy("block").cogroup(known.select("block", "range", "packed", "values").groupBy("block")).applyInArrow(score, layout)
