@@ -42,6 +42,7 @@ MARKS = [bytes([b]) for b in (0xC0, 0xC1, 0xF5, 0xF6, 0xF7, 0xF8, 0xF9, 0xFA, 0x
 END = b"\xfe"
 PREDICTED = np.array([END[0] if bytes([b]) in MARKS else b for b in range(256)], np.int64)
 SYMBOLS = 256 - len(MARKS)  # what may follow a context: UTF-8's bytes and the end mark
+SCORES, COUNTS = "<f4", "<i8"  # how grams' scores and words' counts travel
 ALPHA = 0.1  # smoothing of the unigram baseline
 
 
@@ -255,7 +256,8 @@ def known_items(ranges: DataFrame, common: dict[bytes, dict[int, int]]) -> DataF
             sums = np.bincount(place, n)
             total, kinds = int(sums.sum()), int((sums > 0).sum())
             values = sums[place]
-        parts = [v.astype("<f8").tobytes() for v in np.split(values, np.cumsum([len(x) for x in numbers])[:-1])]
+        kind = SCORES if rows["range"][0].as_py() < RANGES else COUNTS
+        parts = [v.astype(kind).tobytes() for v in np.split(values, np.cumsum([len(x) for x in numbers])[:-1])]
         once = [[x] + [0] * (len(rows) - 1) for x in (total, kinds)]
         return pa.Table.from_arrays([rows["block"], rows["range"], rows["packed"], pa.array(parts, pa.binary()), *map(pa.array, once)], ["block", "range", "packed", "values", "total", "kinds"])
 
@@ -290,14 +292,14 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
         unseen, base, own = math.log10(ALPHA / least), {}, []
         for number, packed, values in zip(*(known[c].to_pylist() for c in ("range", "packed", "values"))):
-            items, values = unpack(packed)[0], np.frombuffer(values, "<f8")
+            items, values = unpack(packed)[0], np.frombuffer(values, SCORES if number < RANGES else COUNTS)
             if number < RANGES:
                 own.append((np.frombuffer(items, np.int64).cumsum(), values))
             else:
                 base.update(zip(items.split(b"\n"), np.where(values > 0, np.log10((values + ALPHA) / least), unseen).tolist()))
         grams, scores = (np.concatenate(x) for x in zip(*own))
         order = np.argsort(grams)
-        grams, scores = grams[order], scores[order]
+        grams, scores = grams[order], scores[order].astype(float)
         unpacker, sums = zstandard.ZstdDecompressor(), []
         for at in range(0, len(rows), TEXTS_AT_ONCE):
             bodies = [unpacker.decompress(b) for b in rows["body"].slice(at, TEXTS_AT_ONCE).to_pylist()]
