@@ -4,7 +4,8 @@ For each host, paths form a tree of segments. Numbers within a segment vary, so
 ``#``. Level by level, branches whose labels don't tell them from their siblings, or that
 few pages have, are merged into ``*``. What is left of a path is its template, and a template is
 rejected where the smoothed share of bad labels is high. A rule, where one fits, decides
-before the template does.
+before the template does. Branches with too few labelled pages to tell any of their paths apart
+are finished in one step, however deep they are.
 """
 
 from __future__ import annotations
@@ -42,14 +43,28 @@ def fitting_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return found
 
 
+def finish_small(tree: DataFrame, level: int) -> DataFrame:
+    """Templates of paths in branches below ``SUPPORT``: from ``level`` on, a segment stays if all paths that reach it share it."""
+    rest = F.slice("parts", level + 1, F.greatest(F.size("parts") - level, F.lit(0)))
+    segments = tree.select("host", "template", F.posexplode(rest).alias("at", "part")).groupBy("host", "template", "at").agg(F.min("part").alias("least"), F.max("part").alias("most"))
+    name = F.when(F.col("least") == F.col("most"), F.col("least")).otherwise("*")
+    names = segments.groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct("at", name.alias("name")))).alias("names"))  # as many as the deepest path has
+    own = F.slice(F.col("names.name"), F.lit(1), F.size(rest))
+    tail = F.when(F.size(rest) > 0, F.concat(F.lit("/"), F.array_join(own, "/"))).otherwise("")
+    return tree.join(names, ["host", "template"], "left").select("host", "shape", "labelled", "bad", F.concat("template", tail).alias("template"))
+
+
 def learn_templates(paths: DataFrame) -> DataFrame:
     """``host, shape, template, bad_share`` for distinct ``host, shape`` with counts ``labelled, bad``."""
-    parts = F.split(F.substring("shape", 2, 1 << 30), "/", -1)
+    columns = ["host", "shape", "labelled", "bad", "template"]
     tree, ended = paths.withColumn("template", F.lit("")), []
     for level in itertools.count():
-        tree = stored(tree.withColumn("part", F.get(parts, F.lit(level))))
-        ended.append(tree.where("part is null").drop("part"))
-        tree = tree.where("part is not null")
+        sizes = tree.groupBy("host", "template").agg(F.sum("labelled").alias("below"))
+        parts = F.split(F.substring("shape", 2, 1 << 30), "/", -1)
+        tree = stored(tree.join(sizes, ["host", "template"]).withColumn("parts", parts).withColumn("part", F.get("parts", F.lit(level))))
+        large = F.col("below") >= SUPPORT
+        ended += [finish_small(tree.where(~large), level), tree.where(large & F.col("part").isNull()).select(columns)]
+        tree = tree.where(large & F.col("part").isNotNull())
         if tree.isEmpty():
             break
         branches = tree.groupBy("host", "template", "part").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
@@ -62,7 +77,7 @@ def learn_templates(paths: DataFrame) -> DataFrame:
         names = named.select("host", "template", "part", F.col("part").alias("name"))
         step = F.concat(F.lit("/"), F.coalesce("name", F.lit("*")))
         tree = tree.join(names, ["host", "template", "part"], "left").select("host", "shape", "labelled", "bad", F.concat("template", step).alias("template"))
-    tree = stored(reduce(DataFrame.union, ended))
+    tree = stored(reduce(DataFrame.unionByName, ended))
     labelled, bad = tree.agg(F.sum("labelled"), F.sum("bad")).first()
     usual = bad / labelled if labelled else 0.0
     leaves = tree.groupBy("host", "template").agg(((F.sum("bad") + SMOOTHING * usual) / (F.sum("labelled") + SMOOTHING)).alias("bad_share"))

@@ -8,7 +8,8 @@ the manifest lists are part of the archive. A task that is run again writes the
 under other temporary names, and the manifest takes the names of the attempt that counted.
 
 Of records with equal payloads, the one with the smallest id holds it and the others refer
-to it (revisit records).
+to it (revisit records). A record's content begins with the head of an HTTP answer, as readers
+of web archives expect; lengths and digests of payloads leave it out.
 """
 
 from __future__ import annotations
@@ -32,25 +33,28 @@ FILE_BYTES = 64 << 20
 RECORD_DATE = "1970-01-01T00:00:00Z"  # fixed, so that equal input gives equal files
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_BYTES = 1 << 20
+PAGE = "urn:page:"  # begins the names of records whose page has an id
 
 
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(key: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One record with its headers; a revisit has no content of its own."""
+def record(name: str, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+    """One record with its headers; a revisit has no payload of its own."""
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{key}>",
+        "WARC-Record-ID": f"<{name}>",
         "WARC-Date": RECORD_DATE,
         "WARC-Target-URI": quote(url or "", safe="%/:=&?~#+!$,;'@()*[]"),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "X-Payload-Length": str(len(payload)),
+        "Content-Type": "application/http; msgtype=response",
     }
     if refers_to is not None:
-        headers |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": PROFILE}
-    content = payload if refers_to is None else b""
+        headers |= {"WARC-Refers-To": f"<{PAGE}{refers_to}>", "WARC-Profile": PROFILE}
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    content = head.encode() + (payload if refers_to is None else b"")
     lines = [f"{k}: {v}" for k, v in (headers | {"Content-Length": str(len(content))}).items()]
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + content + b"\r\n\r\n"
 
@@ -62,19 +66,20 @@ def opened(path: str) -> tuple[pa.fs.FileSystem, str]:
 def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", body: str = "html", shared_from: int = 0, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write one record a row below ``folder``; return the manifest ``file, records, bytes``.
 
-    Payloads of at least ``shared_from`` bytes are stored once. A null payload is empty. Rows
-    with a null key have no name to be found by and are not written. Rows that repeat a
-    key are records each. Other columns are ignored; an empty table gives an empty manifest.
+    Payloads of at least ``shared_from`` bytes are stored once. A null payload is empty. A row
+    with a null key is named by its digest and place; it refers to a row with a key and an equal payload,
+    and holds its payload where there is none. Rows that repeat a key are records each. Other columns are ignored; an empty table gives an empty manifest.
     """
     content = F.coalesce(F.col(body), F.lit("")).cast("binary")
-    rows = pages.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(url).cast("string").alias("url"), content.alias("payload"))
-    digests = stored(rows.select("key", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size")).where(F.col("size") >= shared_from))
+    rows = pages.select(F.col(key).cast("long").alias("key"), F.col(url).cast("string").alias("url"), content.alias("payload"))
+    rows = rows.withColumn("spread", F.when(F.col("key").isNull(), F.xxhash64("payload", "url")).otherwise(0))  # many null keys fill many ranges
+    digests = stored(rows.select("key", "spread", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size")).where(F.col("size") >= shared_from))
     shared = stored(digests.groupBy("digest", "size").agg(F.min("key").alias("holder"), F.count("*").alias("n")).where("n > 1"))
-    refers = digests.join(shared, ["digest", "size"]).where("key != holder").select("key", "digest", F.col("holder").alias("refers_to")).distinct()
+    refers = digests.join(shared, ["digest", "size"]).where("holder is not null and not key <=> holder").select("key", "spread", "digest", F.col("holder").alias("refers_to")).distinct()
     # A page's references travel as rows of their own, just before the page, so payloads are shuffled once.
-    notes = refers.select("key", F.col("digest").alias("url"), F.lit(None).cast("binary").alias("payload"), "refers_to")
+    notes = refers.select("key", F.col("digest").alias("url"), F.lit(None).cast("binary").alias("payload"), "spread", "refers_to")
     ordered = rows.withColumn("refers_to", F.lit(None).cast("long")).union(notes)
-    ordered = ordered.repartitionByRange("key").sortWithinPartitions("key", F.col("payload").isNotNull(), F.sha1("payload"))
+    ordered = ordered.repartitionByRange("key", "spread").sortWithinPartitions("key", "spread", F.col("payload").isNotNull(), F.sha1("payload"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number, made = TaskContext.get().partitionId(), 0, []
@@ -87,18 +92,21 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
             store.move(name, opened(final)[1])
             made.append((final, count, size))
 
-        attempt, refers = uuid.uuid4().hex[:12], {}
+        attempt, page, refers = uuid.uuid4().hex[:12], None, {}
         for batch in batches:
             for row in batch.to_pylist():
+                if page != (row["key"], row["spread"]):
+                    page, refers = (row["key"], row["spread"]), {}
                 if row["payload"] is None:
-                    refers = {**(refers if refers.get("key") == row["key"] else {"key": row["key"]}), row["url"]: row["refers_to"]}
+                    refers[row["url"]] = row["refers_to"]
                     continue
-                holder = refers.get(hashlib.sha1(row["payload"]).hexdigest()) if refers.get("key") == row["key"] else None
+                digest = hashlib.sha1(row["payload"]).hexdigest()
+                name_of = f"{PAGE}{row['key']}" if row["key"] is not None else f"urn:sha1:{digest}:{task}.{number}.{count if target else 0}"
                 if target is None:
                     store, name = opened(f"{folder}/.writing-{task:06d}-{number:05d}-{attempt}")
                     target, count, size = store.open_output_stream(name, compression=None), 0, 0
                 packer = zlib.compressobj(wbits=31)
-                member = packer.compress(record(row["key"], row["url"], row["payload"], holder)) + packer.flush()
+                member = packer.compress(record(name_of, row["url"], row["payload"], refers.get(digest))) + packer.flush()
                 target.write(member)
                 count, size = count + 1, size + len(member)
                 if size >= file_bytes:
@@ -131,10 +139,10 @@ def members(path: str) -> Iterator[bytes]:
 
 
 def parsed(member: bytes) -> tuple[dict[str, str], bytes]:
-    """A record's headers and content."""
+    """A record's headers and payload."""
     head, _, rest = member.partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return headers, rest[: int(headers["Content-Length"])]
+    return headers, rest[: int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
 def read_archive(manifest: DataFrame) -> DataFrame:
@@ -143,7 +151,7 @@ def read_archive(manifest: DataFrame) -> DataFrame:
     The payload of a revisit is null; its length and digest are those of the record it refers
     to. A response whose payload doesn't match its digest raises an error.
     """
-    number = lambda name: int(name.removesuffix(">").rpartition(":")[2])
+    number = lambda name: int(name[len(PAGE) + 1 : -1]) if name.startswith(f"<{PAGE}") else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"]

@@ -251,3 +251,62 @@ def test_copies_of_one_text_do_not_crowd_out_a_language(spark):
     learned = language_id.learn_dictionaries(docs)["xx"].decode()
     whole = [t for t in texts if t in learned]
     assert len(whole) == language_id.SAMPLE_TEXTS and all(learned.count(t) == 1 for t in whole)
+
+
+def plain_templates(paths, labels):
+    """Templates of paths (lists of segments) by walking the tree one branch at a time."""
+    done = {}
+
+    def walk(members, level, template):
+        done.update({m: template for m in members if len(paths[m]) == level})
+        members = [m for m in members if len(paths[m]) > level]
+        branches = {}
+        for m in members:
+            branches.setdefault(paths[m][level], []).append(m)
+        count = lambda ms: (sum(labels[m] is not None for m in ms), sum(bool(labels[m]) for m in ms))
+        all_n, all_b = count(members)
+        merged = []
+        for part, ms in branches.items():
+            n, b = count(ms)
+            others = all_n - n
+            stays = len(branches) == 1
+            if not stays and n >= url_filter.SUPPORT and others:
+                share = all_b / all_n
+                error = (share * (1 - share) * (1 / n + 1 / others)) ** 0.5
+                stays = abs(b / n - (all_b - b) / others) > url_filter.APART * error
+            if stays:
+                walk(ms, level + 1, f"{template}/{part}")
+            else:
+                merged += ms
+        if merged:
+            walk(merged, level + 1, f"{template}/*")
+
+    walk(range(len(paths)), 0, "")
+    return done
+
+
+def test_templates_equal_those_of_a_plain_walk(spark):
+    pick = random.Random(8)
+    paths = [[pick.choice("abc") for _ in range(pick.randrange(1, 7))] for _ in range(1500)] + [["trap"] * 3 + [c] + ["x"] * 500 for c in "pq"]
+    labels = [pick.random() < (0.9 if p[0] == "a" and p[1:2] == ["b"] else 0.1) if pick.random() < 0.5 else None for p in paths]
+    pages = spark.createDataFrame([(i, "http://h.com/" + "/".join(p)) for i, p in enumerate(paths)], "page_id long, url string")
+    marks = spark.createDataFrame([(i, x) for i, x in enumerate(labels) if x is not None], "page_id long, bad boolean")
+    found = {r.page_id: r.template for r in url_filter.judge_urls(pages, marks, [], []).collect()}
+    assert found == plain_templates(paths, labels)
+
+
+def test_addresses_and_archives_of_empty_tables_and_clashing_columns(spark):
+    layout = "page_id long, url string, html string, host string, key string, payload int, part string, digest string, spread string"
+    for rows in ([], [(1, "http://a/b", "x", "h", "k", 1, "p", "d", "s")] * 2):  # made up for this test
+        pages = spark.createDataFrame(rows, layout)
+        judged = url_filter.judge_urls(pages, spark.createDataFrame([], "page_id long, bad boolean"), [], [])
+        assert [(r.host, r.verdict) for r in judged.collect()] == [("a", "allow")] * len(rows)
+        read = warc.read_archive(warc.write_archive(pages, new_folder(spark, "test")))
+        assert [(r.key, r.record_type) for r in read.collect()] == [(1, "response")] * len(rows)
+
+
+def test_pages_without_an_id_are_archived(spark):
+    pages = [(None, "http://a", "same"), (7, "http://b", "same"), (None, "http://c", "own"), (None, "http://c", "own"), (None, None, None)]
+    manifest = warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), new_folder(spark, "test"))
+    rows = [(r.key, r.record_type, r.refers_to, r.payload_bytes, r.payload and bytes(r.payload)) for r in warc.read_archive(manifest).collect()]
+    assert sorted(rows, key=str) == sorted([(None, "revisit", 7, 4, None), (7, "response", None, 4, b"same"), (None, "response", None, 3, b"own"), (None, "response", None, 3, b"own"), (None, "response", None, 0, b"")], key=str)
