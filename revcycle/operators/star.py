@@ -130,9 +130,25 @@ class StarDims:
 
 
 def fact_transactions_rows(transactions: DataFrame, dims: StarDims) -> DataFrame:
-    """One row per service line with keys, amounts in cents and payment status."""
-    resolved = _resolve(transactions, dims)
-    staged = resolved.select(
+    """One row per service line with keys, amounts in cents and payment status.
+
+    Lines are numbered before the lookups, so that finding the key ranges reads the
+    lines' order columns only and the joins run once.
+    """
+    lines = transactions.select(
+        "transactionid",
+        "patientid",
+        "providerid",
+        "procedurecode",
+        "paiddate",
+        "paidamount",
+        "amount",
+        "amounttype",
+        "source_hospital",
+    )
+    keyed = assign_keys(lines, ["source_hospital", "transactionid"], "transaction_key")
+    return _resolve(keyed, dims).select(
+        "transaction_key",
         "transactionid",
         "patient_key",
         "provider_key",
@@ -143,9 +159,6 @@ def fact_transactions_rows(transactions: DataFrame, dims: StarDims) -> DataFrame
         F.col("amounttype").alias("payment_status"),
         "source_hospital",
     )
-    return assign_keys(staged, ["source_hospital", "transactionid"], "transaction_key").select(
-        *schemas.FACT_TRANSACTIONS.fieldNames()
-    )
 
 
 LANDED_POSITION = "__landed_position"
@@ -169,23 +182,7 @@ def fact_claims_rows(cleaned_claims: DataFrame, dims: StarDims) -> DataFrame:
     :func:`with_landed_position`), rows tied on the key order are numbered in
     landed order; otherwise ties take consecutive keys in an arbitrary order.
     """
-    resolved = _resolve(cleaned_claims, dims)
     tiebreak = [LANDED_POSITION] if LANDED_POSITION in cleaned_claims.columns else []
-    staged = resolved.select(
-        "claimid",
-        "patient_key",
-        "provider_key",
-        "procedure_key",
-        fd.date_key(F.col("claim_date")).alias("date_key"),
-        "claim_amount",
-        "paid_amount",
-        "claim_status",
-        "claim_date",
-        "modified_date",
-        "paid_date",
-        "source_hospital",
-        *tiebreak,
-    )
     order = [
         "source_hospital",
         "claimid",
@@ -195,4 +192,6 @@ def fact_claims_rows(cleaned_claims: DataFrame, dims: StarDims) -> DataFrame:
         "claim_amount",
         *tiebreak,
     ]
-    return assign_keys(staged, order, "claim_key").select(*schemas.FACT_CLAIMS.fieldNames())
+    claims = cleaned_claims.select(*order, "patientid", "providerid", "procedurecode", "claim_date", "paid_date")
+    keyed = _resolve(assign_keys(claims, order, "claim_key"), dims)
+    return keyed.withColumn("date_key", fd.date_key(F.col("claim_date"))).select(*schemas.FACT_CLAIMS.fieldNames())
