@@ -90,8 +90,9 @@ def climb(nodes: DataFrame, largest: int) -> DataFrame:
     rows = stored(rows.select(*kept, "node", "block", "inside", "left", "top", "proof"))
     blocks = rows.where("inside = 0").select("tree", F.col("block").alias("at"), F.col("left").alias("n"), F.col("top").alias("node"))
     above = stored(climb(blocks.withColumn("of", F.col("at")), -(-largest // size)))
-    above = above.select(F.col("tree").alias("tree_above"), "of", F.col("top").alias("root"), F.col("proof").alias("rest"))
-    joined = rows.join(broadcast_if_small(above), (F.col("tree") == F.col("tree_above")) & (F.col("block") == F.col("of")))
+    # These rows may be blocks themselves and have an ``of`` of their own.
+    above = above.select(F.col("tree").alias("tree_above"), F.col("of").alias("block_above"), F.col("top").alias("root"), F.col("proof").alias("rest"))
+    joined = rows.join(broadcast_if_small(above), (F.col("tree") == F.col("tree_above")) & (F.col("block") == F.col("block_above")))
     return joined.select(*kept, "node", F.col("root").alias("top"), F.concat("proof", "rest").alias("proof"))
 
 

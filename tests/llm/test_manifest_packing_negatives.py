@@ -57,6 +57,13 @@ def test_manifest_equals_brute_force(spark):
     assert all(r.again == root and r.tree == "t" for r in checked)
 
 
+def test_blocks_of_blocks_give_the_same_tree(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "x", "big" if i else None) for i in range(30)], "doc_id long, text string, source string")
+    want = {tuple(r) for r in manifest(rows).select("doc_id", "subroot", "root", merkle.proof_digest(F.col("proof"))).collect()}
+    monkeypatch.setattr(merkle, "LEVELS", 1)  # 29 rows then take four rounds
+    assert {tuple(r) for r in manifest(rows).select("doc_id", "subroot", "root", merkle.proof_digest(F.col("proof"))).collect()} == want
+
+
 def test_changed_rows_do_not_give_the_root(spark):
     rows = manifest(spark.createDataFrame([(1, "a", "s"), (2, "b", "s"), (3, "c", "t")], "doc_id long, text string, source string"))
     other = merkle.leaf_digest(F.col("doc_id"), F.lit("b"))
