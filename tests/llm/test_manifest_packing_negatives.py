@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -129,7 +130,8 @@ def test_whole_documents_read_back_from_their_sequences(spark):
         own = sorted(of[i], key=lambda p: p.piece)
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, best_fit.DOCUMENT_END]
         assert b"".join(bytes(p.ids) for p in own) == np.array(ids, "<u4").tobytes()
-        assert [(p.piece, p.start) for p in own] == [(n, 64 * n) for n in range(-(-len(ids) // 64))]
+        starts = [0, *range(len(ids) % 64 or 64, len(ids), 64)]  # only the first piece may be shorter
+        assert [(p.piece, p.start, p.length) for p in own] == [(n, a, b - a) for n, (a, b) in enumerate(pairwise([*starts, len(ids)]))]
     assert len(of[None]) == 2
     for own in places.values():
         own.sort()
