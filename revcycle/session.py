@@ -87,7 +87,7 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 # Version of the stored layout (table folders, changelogs, stream checkpoints).
 # A change that older stored state cannot be read with gets a new number, and
 # with it a fresh warehouse next to the old one.
-WAREHOUSE_LAYOUT = 5
+WAREHOUSE_LAYOUT = 6
 
 
 def warehouse_root(spark: SparkSession, base_dir: str) -> str:

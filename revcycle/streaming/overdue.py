@@ -4,75 +4,86 @@ The remittances are the clock: a claim is overdue once one dated after its due d
 and none for the claim was dated up to it. Remittances arrive in order of their dates. Claims may
 run ahead of them or behind, so whichever comes first waits for the other.
 
-Only remittances have a watermark, a day behind the last date seen, so that others of that
-date may still follow. A waiting claim is a timer that fires when the watermark reaches its due date.
+Each batch is grouped by claim with what still waits from earlier ones. That settles claims
+or leaves them waiting, together with answers to claims that haven't arrived. What waits is kept
+beside the stream's checkpoint, a folder for each batch, so a restart goes on from the last batch
+that was finished.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from typing import Any
+import json
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.money import cents
+from ..sources import versioned
 from .sinks import Changelog
 
 DAYS_TO_ANSWER = 90
-DAYS_TO_WAIT = 730  # how long an answer waits for its claim
+DAYS_TO_WAIT = 730  # how long an answer waits for its claim, by the due dates of claims that arrive
 OVERDUE = "submission_id bigint, source_hospital string, payer_id string, billed_amount decimal(18,2), due_date date"
-STATE = "source_hospital string, payer_id string, billed_amount decimal(18,2), due_date date, answered date"
-DAY_MS = 86_400_000
-
-
-def day_ms(day: dt.date) -> int:
-    return (day - dt.date(1970, 1, 1)).days * DAY_MS
-
-
-def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One claim and its answers: the claim's row if it is overdue, else a timer for what is missing."""
-    claim: list[Any]
-    *claim, answered = state.get if state.exists else (None,) * 5
-    if not state.hasTimedOut:
-        for rows in batches:
-            for row in rows.itertuples(index=False):
-                if not pd.isna(row.due_date):
-                    claim = [row.source_hospital, row.payer_id, row.billed_amount, row.due_date]
-                if not pd.isna(row.answered):
-                    answered = min(answered or row.answered, row.answered)
-        due = claim[-1]
-        if due is None:
-            state.update((*claim, answered))
-            state.setTimeoutTimestamp(max(day_ms(answered) + DAYS_TO_WAIT * DAY_MS, state.getCurrentWatermarkMs() + DAY_MS))
-            return
-        if not (answered and answered <= due) and state.getCurrentWatermarkMs() < day_ms(due):
-            state.update((*claim, answered))
-            state.setTimeoutTimestamp(day_ms(due) - 1)
-            return
-    if state.exists:
-        state.remove()
-    if claim[-1] and not (answered and answered <= claim[-1]):
-        yield pd.DataFrame([(key[0], *claim)], columns=[c.split()[0] for c in OVERDUE.split(", ")])
-
-
-def overdue_claims(claims: DataFrame, remittances: DataFrame, days: int = DAYS_TO_ANSWER) -> DataFrame:
-    """A stream of each overdue claim, once."""
-    answers = remittances.select(
-        "submission_id", F.col("remittance_date").cast("timestamp").alias("clock"), F.col("remittance_date").alias("answered")
-    ).withWatermark("clock", "1 day")
+EVENTS = f"{OVERDUE}, answered date"
+CLAIM = [c.split()[0] for c in OVERDUE.split(", ")][1:]
+_SEEN = "_SEEN"  # the latest dates up to a batch; written last, so a folder that has it is whole
+
+
+def events(claims: DataFrame, remittances: DataFrame, days: int = DAYS_TO_ANSWER) -> DataFrame:
+    """Claims with their due dates and the dates of answers, as one stream."""
     sent = claims.select("submission_id", "source_hospital", "payer_id", cents("billed_amount").alias("billed_amount"), F.date_add("submitted_date", days).alias("due_date"))
-    both = answers.unionByName(sent, allowMissingColumns=True)
-    return both.groupBy("submission_id").applyInPandasWithState(follow, OVERDUE, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return sent.unionByName(remittances.select("submission_id", F.col("remittance_date").alias("answered")), allowMissingColumns=True)
+
+
+def settle(rows: DataFrame, last_answer: dt.date | None, last_due: dt.date | None) -> DataFrame:
+    """One row for each claim that is overdue or waits, and for each answer without a claim; ``overdue`` tells them apart."""
+    claim = F.when(F.col("due_date").isNotNull(), F.struct(*CLAIM))
+    each = rows.groupBy("submission_id").agg(F.max(claim).alias("claim"), F.min("answered").alias("answered"))
+    each = each.select("submission_id", "claim.*", "answered")
+    due, answered = F.col("due_date"), F.col("answered")
+    in_time = F.coalesce(answered <= due, F.lit(False))
+    overdue = F.coalesce(due < F.lit(last_answer).cast("date"), F.lit(False))
+    expired = F.coalesce(F.date_add(answered, DAYS_TO_WAIT) < F.lit(last_due).cast("date"), F.lit(False))
+    return each.where(F.when(due.isNull(), ~expired).otherwise(~in_time)).withColumn("overdue", overdue)
+
+
+class Waiting:
+    """What waits after each batch, in folders under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def before(self, batch_id: int) -> tuple[DataFrame | None, dict[str, str]]:
+        """The rows that waited when this batch came, and the latest dates seen until then."""
+        names = [n for n in versioned.list_dirs(self.spark, self.root) if n < f"batch={batch_id:012d}"]
+        for folder in (f"{self.root}/{n}" for n in reversed(names)):
+            if versioned.path_exists(self.spark, f"{folder}/{_SEEN}"):
+                return self._part(folder, False), json.loads(versioned.read_text_file(self.spark, f"{folder}/{_SEEN}"))
+        return None, {}
+
+    def _part(self, folder: str, overdue: bool) -> DataFrame:
+        rows = self.spark.read.schema(f"{EVENTS}, overdue boolean").parquet(folder)
+        return rows.where(F.col("overdue") == overdue).drop("overdue")
+
+    def follow(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Take a batch in and return the claims that are overdue with it."""
+        rows, seen = self.before(batch_id)
+        new = batch.agg(F.max("answered").cast("string").alias("answered"), F.max("due_date").cast("string").alias("due_date")).first()
+        seen = {c: max(filter(None, (new[c], seen.get(c))), default=None) for c in ("answered", "due_date")}
+        dates = (day and dt.date.fromisoformat(day) for day in seen.values())
+        folder = f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        settle(batch if rows is None else batch.unionByName(rows), *dates).write.partitionBy("overdue").parquet(folder)
+        versioned.write_text_file(self.spark, f"{folder}/{_SEEN}", json.dumps(seen))
+        return self._part(folder, True).drop("answered")
 
 
 def start(claims: DataFrame, remittances: DataFrame, target: str, checkpoint: str, days: int = DAYS_TO_ANSWER):
     """Report overdue claims to ``target`` as they become so; ends when all that has arrived is done."""
     log = Changelog(claims.sparkSession, target)
-    writer = overdue_claims(claims, remittances, days).writeStream.foreachBatch(log.append)
+    waiting = Waiting(claims.sparkSession, f"{checkpoint}/waiting")
+    writer = events(claims, remittances, days).writeStream.foreachBatch(lambda batch, batch_id: log.append(waiting.follow(batch, batch_id), batch_id))
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 

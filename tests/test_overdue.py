@@ -44,3 +44,17 @@ def test_claims_are_reported_when_they_become_overdue(spark, tmp_path, ahead):
     assert seen[-1] == [(1, later(11)), (3, later(13))]
     if ahead == "claims":
         assert seen[:3] == [[], [(1, later(11))], [(1, later(11)), (3, later(13))]]
+
+
+def test_old_answers_wait_for_their_claims_and_claims_take_no_python_each(spark, tmp_path):
+    claims = spark.createDataFrame([(1, "h", "p", 1.0, DAY), (2, "h", "p", 1.0, DAY)], CLAIM)
+    answers = spark.createDataFrame([(1, later(5)), (99, later(2000))], "submission_id bigint, remittance_date date")
+    waiting = overdue.Waiting(spark, str(tmp_path / "waiting"))
+    none = overdue.events(claims.limit(0), answers)
+    assert waiting.follow(none, 0).count() == 0  # the first answer is years older than the last one
+    last = overdue.events(claims, answers.limit(0))
+    found = waiting.follow(last, 1)
+    assert [r.submission_id for r in found.collect()] == [2]
+    assert [r.submission_id for r in waiting.follow(last, 1).collect()] == [2]  # a batch that is repeated after a stop
+    plan = overdue.settle(last, later(2000), later(90))._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
