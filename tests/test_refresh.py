@@ -35,6 +35,7 @@ def test_refresh_twice(spark, tables_dir):
 @pytest.mark.parametrize("missing", ["hospital_b_patients", "hospital_a_providers"])
 def test_a_missing_source_leaves_extracted_tables_as_they_were(spark, sf_small, tmp_path, missing):
     folder = shutil.copytree(sf_small, tmp_path / "raw", copy_function=shutil.copyfile)
+    folder.chmod(0o755)  # the tables' own folder may be read-only
     written = [staging.extract_patients(spark, str(folder)), staging.extract_transactions(spark, str(folder)), staging.extract_providers(spark, str(folder))]
     (folder / f"{missing}.parquet").rename(tmp_path / "elsewhere")
     with pytest.raises(Exception, match="hospital"):
