@@ -32,10 +32,23 @@ DAILY = T.StructType(
 )
 
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=processing_time or "1 minute")
+STATE_PARTITIONS = 8
+
+
+def _start(spark: SparkSession, writer, available_now: bool, processing_time: str | None):
+    """Start a stream whose state is in a few parts, however many the session's shuffles have.
+
+    Lines are summed before they are shuffled, so each part gets and keeps one entry per hospital
+    and open day at most, and every part costs each batch some files.
+    """
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        return writer.start()  # the stream keeps the settings it starts with
+    finally:
+        spark.conf.set(key, before)
 
 
 def daily_totals(lines: DataFrame) -> DataFrame:
@@ -60,7 +73,7 @@ def start_totals(lines: DataFrame, target_root: str, checkpoint: str, available_
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, processing_time).start()
+    return _start(lines.sparkSession, writer, available_now, processing_time)
 
 
 def read_totals(spark: SparkSession, target_root: str) -> DataFrame:
@@ -109,7 +122,7 @@ def start_finalized(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, processing_time).start()
+    return _start(lines.sparkSession, writer, available_now, processing_time)
 
 
 def read_finalized(spark: SparkSession, target_root: str) -> DataFrame:

@@ -115,6 +115,34 @@ def test_daily_revenue_stream(spark, tables_dir):
     assert_same_rows(got, duck_for(tables_dir).execute(DAILY_SQL).fetchall())
 
 
+@pytest.mark.parametrize("start", [daily_revenue.start_totals, daily_revenue.start_finalized])
+def test_daily_streams_keep_their_state_in_few_parts(spark, sf_small, tmp_path, start):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        start(stream_sources.transaction_stream(spark, sf_small), str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([part for part in (tmp_path / "ck" / "state" / "0").iterdir() if part.name.isdigit()]) == 8
+
+
+def test_daily_totals_go_on_from_state_in_more_parts(spark, sf_small, tmp_path, monkeypatch):
+    txn = tables.read_table(spark, sf_small, "hospital_a_transactions")
+    lines = stream_sources.transaction_stream_from(spark, {"hospital_a": str(tmp_path / "land" / "*")}, txn.schema)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        for piece, parts in enumerate((12, 8)):
+            monkeypatch.setattr(daily_revenue, "STATE_PARTITIONS", parts)
+            txn.where(F.pmod(F.hash("TransactionID"), F.lit(2)) == piece).write.parquet(str(tmp_path / "land" / f"piece={piece}"))
+            daily_revenue.start_totals(lines, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    want = duck_for(sf_small).execute(DAILY_SQL).fetchall()
+    assert_same_rows(daily_revenue.read_totals(spark, str(tmp_path / "out")), [r for r in want if r[0] == "hospital_a"])
+
+
 def _arrivals_by_insert_month(spark, base_dir, folder):
     txn = tables.read_table(spark, base_dir, "hospital_a_transactions")
     months = sorted(r[0] for r in txn.select(F.date_trunc("month", "InsertDate")).distinct().collect())
